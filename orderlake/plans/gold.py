@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.money import as_money, money_sum, rounded
+from orderlake.functions.money import money_sum, rounded
 from orderlake.functions.timestamps import utc_date, utc_month
 from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.ranking import ranked, top_k
@@ -42,9 +42,33 @@ def revenue_per_state(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("customer_state").agg(rounded(money_sum("total_payment_value")).alias("total_revenue"))
 
 
+def average_parts(enriched: DataFrame) -> DataFrame:
+    """One row: (payment_sum DECIMAL, paid_orders): the additive parts of the average."""
+    return enriched.agg(
+        money_sum("total_payment_value").alias("payment_sum"),
+        F.count("total_payment_value").alias("paid_orders"),
+    )
+
+
+def average_from_parts(parts: DataFrame) -> DataFrame:
+    """average_order_value from its parts, rounded half-up to the cent by integer arithmetic.
+
+    round(S / n, 2) half-up equals sign(S) * floor((2|S| * 100 + n) / 2n) / 100 with S in
+    currency units, which is exact for any n; NULL when no order is paid.
+    """
+    cents = (F.col("payment_sum") * 100).cast("decimal(38,0)")
+    n = F.col("paid_orders").cast("decimal(38,0)")
+    return parts.select(cents.alias("_c"), n.alias("_n")).select(
+        F.when(
+            F.col("_n") > 0,
+            F.expr("signum(_c) * ((abs(_c) * 2 + _n) div (_n * 2))") / F.lit(100),
+        ).cast("double").alias("average_order_value")
+    )
+
+
 def average_order_value(enriched: DataFrame) -> DataFrame:
     """One row: mean payment total over paid orders, rounded half-up; NULL when none."""
-    return enriched.agg(rounded(F.avg(as_money("total_payment_value"))).alias("average_order_value"))
+    return average_from_parts(average_parts(enriched))
 
 
 def revenue_per_payment_type(payments: DataFrame) -> DataFrame:
