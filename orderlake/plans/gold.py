@@ -19,6 +19,7 @@ from orderlake.functions.money import money_sum, rounded
 from orderlake.functions.timestamps import utc_date, utc_month
 from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.ranking import ranked, top_k
+from orderlake.plans.orders import ENRICHED_ORDERS_SQL
 
 GOLD_TABLES = (
     "daily_revenue",
@@ -148,3 +149,82 @@ def report_top_categories(categories: DataFrame, k: int = 10) -> DataFrame:
     )
     order = [F.col("total_revenue_per_category").desc_nulls_last(), F.col("product_category").asc_nulls_last()]
     return top_k(renamed, order, k)
+
+
+# DuckDB SQL over the raw tables stating what the gold tables and reports hold.
+
+DAILY_REVENUE_SQL = f"""
+SELECT CAST(order_purchase_timestamp AS DATE) AS order_date,
+       CAST(round(sum(CAST(total_payment_value AS DECIMAL(32,2))), 2) AS DOUBLE) AS total_revenue
+FROM ({ENRICHED_ORDERS_SQL}) GROUP BY 1
+"""
+
+REVENUE_PER_STATE_SQL = f"""
+SELECT customer_state,
+       CAST(round(sum(CAST(total_payment_value AS DECIMAL(32,2))), 2) AS DOUBLE) AS total_revenue
+FROM ({ENRICHED_ORDERS_SQL}) GROUP BY 1
+"""
+
+AVERAGE_ORDER_VALUE_SQL = f"""
+WITH parts AS (
+  SELECT CAST(sum(CAST(total_payment_value AS DECIMAL(32,2))) * 100 AS HUGEINT) AS c,
+         count(total_payment_value) AS n
+  FROM ({ENRICHED_ORDERS_SQL}))
+SELECT CASE WHEN n > 0 THEN CAST(sign(c) * ((abs(c) * 2 + n) // (2 * n)) AS DOUBLE) / 100 END
+       AS average_order_value
+FROM parts
+"""
+
+REVENUE_PER_PAYMENT_TYPE_SQL = """
+SELECT payment_type, CAST(round(sum(payment_value), 2) AS DOUBLE) AS revenue
+FROM order_payments GROUP BY 1
+"""
+
+MONTHLY_ORDER_VOLUME_SQL = f"""
+SELECT strftime(order_purchase_timestamp, '%Y-%m') AS purchase_month,
+       count(order_id) AS order_volume_per_month
+FROM ({ENRICHED_ORDERS_SQL}) GROUP BY 1
+"""
+
+TOP_PRODUCT_CATEGORY_SQL = """
+SELECT c.product_category_name_english,
+       CAST(round(sum(coalesce(l.price, 0) + coalesce(l.freight_value, 0)), 2) AS DOUBLE)
+         AS total_revenue_per_category
+FROM order_lines l
+LEFT JOIN products p ON l.product_id = p.product_id
+LEFT JOIN category_names c ON p.product_category_name = c.product_category_name
+GROUP BY 1
+"""
+
+REPORT_TOP_DAYS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, order_date ASC NULLS LAST) AS INTEGER)
+         AS rank, order_date, total_revenue
+FROM ({DAILY_REVENUE_SQL}) ORDER BY rank LIMIT 10
+"""
+
+REPORT_AVERAGE_ORDER_VALUE_SQL = AVERAGE_ORDER_VALUE_SQL
+
+REPORT_TOP_STATES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, customer_state ASC NULLS LAST)
+         AS INTEGER) AS rank, customer_state, total_revenue
+FROM ({REVENUE_PER_STATE_SQL}) ORDER BY rank LIMIT 10
+"""
+
+REPORT_MONTHLY_VOLUME_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY purchase_month ASC NULLS LAST) AS INTEGER) AS rank,
+       purchase_month, order_volume_per_month
+FROM ({MONTHLY_ORDER_VOLUME_SQL}) ORDER BY rank
+"""
+
+REPORT_PAYMENT_TYPES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC NULLS LAST, payment_type ASC NULLS LAST) AS INTEGER)
+         AS rank, payment_type, revenue
+FROM ({REVENUE_PER_PAYMENT_TYPE_SQL}) ORDER BY rank
+"""
+
+REPORT_TOP_CATEGORIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_revenue_per_category DESC NULLS LAST,
+                                        product_category_name_english ASC NULLS LAST) AS INTEGER) AS rank,
+       product_category_name_english AS product_category, total_revenue_per_category
+FROM ({TOP_PRODUCT_CATEGORY_SQL}) ORDER BY rank LIMIT 10
+"""

@@ -330,3 +330,14 @@ def run_invariant_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     rows = check_plans.assert_checks(checks)
     return spark.createDataFrame(rows, checks.schema)
+
+
+# DuckDB SQL stating what the landing and export jobs return.
+
+BRONZE_INGEST_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows_written, 'ok' AS status FROM {t}" for t in RAW_TABLES
+)
+
+REVIEWS_ROUNDTRIP_SQL = "SELECT * FROM order_reviews"
+
+SHOPPERS_ROUNDTRIP_SQL = "SELECT * FROM shoppers"

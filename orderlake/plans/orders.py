@@ -270,3 +270,120 @@ def payment_item_reconciliation(orders: DataFrame, payments: DataFrame, lines: D
         to_double("_pay").alias("total_payment"),
         to_double("_items").alias("total_items"),
     )
+
+
+# DuckDB SQL over the raw tables (views named like the tables) stating what the order
+# queries return; the test suite compares each query with its statement.
+
+_PARSED_TIME = (
+    "try_strptime(regexp_extract({c}, '^(\\d{{4}}-\\d{{1,2}}-\\d{{1,2}} \\d{{1,2}}:\\d{{1,2}}:\\d{{1,2}})', 1),"
+    " '%Y-%m-%d %H:%M:%S') AS {c}"
+)
+_PARSED_TIMES = ",\n       ".join(_PARSED_TIME.format(c=c) for c in ORDER_TIME_COLUMNS)
+
+DROP_NULL_KEYS_SQL = "SELECT * FROM shop_orders WHERE order_id IS NOT NULL"
+
+FIRST_ARRIVED_ORDERS_SQL = """
+SELECT * FROM shop_orders WHERE order_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at, source_file, source_line) = 1
+"""
+
+PARSED_ORDERS_SQL = f"""
+SELECT order_id, customer_id, order_status,
+       {_PARSED_TIMES},
+       source_file, source_line, received_at
+FROM shop_orders
+"""
+
+TAGGED_ORDERS_SQL = f"""
+WITH firsts AS ({FIRST_ARRIVED_ORDERS_SQL}),
+parsed AS (
+  SELECT order_id, customer_id, order_status,
+         {_PARSED_TIMES},
+         source_file, source_line, received_at
+  FROM firsts)
+SELECT *,
+       CASE WHEN order_status IS NULL OR order_status NOT IN
+                 ('created', 'approved', 'invoiced', 'processing', 'shipped', 'delivered', 'canceled')
+            THEN 'invalid_status'
+            WHEN order_status = 'delivered' AND order_delivered_customer_date IS NULL
+            THEN 'delivered_missing_date' END AS rejection_reason
+FROM parsed
+"""
+
+CLEANED_ORDERS_SQL = f"SELECT * EXCLUDE (rejection_reason) FROM ({TAGGED_ORDERS_SQL}) WHERE rejection_reason IS NULL"
+
+QUARANTINED_ORDERS_SQL = f"SELECT * FROM ({TAGGED_ORDERS_SQL}) WHERE rejection_reason IS NOT NULL"
+
+CLEAN_ROW_ACCOUNTING_SQL = f"""
+WITH t AS ({TAGGED_ORDERS_SQL})
+SELECT (SELECT count(*) FROM shop_orders) AS rows_read,
+       (SELECT count(*) FROM shop_orders WHERE order_id IS NULL) AS null_key_rows,
+       (SELECT count(*) FROM shop_orders WHERE order_id IS NOT NULL)
+         - (SELECT count(DISTINCT order_id) FROM shop_orders) AS duplicate_rows,
+       (SELECT count(*) FROM t WHERE rejection_reason IS NOT NULL) AS quarantined_rows,
+       (SELECT count(*) FROM t WHERE rejection_reason IS NULL) AS cleaned_rows
+"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT rejection_reason, order_status, count(*) AS orders
+FROM ({QUARANTINED_ORDERS_SQL}) GROUP BY ALL
+"""
+
+PAYMENT_TOTALS_SQL = """
+SELECT order_id, CAST(sum(payment_value) AS DOUBLE) AS total_payment_value
+FROM order_payments GROUP BY order_id
+"""
+
+ORDERS_WITH_CUSTOMERS_SQL = f"""
+SELECT o.order_id, o.order_status, s.customer_id, s.customer_unique_id, s.customer_state,
+       o.order_purchase_timestamp
+FROM ({CLEANED_ORDERS_SQL}) o LEFT JOIN shoppers s ON o.customer_id = s.customer_id
+"""
+
+ENRICHED_ORDERS_SQL = f"""
+SELECT o.order_id, o.order_status, s.customer_id, s.customer_unique_id, s.customer_state,
+       CAST(p.total AS DOUBLE) AS total_payment_value, o.order_purchase_timestamp
+FROM ({CLEANED_ORDERS_SQL}) o
+LEFT JOIN shoppers s ON o.customer_id = s.customer_id
+LEFT JOIN (SELECT order_id, sum(payment_value) AS total FROM order_payments GROUP BY order_id) p
+  ON o.order_id = p.order_id
+"""
+
+ENRICH_ROW_ACCOUNTING_SQL = f"""
+WITH e AS ({ENRICHED_ORDERS_SQL})
+SELECT (SELECT count(*) FROM ({CLEANED_ORDERS_SQL})) AS cleaned_rows,
+       (SELECT count(*) FROM shoppers) AS shopper_rows,
+       (SELECT count(*) FROM order_payments) AS payment_rows,
+       (SELECT count(DISTINCT order_id) FROM order_payments) AS paid_order_ids,
+       (SELECT count(*) FROM e) AS enriched_rows,
+       (SELECT count(customer_unique_id) FROM e) AS matched_customers,
+       (SELECT count(total_payment_value) FROM e) AS paid_orders
+"""
+
+ITEMS_WITH_CATEGORY_SQL = """
+SELECT l.order_id, p.product_id, l.price, l.freight_value, p.product_category_name,
+       c.product_category_name_english
+FROM order_lines l
+LEFT JOIN products p ON l.product_id = p.product_id
+LEFT JOIN category_names c ON p.product_category_name = c.product_category_name
+"""
+
+PAYMENT_ITEM_FANOUT_SQL = """
+SELECT o.order_id,
+       CAST(sum(p.payment_value) AS DOUBLE) AS total_payment,
+       CAST(sum(i.price + i.freight_value) AS DOUBLE) AS total_items
+FROM shop_orders o
+LEFT JOIN order_payments p ON o.order_id = p.order_id
+LEFT JOIN order_lines i ON o.order_id = i.order_id
+GROUP BY o.order_id
+"""
+
+PAYMENT_ITEM_RECONCILIATION_SQL = """
+SELECT o.order_id, CAST(p.total AS DOUBLE) AS total_payment, CAST(i.total AS DOUBLE) AS total_items
+FROM (SELECT DISTINCT order_id FROM shop_orders WHERE order_id IS NOT NULL) o
+LEFT JOIN (SELECT order_id, sum(payment_value) AS total FROM order_payments GROUP BY order_id) p
+  ON o.order_id = p.order_id
+LEFT JOIN (SELECT order_id, sum(price + freight_value) AS total FROM order_lines GROUP BY order_id) i
+  ON o.order_id = i.order_id
+"""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from orderlake.functions.timestamps import is_strict_timestamp_text, lenient_timestamp
 from orderlake.operators import profile as prof
 from orderlake.operators.ranking import top_k
-from orderlake.plans.orders import ORDER_TIME_COLUMNS
+from orderlake.plans.orders import CLEANED_ORDERS_SQL, ORDER_TIME_COLUMNS
+from orderlake.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 SCHEMA_ROWS = "table_name string, ordinal int, column_name string, data_type string, nullable boolean"
 
@@ -152,3 +153,98 @@ def timestamp_parse_failures(orders: DataFrame) -> DataFrame:
         )
     ).alias("p")
     return one.select(per_col).select("p.*")
+
+
+# DuckDB SQL over the raw tables stating what the profiles return.
+
+NULL_COUNTS_SQL = """
+SELECT count(*) - count(order_id) AS null_order_ids,
+       count(*) - count(order_approved_at) AS null_approved,
+       count(*) - count(order_delivered_customer_date) AS null_delivered,
+       count(*) - count(order_status) AS null_status
+FROM shop_orders
+"""
+
+STATUS_COUNTS_SQL = "SELECT order_status, count(*) AS count FROM shop_orders GROUP BY 1"
+
+SURPLUS_ORDER_ROWS_SQL = "SELECT count(*) - count(DISTINCT order_id) AS duplicate_order_ids FROM shop_orders"
+
+MISSING_DELIVERY_BY_STATUS_SQL = """
+SELECT order_status, count(*) AS total, count(*) - count(order_delivered_customer_date) AS null_delivery_date
+FROM shop_orders GROUP BY 1
+"""
+
+ORDER_ROW_COUNT_SQL = "SELECT count(*) AS total_record_count FROM shop_orders"
+
+MOST_SPLIT_PAYMENTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY payment_rows DESC, order_id) AS INTEGER) AS rank, order_id, payment_rows
+FROM (SELECT order_id, count(*) AS payment_rows FROM order_payments GROUP BY 1 HAVING count(*) > 1)
+ORDER BY rank LIMIT 5
+"""
+
+CUSTOMER_CARDINALITIES_SQL = """
+SELECT count(DISTINCT customer_id) AS unique_customer_id,
+       count(DISTINCT customer_unique_id) AS unique_customer_unique_id
+FROM shoppers
+"""
+
+KEY_COMPLETENESS_SQL = """
+SELECT 'shop_orders' AS table_name, count(*) AS total_count, count(order_id) AS order_count FROM shop_orders
+UNION ALL
+SELECT 'order_lines', count(*), count(order_id) FROM order_lines
+"""
+
+ROWS_IN_REPEATED_KEYS_SQL = """
+SELECT CAST(sum(n) AS BIGINT) AS rows_in_repeated_keys
+FROM (SELECT order_id, count(*) AS n FROM order_lines GROUP BY 1 HAVING count(*) > 1)
+"""
+
+ORPHAN_KEY_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}.{cc}->{p}.{pc}' AS relation,
+       count(*) AS child_rows,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {p} x WHERE x.{pc} = t.{cc})) AS orphan_rows,
+       count(DISTINCT t.{cc}) FILTER (WHERE NOT EXISTS (SELECT 1 FROM {p} x WHERE x.{pc} = t.{cc})) AS orphan_keys
+FROM {c} t WHERE t.{cc} IS NOT NULL"""
+    for c, cc, p, pc in RELATIONS
+)
+
+_LENIENT_PREFIX = "^(\\d{4}-\\d{1,2}-\\d{1,2} \\d{1,2}:\\d{1,2}:\\d{1,2})"
+
+TIMESTAMP_PARSE_FAILURES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name,
+       count({c}) AS present_values,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND try_strptime(regexp_extract({c}, '{_LENIENT_PREFIX}', 1),
+                                                   '%Y-%m-%d %H:%M:%S') IS NULL) AS failed_values,
+       count(*) FILTER (WHERE try_strptime(regexp_extract({c}, '{_LENIENT_PREFIX}', 1), '%Y-%m-%d %H:%M:%S') IS NOT NULL
+                          AND NOT regexp_full_match({c}, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}'))
+         AS lenient_values
+FROM shop_orders"""
+    for c in ORDER_TIME_COLUMNS
+)
+
+
+def _all_columns_sql() -> str:
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for f in schema.fields:
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS row_count, "
+                f"count(*) - count({f.name}) AS null_count, count(DISTINCT {f.name}) AS distinct_count FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+ALL_COLUMNS_PROFILE_SQL = _all_columns_sql()
+
+EXACT_DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, count(*) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS duplicate_rows
+FROM {t}"""
+    for t in RAW_TABLES
+)
+
+KEY_COVERAGE_SQL = f"""
+SELECT (SELECT count(DISTINCT order_id) FROM ({CLEANED_ORDERS_SQL})) AS orders_count,
+       (SELECT count(DISTINCT order_id) FROM order_payments) AS payment_orders_count
+"""

@@ -3,8 +3,9 @@
 With default options quoted line breaks split a record, doubled quotes are misread,
 inference strips leading zeros and empty text comes back as NULL. These options keep
 every value: quotes are escaped by doubling (RFC 4180), records may span lines,
-white space is never trimmed, and NULL and empty text are written differently
-(NULL as an unquoted empty field, empty text as ``""``).
+white space is never trimmed, and NULL and empty text are written differently:
+NULL as the marker backslash-N and empty text as ``""``. (A text value that is exactly
+backslash-N would read back as NULL, the usual convention of this marker.)
 
 ``multiLine`` makes a file unsplittable (one task per file), so write many files of
 moderate size when the data is large; the writer keeps the input's partitioning.
@@ -21,7 +22,7 @@ _COMMON = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\\N",
     "emptyValue": '""',
     "encoding": "UTF-8",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
