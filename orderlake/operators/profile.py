@@ -2,7 +2,7 @@
 
 Each runs as one Spark aggregation with partial (map-side) aggregation, so a hot value
 or a large group of identical rows shrinks before the shuffle. Exact distinct counts
-shuffle the distinct values once; ``approx_*`` variants use HyperLogLog++ sketches,
+shuffle the distinct values once; ``approx_*`` variants use HyperLogLog sketches,
 which merge map-side and shuffle only a few KB per task.
 """
 
@@ -58,9 +58,32 @@ def distinct_counts(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return df.agg(*[F.count_distinct(F.col(c)).alias(name) for name, c in columns.items()])
 
 
-def approx_distinct_counts(df: DataFrame, columns: dict[str, str], rsd: float = 0.01) -> DataFrame:
-    """One row of HyperLogLog++ distinct estimates (DOUBLE), one per (output name -> column)."""
-    return df.agg(*[F.approx_count_distinct(F.col(c), rsd).cast("double").alias(name) for name, c in columns.items()])
+# HLL sketch size: 2^14 buckets, about 0.8% relative standard error, 8 KB per sketch.
+SKETCH_LG_K = 14
+
+
+def _sketchable(df: DataFrame, c: str) -> Column:
+    """The column in a type the HLL sketch accepts; other types by their exact text form."""
+    dtype = df.schema[c].dataType.simpleString()
+    if dtype in ("string", "int", "bigint", "binary"):
+        return F.col(c)
+    if dtype in ("smallint", "tinyint"):
+        return F.col(c).cast("int")
+    return F.col(c).cast("string")
+
+
+def approx_distinct(df: DataFrame, c: str, lg_k: int = SKETCH_LG_K) -> Column:
+    """HyperLogLog estimate (DOUBLE) of the distinct non-NULL values of column ``c``.
+
+    Uses Spark's DataSketches HLL aggregate: its state is one compact binary sketch per
+    group, merged map-side, so profiling many columns at once stays cheap.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_k)), F.lit(0)).cast("double")
+
+
+def approx_distinct_counts(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """One row of distinct estimates (DOUBLE), one per (output name -> column)."""
+    return df.agg(*[approx_distinct(df, c).alias(name) for name, c in columns.items()])
 
 
 def repeated_keys(df: DataFrame, key: str, count_col: str) -> DataFrame:
@@ -73,10 +96,10 @@ def rows_in_repeated_keys(df: DataFrame, key: str, name: str = "rows_in_repeated
     return repeated_keys(df, key, "_rows").agg(F.sum("_rows").cast("bigint").alias(name))
 
 
-def column_profile(df: DataFrame, table_name: str, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
+def column_profile(df: DataFrame, table_name: str, approximate: bool = False) -> DataFrame:
     """One row per column: table_name, column_name, row_count, null_count and distinct count.
 
-    Exact distinct counts (``distinct_count``) or HyperLogLog++ estimates
+    Exact distinct counts (``distinct_count``) or HyperLogLog sketch estimates
     (``approx_distinct``). All counts of a table come from one aggregation.
     """
     cols = df.columns
@@ -84,7 +107,7 @@ def column_profile(df: DataFrame, table_name: str, approximate: bool = False, rs
     for i, c in enumerate(cols):
         aggs.append(F.count(F.col(c)).alias(f"_nn{i}"))
         if approximate:
-            aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"_d{i}"))
+            aggs.append(approx_distinct(df, c).alias(f"_d{i}"))
         else:
             aggs.append(F.count_distinct(F.col(c)).alias(f"_d{i}"))
     one = df.agg(*aggs)

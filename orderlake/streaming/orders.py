@@ -5,54 +5,40 @@ micro-batch landed. The Parquet file sink and the checkpoint make it exactly-onc
 restart resumes from the last committed batch, losing and repeating nothing.
 
 Cleaning (``start_order_cleaning``) handles each order id once, by its first-arrived
-row. Ids are remembered in Spark's state store through ``applyInPandasWithState``
-keyed by ``order_id``; the state per id is one boolean, so memory grows with the number
-of ids, not with their rows. Within a micro-batch an unseen id is represented by its
-first row in arrival order (received_at, source_file, source_line); later rows of a
-seen id, however late, change nothing. Time parsing and the cleaning rules then run
-JVM-side in ``foreachBatch``, which writes:
+row. A stateful streaming aggregation keyed by ``order_id`` keeps, per id, its first
+row in arrival order (the minimum of (received_at, source_file, source_line, ...)) and
+the trigger times of the first and of the latest micro-batch that carried the id. In
+update mode each batch emits the ids it touched; an id is new exactly when its first
+and latest batch are this one, and only new ids go on, so later rows of a seen id,
+however late, change nothing. Everything runs in the JVM; the state holds one row per
+order id (use the RocksDB state store provider for large id sets). Time parsing and
+the cleaning rules then run in ``foreachBatch``, which writes:
 
 * ``cleaned`` and ``quarantine``: the accepted and rejected first rows;
-* ``daily_deltas``: per purchase date, the summed payment totals of accepted orders
-  (joined to precomputed per-order payment totals) and how many were paid;
-* ``monthly_deltas``: per purchase month, the number of accepted orders.
+* ``daily_deltas``: per purchase date, the number of accepted orders and the sum of
+  their payment totals (joined to precomputed per-order payment totals).
 
-The current daily revenue and monthly volume are folds of their deltas (a late order
-simply adds to its own, older date). Each batch's outputs go to ``batch=<id>`` folders
+The current daily revenue and monthly volume are folds of the deltas (a late order
+simply adds to its own, older date; months are the dates' months). Each batch's outputs go to ``batch=<id>`` folders
 that a replay rewrites, so restarts never double count. Over a stream that delivers
 rows in arrival order the final tables equal the batch cleaning and gold tables.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlake.functions.money import money_sum, rounded
 from orderlake.functions.rules import order_rules
-from orderlake.functions.timestamps import utc_date, utc_month
-from orderlake.operators.joins import bounded_broadcast
+from orderlake.functions.timestamps import utc_date
 from orderlake.operators.quality import accepted, rejected, tag_by_rules
 from orderlake.plans.orders import ARRIVAL_ORDER, ORDER_COLUMNS, parse_order_times
 from orderlake.sources.csv import READ_OPTIONS
 from orderlake.sources.schemas import SHOP_ORDERS
 from orderlake.streaming.sinks import read_batches, write_batch
 
-# The grouped-state function is the only Python code that runs on executors; shipping
-# this module by value means executors need pandas and pyspark, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Largest micro-batch id set broadcast to filter payment totals; beyond it, a shuffle join.
-MAX_BROADCAST_BATCH_IDS = 5_000_000
-
-
 def read_drops(spark: SparkSession, landing_dir: str, fmt: str = "parquet", max_files_per_trigger: int | None = None):
     """A stream of raw order rows from drop files landing in ``landing_dir``.
 
@@ -85,28 +71,29 @@ def start_bronze_orders(
     return _trigger(writer, trigger).start(bronze_path)
 
 
-def _first_unseen_row(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit the first-arrived row of an order id the first time the id is seen."""
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(list(ARRIVAL_ORDER), kind="mergesort").head(1)
-    state.update((True,))
-    yield first[list(ORDER_COLUMNS)]
-
-
-def first_seen_orders(rows: DataFrame) -> DataFrame:
-    """Streaming: each non-NULL order id once, by its first-arrived row."""
-    keyed = rows.select(*ORDER_COLUMNS).where(F.col("order_id").isNotNull())
-    return keyed.groupBy("order_id").applyInPandasWithState(
-        _first_unseen_row,
-        outputStructType=SHOP_ORDERS,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+def first_seen_state(rows: DataFrame) -> DataFrame:
+    """Streaming aggregation per order id: first row and first/latest batch trigger time.
+
+    Run it in ``update`` mode; ``new_orders`` keeps the ids seen for the first time.
+    """
+    rest = [c for c in ORDER_COLUMNS if c not in ARRIVAL_ORDER and c != "order_id"]
+    keyed = rows.select(*ORDER_COLUMNS).where(F.col("order_id").isNotNull()).withColumn(
+        "_batch_at", F.current_timestamp()
+    )
+    return keyed.groupBy("order_id").agg(
+        F.min(F.struct(*ARRIVAL_ORDER, *rest)).alias("_first"),
+        F.min("_batch_at").alias("_first_batch_at"),
+        F.max("_batch_at").alias("_latest_batch_at"),
     )
 
 
+def new_orders(touched: DataFrame) -> DataFrame:
+    """From one batch of ``first_seen_state`` updates: the first rows of ids new in it."""
+    return touched.where(F.col("_first_batch_at") == F.col("_latest_batch_at")).select(
+        "order_id", *[F.col(f"_first.{c}").alias(c) for c in ORDER_COLUMNS if c != "order_id"]
+    ).select(*ORDER_COLUMNS)
+
+
 class OrderStreamTables:
     """Folder layout of the cleaning stream's outputs under one root."""
 
@@ -114,35 +101,28 @@ class OrderStreamTables:
         root = root.rstrip("/")
         self.cleaned = f"{root}/cleaned_orders"
         self.quarantine = f"{root}/quarantine_orders"
-        self.daily_deltas = f"{root}/daily_revenue_deltas"
-        self.monthly_deltas = f"{root}/monthly_volume_deltas"
+        self.daily_deltas = f"{root}/daily_order_deltas"
 
 
 def _process_batch(tables: OrderStreamTables, payment_totals: DataFrame | None):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        tagged = tag_by_rules(parse_order_times(batch), order_rules()).persist()
+    def run(touched: DataFrame, batch_id: int) -> None:
+        tagged = tag_by_rules(parse_order_times(new_orders(touched)), order_rules()).persist()
         try:
             kept = accepted(tagged)
             write_batch(kept, tables.cleaned, batch_id)
             write_batch(rejected(tagged), tables.quarantine, batch_id)
-            write_batch(
-                kept.groupBy(utc_month("order_purchase_timestamp").alias("purchase_month")).agg(
-                    F.count(F.lit(1)).alias("orders")
-                ),
-                tables.monthly_deltas,
-                batch_id,
-            )
+            orders = kept.select("order_id", "order_purchase_timestamp")
             if payment_totals is not None:
-                ids = bounded_broadcast(kept.select("order_id"), MAX_BROADCAST_BATCH_IDS)
-                totals = payment_totals.join(ids, "order_id", "left_semi")
-                paid = kept.select("order_id", "order_purchase_timestamp").join(totals, "order_id", "left")
-                write_batch(
-                    paid.groupBy(utc_date("order_purchase_timestamp").alias("order_date")).agg(
-                        money_sum("total_payment_value").alias("revenue_sum")
-                    ),
-                    tables.daily_deltas,
-                    batch_id,
-                )
+                # Only the totals of this batch's orders; Spark sizes the (cached) batch
+                # side at run time to pick a broadcast or a shuffle join.
+                totals = payment_totals.join(orders.select("order_id"), "order_id", "left_semi")
+                orders = orders.join(totals, "order_id", "left")
+            else:
+                orders = orders.withColumn("total_payment_value", F.lit(None).cast("decimal(32,2)"))
+            deltas = orders.groupBy(utc_date("order_purchase_timestamp").alias("order_date")).agg(
+                F.count(F.lit(1)).alias("orders"), money_sum("total_payment_value").alias("revenue_sum")
+            )
+            write_batch(deltas, tables.daily_deltas, batch_id)
         finally:
             tagged.unpersist()
 
@@ -166,8 +146,8 @@ def start_order_cleaning(
     revenue deltas are kept.
     """
     tables = OrderStreamTables(out_dir)
-    firsts = first_seen_orders(read_drops(spark, landing_dir, fmt, max_files_per_trigger))
-    writer = firsts.writeStream.outputMode("append").option("checkpointLocation", checkpoint_path)
+    state = first_seen_state(read_drops(spark, landing_dir, fmt, max_files_per_trigger))
+    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
     writer = writer.foreachBatch(_process_batch(tables, payment_totals))
     return _trigger(writer, trigger).start()
 
@@ -189,8 +169,10 @@ def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame | None:
 
 
 def read_monthly_volume(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """(purchase_month, order_volume_per_month) folded from the monthly deltas."""
-    deltas = read_batches(spark, OrderStreamTables(out_dir).monthly_deltas)
+    """(purchase_month, order_volume_per_month) folded from the daily deltas."""
+    deltas = read_batches(spark, OrderStreamTables(out_dir).daily_deltas)
     if deltas is None:
         return None
-    return deltas.groupBy("purchase_month").agg(F.sum("orders").cast("bigint").alias("order_volume_per_month"))
+    return deltas.groupBy(F.date_format("order_date", "yyyy-MM").alias("purchase_month")).agg(
+        F.sum("orders").cast("bigint").alias("order_volume_per_month")
+    )
