@@ -63,13 +63,17 @@ SKETCH_LG_K = 14
 
 
 def _sketchable(df: DataFrame, c: str) -> Column:
-    """The column in a type the HLL sketch accepts; other types by their exact text form."""
+    """The column in a type the HLL sketch accepts; other types by their exact text form.
+
+    The sketch ignores empty text, so text gets a fixed one-character prefix: distinct
+    values stay distinct and empty text counts as a value.
+    """
     dtype = df.schema[c].dataType.simpleString()
-    if dtype in ("string", "int", "bigint", "binary"):
+    if dtype in ("int", "bigint"):
         return F.col(c)
     if dtype in ("smallint", "tinyint"):
         return F.col(c).cast("int")
-    return F.col(c).cast("string")
+    return F.concat(F.lit("v"), F.col(c).cast("string"))
 
 
 def approx_distinct(df: DataFrame, c: str, lg_k: int = SKETCH_LG_K) -> Column:

@@ -129,15 +129,25 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     return payment_totals_exact(payments).withColumn("total_payment_value", to_double("total_payment_value"))
 
 
-def orders_with_customers(cleaned: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Cleaned orders with the matched shopper's keys and state (all NULL when unmatched)."""
+def _with_shopper(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Left-join orders to shoppers on customer_id (a per-order key, unique in shoppers).
+
+    No hot-key pass here: finding hot ids would recompute the order dedup, and the
+    key is per order by design. Adaptive execution still splits a skewed partition
+    of this sort-merge join at run time.
+    """
     s = shoppers.select(
-        F.col("customer_id").alias("_shopper_key"),
+        "customer_id",
         F.col("customer_id").alias("shopper_customer_id"),
         "customer_unique_id",
         "customer_state",
     )
-    joined = cleaned.join(s, cleaned["customer_id"] == s["_shopper_key"], "left")
+    return orders.join(s, "customer_id", "left")
+
+
+def orders_with_customers(cleaned: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Cleaned orders with the matched shopper's keys and state (all NULL when unmatched)."""
+    joined = _with_shopper(cleaned, shoppers)
     return joined.select(
         "order_id",
         "order_status",
@@ -154,13 +164,7 @@ def enrich_orders(cleaned: DataFrame, shoppers: DataFrame, payments: DataFrame)
     paid = cleaned.select("order_id", "order_status", "customer_id", "order_purchase_timestamp").join(
         totals, "order_id", "left"
     )
-    s = shoppers.select(
-        F.col("customer_id").alias("_shopper_key"),
-        F.col("customer_id").alias("shopper_customer_id"),
-        "customer_unique_id",
-        "customer_state",
-    )
-    with_customer = paid.join(s, paid["customer_id"] == s["_shopper_key"], "left")
+    with_customer = _with_shopper(paid, shoppers)
     return with_customer.select(
         "order_id",
         "order_status",
