@@ -84,35 +84,31 @@ def merge_drops(
     return {"cleaned_added": added, "quarantined_added": quarantined}
 
 
-def drops_in_half_years(orders: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Raw rows tagged with the half-year ('yyyy-H1'/'yyyy-H2') their drop started in.
+def drops_by_year(orders: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Raw rows tagged with the year their drop started in, and the list of years.
 
-    The list of half-years is tiny (two per calendar year) and is the unit of work of a
-    backfill that replays the whole history of drops in order.
+    The list of years is tiny and is the unit of work of a backfill that replays the
+    whole history of drops in order.
     """
     schedule = drop_schedule(orders).select(
-        "source_file",
-        F.concat(
-            F.year("drop_start").cast("string"),
-            F.when(F.month("drop_start") <= 6, F.lit("-H1")).otherwise(F.lit("-H2")),
-        ).alias("drop_half"),
+        "source_file", F.year("drop_start").cast("string").alias("drop_year")
     )
     tagged = orders.join(bounded_broadcast(schedule, MAX_BROADCAST_DROPS), "source_file")
-    halves = sorted(r.drop_half for r in schedule.select("drop_half").distinct().collect() if r.drop_half)
-    return tagged, halves
+    years = sorted(r.drop_year for r in schedule.select("drop_year").distinct().collect() if r.drop_year)
+    return tagged, years
 
 
 def merge_order_drops(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backfill silver by merging every drop in order, then replay the last batch.
 
-    Drops are merged half-year by half-year (each batch in drop order); the last batch
+    Drops are merged year by year (each batch in drop order); the last batch
     is applied a second time to show the replay leaves both tables unchanged. Returns
     the final cleaned table.
     """
     run = new_run_dir(spark, "merge_order_drops")
     cleaned, quarantined = f"{run}/silver/cleaned_orders", f"{run}/quarantine/quarantine_orders"
     orders = RawTables(spark, source_dir).shop_orders
-    tagged, halves = drops_in_half_years(orders)
-    for half in halves + halves[-1:]:
-        merge_drops(spark, tagged.where(F.col("drop_half") == half).drop("drop_half"), cleaned, quarantined)
+    tagged, years = drops_by_year(orders)
+    for year in years + years[-1:]:
+        merge_drops(spark, tagged.where(F.col("drop_year") == year).drop("drop_year"), cleaned, quarantined)
     return spark.read.parquet(cleaned)

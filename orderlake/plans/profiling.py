@@ -91,7 +91,7 @@ def table_schemas(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFram
 
 
 def all_columns(tables: dict[str, DataFrame], approximate: bool = False) -> DataFrame:
-    return prof.union_all([prof.column_profile(df, name, approximate) for name, df in tables.items()])
+    return prof.tables_column_profile(tables, approximate)
 
 
 def exact_duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:

@@ -94,7 +94,7 @@ def land_bronze(
     tables: tuple[str, ...] = RAW_TABLES,
     fmt: str = "parquet",
     ingested_at: _dt.datetime | None = None,
-    parallelism: int = 4,
+    parallelism: int = 9,
 ) -> DataFrame:
     """Land raw tables as bronze tables; return (table_name, rows_written, status)."""
     if ingested_at is None:

@@ -68,3 +68,33 @@ def test_rows_in_repeated_keys_null_when_no_repeats(spark):
     assert prof.rows_in_repeated_keys(df, "order_id").first()[0] is None
     df2 = spark.createDataFrame([("a",), ("a",), ("b",)], "order_id string")
     assert prof.rows_in_repeated_keys(df2, "order_id").first()[0] == 2
+
+
+def test_sketch_profile_within_five_percent_of_exact(spark):
+    import os
+
+    from conftest import data_dir
+    from orderlake.sources.raw import RawTables
+    from orderlake.sources.schemas import RAW_TABLES
+
+    folder = data_dir("sf0.01")
+    if not os.path.isdir(folder):
+        return
+    raw = RawTables(spark, folder)
+    tables = {t: raw.table(t) for t in RAW_TABLES}
+    exact = {(r.table_name, r.column_name): r for r in profiling.all_columns(tables).collect()}
+    approx = {(r.table_name, r.column_name): r for r in profiling.all_columns(tables, approximate=True).collect()}
+    assert exact.keys() == approx.keys()
+    for key, e in exact.items():
+        a = approx[key]
+        assert (a.row_count, a.null_count) == (e.row_count, e.null_count)
+        assert abs(a.approx_distinct - e.distinct_count) <= 0.05 * e.distinct_count, key
+        assert (a.approx_distinct == 0) == (e.distinct_count == 0)
+
+
+def test_profile_of_empty_table_has_zero_rows(spark):
+    empty = spark.createDataFrame([], "a string, b int")
+    one = spark.createDataFrame([("x", 1)], "a string, b int")
+    rows = {(r.table_name, r.column_name): (r.row_count, r.null_count, r.distinct_count)
+            for r in prof.tables_column_profile({"e": empty, "o": one}).collect()}
+    assert rows == {("e", "a"): (0, 0, 0), ("e", "b"): (0, 0, 0), ("o", "a"): (1, 0, 1), ("o", "b"): (1, 0, 1)}
