@@ -311,6 +311,15 @@ def run_stages(spark: SparkSession, source_dir: str) -> DataFrame:
     return report
 
 
+def sql_report_top_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the state revenue gold table, then serve the top-states report as SQL over it."""
+    from orderlake.plans.report_sql import report_from_gold
+
+    gold_dir = f"{new_run_dir(spark, 'sql_report_top_states')}/gold"
+    write_table(gold_plans.revenue_per_state(_enriched(_raw(spark, source_dir))), f"{gold_dir}/revenue_per_state")
+    return report_from_gold(spark, gold_dir, "report_top_states")
+
+
 def run_invariant_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the laws between silver and gold tables; raise when one fails."""
     raw = _raw(spark, source_dir)

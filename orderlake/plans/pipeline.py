@@ -4,7 +4,8 @@ Each stage reads the layer before it from storage, so any stage can be rerun alo
 and every write replaces its table. ``run_stages`` reports one row per written table
 (layer, table_name, rows); row counts come from observed writes, never from extra
 count jobs. Silver is skipped when bronze orders are missing or empty, gold when silver
-is. A failed step raises ``StageFailed`` and the steps that depend on it do not run.
+is. A failed step raises ``StageFailed`` and the steps that depend on it do not run;
+a finished run is gated on the invariants of ``plans.checks``.
 
 Lake layout under ``lake_dir``::
 
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.quality import accepted, rejected
+from orderlake.plans import checks as check_plans
 from orderlake.plans import gold as gold_plans
 from orderlake.plans import orders as order_plans
 from orderlake.sources.bronze import land_bronze
@@ -132,8 +134,30 @@ def run_gold(spark: SparkSession, lake_dir: str, parallelism: int = 3) -> list[t
     return [("gold", name, rows[name]) for name in gold_plans.GOLD_TABLES]
 
 
-def run_stages(spark: SparkSession, stage: str, source_dir: str, lake_dir: str, fmt: str = "parquet") -> DataFrame:
-    """Rebuild one layer (or all); return (layer, table_name, rows) per written table."""
+def check_lake(spark: SparkSession, lake_dir: str) -> list:
+    """Gate a finished lake on the laws between its bronze, silver and gold tables."""
+    paths = layer_paths(lake_dir)
+    read = spark.read.parquet
+    checks = check_plans.invariant_checks(
+        read(f"{paths['bronze']}/shop_orders"),
+        read(f"{paths['silver']}/cleaned_orders"),
+        read(f"{paths['quarantine']}/quarantine_orders"),
+        read(f"{paths['silver']}/enriched_orders"),
+        read(f"{paths['gold']}/monthly_order_volume"),
+        read(f"{paths['gold']}/daily_revenue"),
+        read(f"{paths['gold']}/revenue_per_state"),
+    )
+    return check_plans.assert_checks(checks)
+
+
+def run_stages(
+    spark: SparkSession, stage: str, source_dir: str, lake_dir: str, fmt: str = "parquet", gate: bool = True
+) -> DataFrame:
+    """Rebuild one layer (or all); return (layer, table_name, rows) per written table.
+
+    With ``gate`` (the default), a run that wrote gold tables is checked against the
+    lake's invariants and fails with ``InvariantViolated`` when one does not hold.
+    """
     if stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; expected one of {', '.join(STAGES)}")
     written: list[tuple] = []
@@ -143,7 +167,10 @@ def run_stages(spark: SparkSession, stage: str, source_dir: str, lake_dir: str,
         if stage in ("silver", "all"):
             written += run_silver(spark, lake_dir)
         if stage in ("gold", "all"):
-            written += run_gold(spark, lake_dir)
+            gold_written = run_gold(spark, lake_dir)
+            written += gold_written
+            if gate and gold_written:
+                check_lake(spark, lake_dir)
     except StageFailed as exc:
         exc.written = written + exc.written
         raise

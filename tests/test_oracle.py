@@ -42,6 +42,7 @@ CASES = {
     "report_top_days": (jobs.report_top_days, gold.REPORT_TOP_DAYS_SQL),
     "report_average_order_value": (jobs.report_average_order_value, gold.REPORT_AVERAGE_ORDER_VALUE_SQL),
     "report_top_states": (jobs.report_top_states, gold.REPORT_TOP_STATES_SQL),
+    "sql_report_top_states": (jobs.sql_report_top_states, gold.REPORT_TOP_STATES_SQL),
     "report_monthly_volume": (jobs.report_monthly_volume, gold.REPORT_MONTHLY_VOLUME_SQL),
     "report_payment_types": (jobs.report_payment_types, gold.REPORT_PAYMENT_TYPES_SQL),
     "report_top_categories": (jobs.report_top_categories, gold.REPORT_TOP_CATEGORIES_SQL),

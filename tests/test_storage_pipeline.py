@@ -76,6 +76,20 @@ def test_stages_one_by_one_equal_all(spark, small_dir):
         a = spark.read.parquet(f"{all_lake}/gold/{name}")
         b = spark.read.parquet(f"{staged_lake}/gold/{name}")
         assert normalized_rows(a.collect()) == normalized_rows(b.collect())
+    # The SQL reports over the gold files give the DataFrame reports' rows, in order.
+    from orderlake.plans.report_sql import REPORT_STATEMENTS, report_from_gold
+
+    read = spark.read.parquet
+    frames = {
+        "report_top_days": gold.report_top_days(read(f"{all_lake}/gold/daily_revenue")),
+        "report_average_order_value": gold.report_average_order_value(read(f"{all_lake}/gold/average_order_value")),
+        "report_top_states": gold.report_top_states(read(f"{all_lake}/gold/revenue_per_state")),
+        "report_monthly_volume": gold.report_monthly_volume(read(f"{all_lake}/gold/monthly_order_volume")),
+        "report_payment_types": gold.report_payment_types(read(f"{all_lake}/gold/revenue_per_payment_type")),
+        "report_top_categories": gold.report_top_categories(read(f"{all_lake}/gold/top_product_category")),
+    }
+    for name in REPORT_STATEMENTS:
+        assert report_from_gold(spark, f"{all_lake}/gold", name).collect() == frames[name].collect(), name
     # A rerun replaces tables; it never appends.
     rerun = {(r.layer, r.table_name): r.rows for r in run_stages(spark, "all", small_dir, all_lake).collect()}
     assert rerun == report_all
