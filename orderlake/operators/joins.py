@@ -44,9 +44,15 @@ def hot_key_left_join(
     """``left`` LEFT JOIN ``right`` USING (key), salted for keys hot on the left.
 
     ``right`` must hold few rows per key (a dimension keyed by ``key``): its rows of a
-    hot key are replicated once per salt bucket.
+    hot key are replicated once per salt bucket. The hot-key set (at most
+    ``max_hot_keys`` rows) is found by one small job; when no key is hot, this is a
+    plain left join.
     """
-    hot = F.broadcast(hot_keys(left, key, hot_rows, max_hot_keys))
+    found = hot_keys(left, key, hot_rows, max_hot_keys)
+    hot_rows_found = found.collect()
+    if not hot_rows_found:
+        return left.join(right, key, "left")
+    hot = F.broadcast(left.sparkSession.createDataFrame(hot_rows_found, found.schema))
     # Row position within its input partition spreads even identical copies evenly.
     salted_left = (
         left.join(hot, key, "left")

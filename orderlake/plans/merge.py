@@ -28,7 +28,7 @@ from orderlake.sources.raw import RawTables
 from orderlake.sources.storage import new_run_dir, table_exists, write_table
 
 # Drop files per broadcast schedule; beyond this the schedule joins by shuffle.
-MAX_BROADCAST_DROPS = 1_000_000
+MAX_BROADCAST_DROPS = 200_000
 
 
 def drop_schedule(orders: DataFrame) -> DataFrame:
@@ -72,7 +72,11 @@ def merge_drops(
     candidates = first_rows_by_drop(drops)
     existing = _existing_ids(spark, [cleaned_path, quarantine_path])
     if existing is not None:
-        candidates = candidates.join(existing, "order_id", "left_anti")
+        # Probe the (large) history with the (small) set of candidate ids first: the
+        # semi join lets Spark broadcast the candidates and filter the history map-side,
+        # so only the ids already present are shuffled, never the whole history.
+        present = existing.join(candidates.select("order_id"), "order_id", "left_semi")
+        candidates = candidates.join(present, "order_id", "left_anti")
     # The new rows are fixed in the shared checkpoint folder before the appends: a plan
     # that still read the target tables would be re-evaluated against the appended rows.
     tagged = tag_by_rules(parse_order_times(candidates), order_rules()).checkpoint(eager=True)
