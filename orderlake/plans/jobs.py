@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlake.operators import profile as prof
+from orderlake.operators.quality import accepted, rejected
 from orderlake.operators.quality import drop_null_keys as _drop_null_keys
 from orderlake.plans import checks as check_plans
 from orderlake.plans import gold as gold_plans
@@ -17,6 +19,7 @@ from orderlake.plans import orders as order_plans
 from orderlake.plans import profiling
 from orderlake.plans.pipeline import run_stages as _run_stages
 from orderlake.plans.pipeline import write_clean_step
+from orderlake.plans.report_sql import report_from_gold
 from orderlake.sources.bronze import check_source_schemas, land_bronze
 from orderlake.sources.csv import csv_roundtrip
 from orderlake.sources.raw import RawTables
@@ -202,9 +205,7 @@ def profile_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderlake.operators.profile import surplus_key_rows
-
-    return surplus_key_rows(_raw(spark, source_dir).shop_orders, "order_id", "duplicate_order_ids")
+    return prof.surplus_key_rows(_raw(spark, source_dir).shop_orders, "order_id", "duplicate_order_ids")
 
 
 def profile_nulls_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -212,9 +213,7 @@ def profile_nulls_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderlake.operators.profile import row_count
-
-    return row_count(_raw(spark, source_dir).shop_orders, "total_record_count")
+    return prof.row_count(_raw(spark, source_dir).shop_orders, "total_record_count")
 
 
 def profile_filtered_preview(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -253,9 +252,7 @@ def profile_key_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_rows_in_repeated_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    from orderlake.operators.profile import rows_in_repeated_keys
-
-    return rows_in_repeated_keys(_raw(spark, source_dir).order_lines, "order_id")
+    return prof.rows_in_repeated_keys(_raw(spark, source_dir).order_lines, "order_id")
 
 
 def _all_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -313,8 +310,6 @@ def run_stages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sql_report_top_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the state revenue gold table, then serve the top-states report as SQL over it."""
-    from orderlake.plans.report_sql import report_from_gold
-
     gold_dir = f"{new_run_dir(spark, 'sql_report_top_states')}/gold"
     write_table(gold_plans.revenue_per_state(_enriched(_raw(spark, source_dir))), f"{gold_dir}/revenue_per_state")
     return report_from_gold(spark, gold_dir, "report_top_states")
@@ -323,21 +318,24 @@ def sql_report_top_states(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_invariant_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the laws between silver and gold tables; raise when one fails."""
     raw = _raw(spark, source_dir)
-    tagged = order_plans.tag_orders(raw.shop_orders)
-    from orderlake.operators.quality import accepted, rejected
-
+    # The tagged and enriched orders feed several checks; cache them for the one job.
+    tagged = order_plans.tag_orders(raw.shop_orders).persist()
     cleaned, quarantined = accepted(tagged), rejected(tagged)
-    enriched = order_plans.enrich_orders(cleaned, raw.shoppers, raw.order_payments)
-    checks = check_plans.invariant_checks(
-        raw.shop_orders,
-        cleaned,
-        quarantined,
-        enriched,
-        gold_plans.monthly_order_volume(enriched),
-        gold_plans.daily_revenue(enriched),
-        gold_plans.revenue_per_state(enriched),
-    )
-    rows = check_plans.assert_checks(checks)
+    enriched = order_plans.enrich_orders(cleaned, raw.shoppers, raw.order_payments).persist()
+    try:
+        checks = check_plans.invariant_checks(
+            raw.shop_orders,
+            cleaned,
+            quarantined,
+            enriched,
+            gold_plans.monthly_order_volume(enriched),
+            gold_plans.daily_revenue(enriched),
+            gold_plans.revenue_per_state(enriched),
+        )
+        rows = check_plans.assert_checks(checks)
+    finally:
+        enriched.unpersist()
+        tagged.unpersist()
     return spark.createDataFrame(rows, checks.schema)
 
 
