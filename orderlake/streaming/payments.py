@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.functions.money import money_sum, rounded
+from orderlake.sources.csv import READ_OPTIONS
 from orderlake.sources.schemas import ORDER_PAYMENTS
 from orderlake.streaming.sinks import read_latest_batch, write_batch
 
@@ -26,11 +27,14 @@ def start_payment_type_revenue(
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
+    """Keep per-method revenue current over payment files landing in ``landing_dir``."""
     reader = spark.readStream.schema(ORDER_PAYMENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    sums = reader.parquet(landing_dir).groupBy("payment_type").agg(money_sum("payment_value").alias("revenue_sum"))
+    rows = reader.options(**READ_OPTIONS).csv(landing_dir) if fmt == "csv" else reader.parquet(landing_dir)
+    sums = rows.groupBy("payment_type").agg(money_sum("payment_value").alias("revenue_sum"))
 
     def publish(current: DataFrame, batch_id: int) -> None:
         write_batch(current, table_path, batch_id)
