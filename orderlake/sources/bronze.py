@@ -10,6 +10,7 @@ not stop the others. The nine landings are independent Spark jobs and run concur
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,8 @@ from orderlake.sources.storage import write_table
 BRONZE_REPORT_SCHEMA = "table_name string, rows_written bigint, status string"
 SCHEMA_CHECK_SCHEMA = "table_name string, column_name string, declared_type string, found_type string, status string"
 
+log = logging.getLogger(__name__)
+
 
 def file_name_column() -> Column:
     """Bare name of the file a row was read from (file-based sources only)."""
@@ -79,11 +82,14 @@ def _land_one(spark, source_dir, name, bronze_dir, ingested_at, fmt) -> tuple:
             problems = [r for r in compare_schemas(name, RAW_SCHEMAS[name], found_schema(spark, source_dir, name, fmt))
                         if r[4] != "ok"]
             if problems:
+                log.warning("bronze %s: schema differs from the declared one: %s", name, problems)
                 return (name, 0, "failed")
         df = add_audit_columns(read_raw(spark, source_dir, name, fmt), ingested_at)
         rows = write_table(df, f"{bronze_dir.rstrip('/')}/{name}")
+        log.info("bronze %s: %d rows landed", name, rows)
         return (name, rows, "ok")
-    except Exception:
+    except Exception as exc:
+        log.warning("bronze %s: landing failed: %s", name, exc)
         return (name, 0, "failed")
 
 
