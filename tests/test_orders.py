@@ -133,12 +133,29 @@ def test_hot_key_join_equals_plain_left_join(spark):
         "k string, v int",
     )
     right = spark.createDataFrame([("hot", "H"), ("cold", "C"), ("spare", "S")], "k string, name string")
-    salted = hot_key_left_join(left, right, "k", hot_rows=4)
     plain = left.join(right, "k", "left")
-    assert salted.columns == plain.columns
-    assert normalized_rows(salted.collect()) == normalized_rows(plain.collect())
-    buckets = salted.where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
-    assert buckets >= 1
+    # Shuffle joins with unmerged partitions, so partition ids show where rows went.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        salted = hot_key_left_join(left, right, "k", hot_rows=4)
+        assert salted.columns == plain.columns
+        assert normalized_rows(salted.collect()) == normalized_rows(plain.collect())
+        # The hot key's 55 rows are spread over ceil(55 / 4) salt buckets, hence over
+        # several reduce partitions instead of one.
+        spread = salted.where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
+        unsalted = plain.where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert spread > 1
+    assert unsalted == 1
 
 
 def test_items_with_category_keeps_every_line(spark):
