@@ -96,6 +96,7 @@ def enrich_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def enrich_row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts around enrichment: cleaned, shopper and payment rows, paid ids, enriched, matched, paid."""
     raw = _raw(spark, source_dir)
     cleaned = order_plans.clean_orders(raw.shop_orders)
     enriched = order_plans.enrich_orders(cleaned, raw.shoppers, raw.order_payments)
@@ -103,25 +104,30 @@ def enrich_row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def orders_with_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned orders with the matched shopper's keys and state (NULL when no shopper matches)."""
     raw = _raw(spark, source_dir)
     return order_plans.orders_with_customers(order_plans.clean_orders(raw.shop_orders), raw.shoppers)
 
 
 def payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact total paid per order id over all payment rows, unrounded."""
     return order_plans.payment_totals(_raw(spark, source_dir).order_payments)
 
 
 def items_with_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line with its product's category and English category name."""
     raw = _raw(spark, source_dir)
     return order_plans.items_with_category(raw.order_lines, raw.products, raw.category_names)
 
 
 def payment_item_fanout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw order id, the payment and item sums an unguarded three-way join would give."""
     raw = _raw(spark, source_dir)
     return order_plans.payment_item_fanout(raw.shop_orders, raw.order_payments, raw.order_lines)
 
 
 def payment_item_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw order id, the amount paid beside the amount billed, each counted once."""
     raw = _raw(spark, source_dir)
     return order_plans.payment_item_reconciliation(raw.shop_orders, raw.order_payments, raw.order_lines)
 
@@ -142,52 +148,64 @@ def _gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the daily revenue gold table (revenue per UTC purchase date); return it."""
     return _gold(spark, source_dir, "daily_revenue")
 
 
 def revenue_per_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the revenue-per-state gold table; return it."""
     return _gold(spark, source_dir, "revenue_per_state")
 
 
 def average_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the one-row average order value gold table (paid orders only); return it."""
     return _gold(spark, source_dir, "average_order_value")
 
 
 def revenue_per_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the revenue-per-payment-method gold table over all payment rows; return it."""
     return _gold(spark, source_dir, "revenue_per_payment_type")
 
 
 def monthly_order_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the orders-per-purchase-month gold table; return it."""
     return _gold(spark, source_dir, "monthly_order_volume")
 
 
 def top_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the item revenue per English category gold table over all order lines; return it."""
     return _gold(spark, source_dir, "top_product_category")
 
 
 # Reports over the gold plans.
 
 def report_top_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten purchase dates with the highest revenue, ranked."""
     return gold_plans.report_top_days(gold_plans.daily_revenue(_enriched(_raw(spark, source_dir))))
 
 
 def report_average_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The single average order value."""
     return gold_plans.report_average_order_value(gold_plans.average_order_value(_enriched(_raw(spark, source_dir))))
 
 
 def report_top_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten customer states with the highest revenue, ranked."""
     return gold_plans.report_top_states(gold_plans.revenue_per_state(_enriched(_raw(spark, source_dir))))
 
 
 def report_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every purchase month with its order count, in calendar order."""
     return gold_plans.report_monthly_volume(gold_plans.monthly_order_volume(_enriched(_raw(spark, source_dir))))
 
 
 def report_payment_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every payment method with its revenue, highest first."""
     return gold_plans.report_payment_types(gold_plans.revenue_per_payment_type(_raw(spark, source_dir).order_payments))
 
 
 def report_top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten product categories with the highest item revenue, ranked."""
     raw = _raw(spark, source_dir)
     return gold_plans.report_top_categories(
         gold_plans.category_revenue(raw.order_lines, raw.products, raw.category_names)
@@ -197,61 +215,75 @@ def report_top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 # Profiles.
 
 def profile_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs in four key raw order columns, to size the cleaning rules."""
     return profiling.null_counts(_raw(spark, source_dir).shop_orders)
 
 
 def profile_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per exact raw order status text."""
     return profiling.status_counts(_raw(spark, source_dir).shop_orders)
 
 
 def profile_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw order rows beyond one per distinct order id (NULL ids count as surplus)."""
     return prof.surplus_key_rows(_raw(spark, source_dir).shop_orders, "order_id", "duplicate_order_ids")
 
 
 def profile_nulls_by_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and missing customer delivery times per raw order status."""
     return profiling.missing_delivery_by_status(_raw(spark, source_dir).shop_orders)
 
 
 def profile_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of raw order rows."""
     return prof.row_count(_raw(spark, source_dir).shop_orders, "total_record_count")
 
 
 def profile_filtered_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw time text of five orders that have a customer delivery time."""
     return profiling.delivered_time_preview(_raw(spark, source_dir).shop_orders, 5)
 
 
 def profile_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column names, positions, types and nullability of the main raw tables."""
     raw = _raw(spark, source_dir)
     return profiling.table_schemas(spark, {n: raw.table(n) for n in PROFILED_SCHEMA_TABLES})
 
 
 def profile_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct cleaned order ids beside distinct paid order ids."""
     raw = _raw(spark, source_dir)
     return profiling.key_coverage(order_plans.clean_orders(raw.shop_orders), raw.order_payments)
 
 
 def profile_repeated_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five orders paid in the most payment rows (among those paid in several)."""
     return profiling.most_split_payments(_raw(spark, source_dir).order_payments, 5)
 
 
 def profile_cardinalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact distinct per-order customer keys and persons."""
     return profiling.customer_cardinalities(_raw(spark, source_dir).shoppers)
 
 
 def approx_profile_cardinalities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sketch estimates of distinct per-order customer keys and persons, one cheap pass."""
     return profiling.customer_cardinalities(_raw(spark, source_dir).shoppers, approximate=True)
 
 
 def profile_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five raw payment rows with all their columns."""
     return _raw(spark, source_dir).order_payments.limit(5)
 
 
 def profile_key_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All rows against rows with an order id, for raw orders and raw order lines."""
     raw = _raw(spark, source_dir)
     return profiling.key_completeness(raw.shop_orders, raw.order_lines)
 
 
 def profile_rows_in_repeated_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-line rows of orders that have more than one line row."""
     return prof.rows_in_repeated_keys(_raw(spark, source_dir).order_lines, "order_id")
 
 
@@ -261,28 +293,34 @@ def _all_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
 
 
 def profile_all_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row, NULL and exact distinct counts for every column of the nine raw tables."""
     return profiling.all_columns(_all_tables(spark, source_dir))
 
 
 def approx_column_distincts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row and NULL counts plus sketch distinct estimates for every raw column."""
     return profiling.all_columns(_all_tables(spark, source_dir), approximate=True)
 
 
 def profile_exact_duplicate_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, distinct rows and exact repeats per raw table."""
     return profiling.exact_duplicate_rows(_all_tables(spark, source_dir))
 
 
 def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows and keys that match no parent row, per foreign key between raw tables."""
     return profiling.orphan_key_report(_all_tables(spark, source_dir))
 
 
 def timestamp_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per order time column: present values, values the cleaning rule rejects, lenient-only values."""
     return profiling.timestamp_parse_failures(_raw(spark, source_dir).shop_orders)
 
 
 # Sources, sinks and the staged pipeline.
 
 def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw table's stored columns and types against its declared schema."""
     return check_source_schemas(spark, source_dir)
 
 
@@ -293,11 +331,13 @@ def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def csv_roundtrip_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export reviews as headed CSV and read them back with the declared schema, losing nothing."""
     path = f"{new_run_dir(spark, 'csv_roundtrip_reviews')}/order_reviews.csv"
     return csv_roundtrip(spark, _raw(spark, source_dir).order_reviews, ORDER_REVIEWS, path)
 
 
 def csv_roundtrip_shoppers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export shoppers as headed CSV and read them back, keeping zip leading zeros."""
     path = f"{new_run_dir(spark, 'csv_roundtrip_shoppers')}/shoppers.csv"
     return csv_roundtrip(spark, _raw(spark, source_dir).shoppers, SHOPPERS, path)
 
