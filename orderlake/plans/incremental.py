@@ -17,6 +17,7 @@ the previous version are never disturbed. The result equals a full rebuild.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,11 +76,14 @@ def refresh_order_gold(
 
 
 def write_gold_version(spark: SparkSession, tables: dict[str, DataFrame], gold_dir: str) -> dict[str, DataFrame]:
-    """Write every table under ``gold_dir`` (plus average_order_value) and read them back."""
-    out = {}
-    for name, df in tables.items():
-        write_table(df, f"{gold_dir}/{name}")
-        out[name] = spark.read.parquet(f"{gold_dir}/{name}")
+    """Write every table under ``gold_dir`` (plus average_order_value) and read them back.
+
+    The tables are independent Spark jobs, so they are written concurrently.
+    """
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for f in [pool.submit(write_table, df, f"{gold_dir}/{name}") for name, df in tables.items()]:
+            f.result()
+    out = {name: spark.read.parquet(f"{gold_dir}/{name}") for name in tables}
     avg_path = f"{gold_dir}/average_order_value"
     write_table(gold_plans.average_from_parts(out["average_parts"]), avg_path)
     out["average_order_value"] = spark.read.parquet(avg_path)
