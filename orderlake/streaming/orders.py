@@ -37,7 +37,7 @@ from orderlake.operators.quality import accepted, rejected, tag_by_rules
 from orderlake.plans.orders import ARRIVAL_ORDER, ORDER_COLUMNS, parse_order_times
 from orderlake.sources.csv import READ_OPTIONS
 from orderlake.sources.schemas import SHOP_ORDERS
-from orderlake.streaming.sinks import read_batches, write_batch
+from orderlake.streaming.sinks import read_batches, start_with_state_partitions, write_batch
 
 def read_drops(spark: SparkSession, landing_dir: str, fmt: str = "parquet", max_files_per_trigger: int | None = None):
     """A stream of raw order rows from drop files landing in ``landing_dir``.
@@ -138,18 +138,21 @@ def start_order_cleaning(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Clean drops as they land; keep cleaned, quarantine and order gold deltas current.
 
     ``payment_totals`` (order_id, total_payment_value) should be a stored table, e.g.
     the written result of ``plans.orders.payment_totals_exact``; without it no daily
-    revenue deltas are kept.
+    revenue deltas are kept. ``state_partitions`` sets how many partitions hold the
+    remembered order ids (fixed at the first start of a checkpoint; default: the
+    session's shuffle partitions).
     """
     tables = OrderStreamTables(out_dir)
     state = first_seen_state(read_drops(spark, landing_dir, fmt, max_files_per_trigger))
     writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_path)
     writer = writer.foreachBatch(_process_batch(tables, payment_totals))
-    return _trigger(writer, trigger).start()
+    return start_with_state_partitions(spark, state_partitions, lambda: _trigger(writer, trigger).start())
 
 
 def read_cleaned(spark: SparkSession, out_dir: str) -> DataFrame | None:

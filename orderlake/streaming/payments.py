@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.money import money_sum, rounded
 from orderlake.sources.csv import READ_OPTIONS
 from orderlake.sources.schemas import ORDER_PAYMENTS
-from orderlake.streaming.sinks import read_latest_batch, write_batch
+from orderlake.streaming.sinks import read_latest_batch, start_with_state_partitions, write_batch
 
 
 def start_payment_type_revenue(
@@ -27,8 +27,13 @@ def start_payment_type_revenue(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
     fmt: str = "parquet",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Keep per-method revenue current over payment files landing in ``landing_dir``."""
+    """Keep per-method revenue current over payment files landing in ``landing_dir``.
+
+    ``state_partitions`` sets how many partitions hold the running sums (fixed at the
+    first start of a checkpoint; default: the session's shuffle partitions).
+    """
     reader = spark.readStream.schema(ORDER_PAYMENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -39,7 +44,9 @@ def start_payment_type_revenue(
         write_batch(current, table_path, batch_id)
 
     writer = sums.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_path).foreachBatch(publish)
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return start_with_state_partitions(
+        spark, state_partitions, lambda: writer.trigger(**(trigger or {"availableNow": True})).start()
+    )
 
 
 def read_payment_type_revenue(spark: SparkSession, table_path: str) -> DataFrame | None:

@@ -42,3 +42,22 @@ def read_latest_batch(spark: SparkSession, table: str) -> DataFrame | None:
     if latest is None:
         return None
     return spark.read.parquet(batch_path(table, latest))
+
+
+def start_with_state_partitions(spark: SparkSession, state_partitions: int | None, start):
+    """Call ``start()`` (which starts a streaming query) with a given state partition count.
+
+    A stateful stream keeps its state in ``spark.sql.shuffle.partitions`` partitions,
+    fixed in its checkpoint at the first start. The setting is applied only while the
+    query starts (the query keeps its own copy of the session settings) and the
+    session's previous value is restored right after.
+    """
+    if not state_partitions:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, before)
