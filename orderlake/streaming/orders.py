@@ -39,6 +39,7 @@ from orderlake.sources.csv import READ_OPTIONS
 from orderlake.sources.schemas import SHOP_ORDERS
 from orderlake.streaming.sinks import read_batches, start_with_state_partitions, write_batch
 
+
 def read_drops(spark: SparkSession, landing_dir: str, fmt: str = "parquet", max_files_per_trigger: int | None = None):
     """A stream of raw order rows from drop files landing in ``landing_dir``.
 
