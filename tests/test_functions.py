@@ -93,3 +93,30 @@ def test_rules_first_match_wins(spark):
         "8": None,
         "9": None,
     }
+
+
+def test_jobs_do_not_depend_on_session_time_zone(spark):
+    import os
+
+    from conftest import data_dir, spark_rows
+    from orderlake.plans import gold, jobs
+    from orderlake.sources.raw import RawTables
+
+    folder = data_dir("sf0.001")
+    if not os.path.isdir(folder):
+        return
+
+    def run():
+        raw = RawTables(spark, folder)
+        enriched = jobs._enriched(raw)
+        return (spark_rows(gold.daily_revenue(enriched)), spark_rows(gold.monthly_order_volume(enriched)),
+                spark_rows(jobs.clean_row_accounting(spark, folder)))
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    utc = run()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        shifted = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert shifted == utc
