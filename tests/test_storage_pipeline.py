@@ -153,3 +153,17 @@ def test_invariant_checks_pass_and_fail(spark):
     broken[1] = cleaned.unionByName(quarantined.drop("rejection_reason"))
     with pytest.raises(checks.InvariantViolated):
         checks.assert_checks(checks.invariant_checks(*broken))
+
+
+def test_empty_sources_land_and_later_stages_are_skipped(spark, tmp_path):
+    from orderlake.sources.schemas import RAW_SCHEMAS
+
+    source = str(tmp_path / "empty")
+    for name, schema in RAW_SCHEMAS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{source}/{name}.parquet")
+    lake = new_run_dir(spark, "test_empty")
+    report = run_stages(spark, "all", source, lake).collect()
+    assert sorted((r.layer, r.table_name, r.rows) for r in report) == sorted(
+        ("bronze", name, 0) for name in RAW_SCHEMAS
+    )
+    assert not os.path.exists(f"{lake}/gold".replace("file:", ""))
