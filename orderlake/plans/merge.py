@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.rules import order_rules
 from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.quality import accepted, drop_null_keys, keep_first, rejected, tag_by_rules
-from orderlake.plans.orders import ORDER_COLUMNS, parse_order_times, raw_order_columns
+from orderlake.plans.orders import ORDER_COLUMNS, clean_orders, parse_order_times, raw_order_columns
 from orderlake.sources.raw import RawTables
 from orderlake.sources.storage import new_run_dir, table_exists, write_table
 
@@ -113,6 +113,8 @@ def merge_order_drops(spark: SparkSession, source_dir: str) -> DataFrame:
     cleaned, quarantined = f"{run}/silver/cleaned_orders", f"{run}/quarantine/quarantine_orders"
     orders = RawTables(spark, source_dir).shop_orders
     tagged, years = drops_by_year(orders)
+    if not years:
+        return clean_orders(orders)
     for year in years + years[-1:]:
         merge_drops(spark, tagged.where(F.col("drop_year") == year).drop("drop_year"), cleaned, quarantined)
     return spark.read.parquet(cleaned)
