@@ -14,6 +14,7 @@ Layout:
     operators/  generic operators: quality steps, skew-aware joins, profiling, ranking
     plans/      the order domain composed from operators, and the jobs that run it
     streaming/  Structured Streaming versions of landing, cleaning and gold upkeep
+    session.py  recommended Spark settings for running the jobs at scale
 """
 
 __version__ = "0.1.0"
