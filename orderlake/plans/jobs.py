@@ -326,8 +326,7 @@ def source_schema_check(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the nine raw tables as bronze; return (table_name, rows_written, status)."""
-    report = land_bronze(spark, source_dir, f"{new_run_dir(spark, 'bronze_ingest')}/bronze")
-    return spark.createDataFrame(report.collect(), report.schema)
+    return land_bronze(spark, source_dir, f"{new_run_dir(spark, 'bronze_ingest')}/bronze")
 
 
 def csv_roundtrip_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
