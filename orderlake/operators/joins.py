@@ -40,15 +40,18 @@ def hot_key_left_join(
     key: str,
     hot_rows: int = DEFAULT_HOT_ROWS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """``left`` LEFT JOIN ``right`` USING (key), salted for keys hot on the left.
 
     ``right`` must hold few rows per key (a dimension keyed by ``key``): its rows of a
     hot key are replicated once per salt bucket. The hot-key set (at most
     ``max_hot_keys`` rows) is found by one small job; when no key is hot, this is a
-    plain left join.
+    plain left join. ``key_source`` may name a cheaper table to count keys in, as long
+    as it has at least as many rows per key as ``left`` (e.g. the raw table ``left``
+    was filtered from); any superset of the hot keys gives the same rows.
     """
-    found = hot_keys(left, key, hot_rows, max_hot_keys)
+    found = hot_keys(left if key_source is None else key_source, key, hot_rows, max_hot_keys)
     hot_rows_found = found.collect()
     if not hot_rows_found:
         return left.join(right, key, "left")

@@ -34,7 +34,9 @@ def _raw(spark: SparkSession, source_dir: str) -> RawTables:
 
 
 def _enriched(raw: RawTables) -> DataFrame:
-    return order_plans.enrich_orders(order_plans.clean_orders(raw.shop_orders), raw.shoppers, raw.order_payments)
+    return order_plans.enrich_orders(
+        order_plans.clean_orders(raw.shop_orders), raw.shoppers, raw.order_payments, key_source=raw.shop_orders
+    )
 
 
 # Silver: cleaning and enrichment.
@@ -99,14 +101,16 @@ def enrich_row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts around enrichment: cleaned, shopper and payment rows, paid ids, enriched, matched, paid."""
     raw = _raw(spark, source_dir)
     cleaned = order_plans.clean_orders(raw.shop_orders)
-    enriched = order_plans.enrich_orders(cleaned, raw.shoppers, raw.order_payments)
+    enriched = order_plans.enrich_orders(cleaned, raw.shoppers, raw.order_payments, key_source=raw.shop_orders)
     return order_plans.enrich_row_accounting(cleaned, raw.shoppers, raw.order_payments, enriched)
 
 
 def orders_with_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned orders with the matched shopper's keys and state (NULL when no shopper matches)."""
     raw = _raw(spark, source_dir)
-    return order_plans.orders_with_customers(order_plans.clean_orders(raw.shop_orders), raw.shoppers)
+    return order_plans.orders_with_customers(
+        order_plans.clean_orders(raw.shop_orders), raw.shoppers, key_source=raw.shop_orders
+    )
 
 
 def payment_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -360,7 +364,7 @@ def run_invariant_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     # The tagged and enriched orders feed several checks; cache them for the one job.
     tagged = order_plans.tag_orders(raw.shop_orders).persist()
     cleaned, quarantined = accepted(tagged), rejected(tagged)
-    enriched = order_plans.enrich_orders(cleaned, raw.shoppers, raw.order_payments).persist()
+    enriched = order_plans.enrich_orders(cleaned, raw.shoppers, raw.order_payments, key_source=raw.shop_orders).persist()
     try:
         checks = check_plans.invariant_checks(
             raw.shop_orders,

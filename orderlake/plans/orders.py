@@ -129,12 +129,14 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     return payment_totals_exact(payments).withColumn("total_payment_value", to_double("total_payment_value"))
 
 
-def _with_shopper(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Left-join orders to shoppers on customer_id (a per-order key, unique in shoppers).
+def _with_shopper(
+    orders: DataFrame, shoppers: DataFrame, hot_rows: int, key_source: DataFrame | None
+) -> DataFrame:
+    """Left-join orders to shoppers on customer_id (unique in shoppers), salting hot ids.
 
-    No hot-key pass here: finding hot ids would recompute the order dedup, and the
-    key is per order by design. Adaptive execution still splits a skewed partition
-    of this sort-merge join at run time.
+    Hot customer ids are counted in ``key_source`` when given: the raw orders the
+    cleaned ones came from hold at least as many rows per id, and counting them is a
+    one-column scan instead of a second pass through the dedup.
     """
     s = shoppers.select(
         "customer_id",
@@ -142,12 +144,21 @@ def _with_shopper(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
         "customer_unique_id",
         "customer_state",
     )
-    return orders.join(s, "customer_id", "left")
+    return hot_key_left_join(orders, s, "customer_id", hot_rows=hot_rows, key_source=key_source)
 
 
-def orders_with_customers(cleaned: DataFrame, shoppers: DataFrame) -> DataFrame:
-    """Cleaned orders with the matched shopper's keys and state (all NULL when unmatched)."""
-    joined = _with_shopper(cleaned, shoppers)
+def orders_with_customers(
+    cleaned: DataFrame,
+    shoppers: DataFrame,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """Cleaned orders with the matched shopper's keys and state (all NULL when unmatched).
+
+    ``key_source``: a table with at least as many rows per customer_id as ``cleaned``
+    (the raw orders), where hot customer ids are counted cheaply.
+    """
+    joined = _with_shopper(cleaned, shoppers, hot_rows, key_source)
     return joined.select(
         "order_id",
         "order_status",
@@ -158,13 +169,23 @@ def orders_with_customers(cleaned: DataFrame, shoppers: DataFrame) -> DataFrame:
     )
 
 
-def enrich_orders(cleaned: DataFrame, shoppers: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per cleaned order with its shopper and total payment (DOUBLE, unrounded)."""
+def enrich_orders(
+    cleaned: DataFrame,
+    shoppers: DataFrame,
+    payments: DataFrame,
+    hot_rows: int = DEFAULT_HOT_ROWS,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """One row per cleaned order with its shopper and total payment (DOUBLE, unrounded).
+
+    ``key_source`` as in ``orders_with_customers``; without it hot customer ids are
+    counted in ``cleaned`` itself (cheap when it is a stored table).
+    """
     totals = payment_totals_exact(payments)
     paid = cleaned.select("order_id", "order_status", "customer_id", "order_purchase_timestamp").join(
         totals, "order_id", "left"
     )
-    with_customer = _with_shopper(paid, shoppers)
+    with_customer = _with_shopper(paid, shoppers, hot_rows, cleaned if key_source is None else key_source)
     return with_customer.select(
         "order_id",
         "order_status",

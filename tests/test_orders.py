@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import normalized_rows
@@ -55,7 +56,8 @@ def test_clean_row_accounting_on_empty_table(spark):
     }
 
 
-def test_enrichment_keeps_unknown_customers_and_unpaid_orders(spark):
+@pytest.mark.parametrize("hot_rows", [1, 1_000_000])
+def test_enrichment_keeps_unknown_customers_and_unpaid_orders(spark, hot_rows):
     raw = spark.createDataFrame(
         [_order("o1", "delivered", customer="c1"), _order("o2", "canceled", customer="nobody"),
          _order("o3", "shipped", customer="c1")],
@@ -67,7 +69,7 @@ def test_enrichment_keeps_unknown_customers_and_unpaid_orders(spark):
          ("o2", 1, "boleto", 1, None), ("zz", 1, "boleto", 1, Decimal("5.00"))],
         ORDER_PAYMENTS,
     )
-    enriched = orders.enrich_orders(orders.clean_orders(raw), shoppers, payments)
+    enriched = orders.enrich_orders(orders.clean_orders(raw), shoppers, payments, hot_rows=hot_rows, key_source=raw)
     got = {r.order_id: (r.customer_id, r.customer_unique_id, r.customer_state, r.total_payment_value)
            for r in enriched.collect()}
     assert got == {"o1": ("c1", "p1", "ab", 30.0), "o2": (None, None, None, None), "o3": ("c1", "p1", "ab", None)}
