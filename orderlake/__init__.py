@@ -15,6 +15,7 @@ Layout:
     plans/      the order domain composed from operators, and the jobs that run it
     streaming/  Structured Streaming versions of landing, cleaning and gold upkeep
     session.py  recommended Spark settings for running the jobs at scale
+    __main__.py spark-submit entry point that rebuilds lake layers
 """
 
 __version__ = "0.1.0"

@@ -167,3 +167,18 @@ def test_empty_sources_land_and_later_stages_are_skipped(spark, tmp_path):
         ("bronze", name, 0) for name in RAW_SCHEMAS
     )
     assert not os.path.exists(f"{lake}/gold".replace("file:", ""))
+
+
+def test_command_line_runs_a_stage(small_dir, tmp_path):
+    import subprocess
+    import sys
+
+    from conftest import REPO
+
+    result = subprocess.run(
+        [sys.executable, "-m", "orderlake", "--stage", "bronze", "--source", small_dir, "--lake", str(tmp_path / "lake")],
+        cwd=REPO, capture_output=True, text=True, timeout=600,
+    )
+    assert result.returncode == 0, result.stderr[-2000:]
+    lines = [line.split("\t") for line in result.stdout.strip().splitlines()]
+    assert len(lines) == 9 and all(layer == "bronze" for layer, _, _ in lines)
