@@ -182,3 +182,23 @@ def test_items_with_category_keeps_every_line(spark):
     revenue = {r.product_category_name_english: r.total_revenue_per_category
                for r in gold.category_revenue(lines, products, categories).collect()}
     assert revenue == {"Category A": 20.0, None: 1.0 + 6.0 + 4.0}
+
+
+def test_bounded_broadcast_falls_back_when_too_big(spark, capsys):
+    from orderlake.operators.joins import bounded_broadcast
+
+    small = spark.range(5)
+    big = spark.range(50)
+    assert bounded_broadcast(big, max_rows=10) is big
+    joined = spark.range(100).join(bounded_broadcast(small, max_rows=10), "id")
+    capsys.readouterr()
+    joined.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
+def test_hot_key_cap_keeps_rows_exact(spark):
+    """More hot keys than the cap: the extra ones join unsalted, with the same rows."""
+    left = spark.createDataFrame([(f"k{i % 6}", i) for i in range(120)], "k string, v int")
+    right = spark.createDataFrame([(f"k{i}", i * 10) for i in range(6)], "k string, w int")
+    capped = hot_key_left_join(left, right, "k", hot_rows=5, max_hot_keys=2)
+    assert normalized_rows(capped.collect()) == normalized_rows(left.join(right, "k", "left").collect())

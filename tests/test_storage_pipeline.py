@@ -182,3 +182,19 @@ def test_command_line_runs_a_stage(small_dir, tmp_path):
     assert result.returncode == 0, result.stderr[-2000:]
     lines = [line.split("\t") for line in result.stdout.strip().splitlines()]
     assert len(lines) == 9 and all(layer == "bronze" for layer, _, _ in lines)
+
+
+def test_gate_rejects_a_lake_whose_gold_disagrees(spark, small_dir):
+    from orderlake.plans.checks import InvariantViolated
+    from orderlake.plans.pipeline import check_lake, layer_paths
+
+    lake = new_run_dir(spark, "test_gate")
+    run_stages(spark, "all", small_dir, lake)
+    gold_dir = layer_paths(lake)["gold"]
+    monthly = spark.read.parquet(f"{gold_dir}/monthly_order_volume")
+    # Double every monthly count, as a broken refresh would.
+    broken = monthly.selectExpr("purchase_month", "order_volume_per_month * 2 as order_volume_per_month")
+    broken.write.parquet(f"{lake}/broken_monthly")
+    spark.read.parquet(f"{lake}/broken_monthly").write.mode("overwrite").parquet(f"{gold_dir}/monthly_order_volume")
+    with pytest.raises(InvariantViolated):
+        check_lake(spark, lake)
