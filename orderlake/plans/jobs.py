@@ -138,14 +138,19 @@ def payment_item_reconciliation(spark: SparkSession, source_dir: str) -> DataFra
 
 # Gold: each metric job writes its gold table and returns it.
 
+# How each gold table is built from the raw tables.
+_GOLD_BUILDERS = {
+    "daily_revenue": lambda raw: gold_plans.daily_revenue(_enriched(raw)),
+    "revenue_per_state": lambda raw: gold_plans.revenue_per_state(_enriched(raw)),
+    "average_order_value": lambda raw: gold_plans.average_order_value(_enriched(raw)),
+    "monthly_order_volume": lambda raw: gold_plans.monthly_order_volume(_enriched(raw)),
+    "revenue_per_payment_type": lambda raw: gold_plans.revenue_per_payment_type(raw.order_payments),
+    "top_product_category": lambda raw: gold_plans.category_revenue(raw.order_lines, raw.products, raw.category_names),
+}
+
+
 def _gold(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    raw = _raw(spark, source_dir)
-    if name == "revenue_per_payment_type":
-        df = gold_plans.revenue_per_payment_type(raw.order_payments)
-    elif name == "top_product_category":
-        df = gold_plans.category_revenue(raw.order_lines, raw.products, raw.category_names)
-    else:
-        df = getattr(gold_plans, name)(_enriched(raw))
+    df = _GOLD_BUILDERS[name](_raw(spark, source_dir))
     path = f"{new_run_dir(spark, name)}/gold/{name}"
     write_table(df, path)
     return spark.read.parquet(path)
