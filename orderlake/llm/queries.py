@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.near_duplicates import near_duplicates
 from orderlake.llm.packing import pack_documents
+from orderlake.llm.url_rules import filter_urls, site_rule, word_rule
 
 
 def word_tokenizer() -> str:
@@ -30,3 +31,18 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packed.select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "padded_length"
     )
+
+
+URL_RULES = [
+    site_rule("allow", "com/"),
+    site_rule("block", "example.com/en/"),
+    site_rule("allow", "www.example.com/en/"),
+    site_rule("block", "net/es/"),
+    site_rule("block", "net/fr/"),
+    *(word_rule("block", word) for word in ("casino", "lottery", "pills", "porn", "spam", "viagra", "warez")),
+]
+
+
+def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's host and path with the site rule that decides and the verdict."""
+    return filter_urls(spark.read.parquet(f"{sf_dir}/pages.parquet"), URL_RULES)
