@@ -7,8 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.decontamination import find_benchmark_items
+from orderlake.llm.line_dedup import repeated_lines
 from orderlake.llm.near_duplicates import near_duplicates
 from orderlake.llm.packing import pack_documents
+from orderlake.llm.toxicity import fit_severity, graded_labels, rate_toxicity
 from orderlake.llm.url_rules import filter_urls, site_rule, word_rule
 
 
@@ -46,3 +49,21 @@ URL_RULES = [
 def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every page's host and path with the site rule that decides and the verdict."""
     return filter_urls(spark.read.parquet(f"{sf_dir}/pages.parquet"), URL_RULES)
+
+
+def repeated_document_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every line of the documents that repeats an earlier one, give or take a word."""
+    return repeated_lines(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def rated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model fitted to the labelled ones."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return rate_toxicity(docs, fit_severity(graded_labels(docs, labels)))
+
+
+def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the number of edits."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))

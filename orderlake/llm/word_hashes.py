@@ -127,3 +127,14 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
         hashes, first = shingle_hashes(hash_words(data, offsets), size)
         for a, b in zip(first[:-1], first[1:], strict=True):
             yield np.unique(hashes[a:b])
+
+
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` bytes that begin at each position, as far as there are so many."""
+    n = len(data)
+    if n < size:
+        return np.zeros(0, np.uint64)
+    powers, inverses = _base_powers(n)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(_CODES[data] * powers[:n], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * inverses[: n - size + 1])
