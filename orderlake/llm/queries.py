@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.decontamination import find_benchmark_items
+from orderlake.llm.licences import licence_statements
 from orderlake.llm.line_dedup import repeated_lines
 from orderlake.llm.near_duplicates import near_duplicates
 from orderlake.llm.packing import pack_documents
+from orderlake.llm.repeated_passages import repeated_passages
 from orderlake.llm.toxicity import fit_severity, graded_labels, rate_toxicity
 from orderlake.llm.url_rules import filter_urls, site_rule, word_rule
 
@@ -67,3 +69,13 @@ def leaked_benchmark_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with the number of edits."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return find_benchmark_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
+def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that several documents have."""
+    return repeated_passages(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def stated_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every paragraph of the documents that states a licence, with its family."""
+    return licence_statements(spark.read.parquet(f"{sf_dir}/documents.parquet"))

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.word_hashes import hash_words, mix, text_chunks
@@ -137,11 +137,11 @@ def graded_labels(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EX
     Labels only say toxic or not. A word that toxic texts have at least ten times as often
     as clean ones speaks for toxicity; toxic texts with more such words than the median are
     graded 2. At most ``max_examples`` documents are taken, those with the lowest hash of
-    their id. Rows without a label or text are left out.
+    their id; being that few, they are broadcast. Rows without a label or text are left out.
     """
     chosen = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    texts = docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id")
+    texts = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
     path = f"{new_run_dir(docs.sparkSession, 'toxicity')}/examples"
     texts.write.parquet(path)
     texts = docs.sparkSession.read.parquet(path)
@@ -158,39 +158,29 @@ def graded_labels(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EX
     return rated.select(F.when(F.col("toxic") < 1, 0).when(F.col("found") <= middle, 1).otherwise(2).alias("grade"), "text")
 
 
-def rate_toxicity(
-    docs: DataFrame,
-    model: SeverityModel | None,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-    min_chance: float = 0.25,
-) -> DataFrame:
-    """Each document's id with ``severity``, ``toxic_chance``, ``grade`` and ``toxic``.
+def toxicity(text: Column | str, model: SeverityModel | None, min_chance: float = 0.25) -> Column:
+    """A struct of ``severity``, ``toxic_chance``, ``grade`` and ``toxic`` for each text.
 
     ``severity`` is the expected grade, ``toxic_chance`` the chance of any grade above 0,
-    and ``toxic`` says whether that is at least ``min_chance``. ``grade`` is the likeliest by
-    halves: how many thresholds the score exceeds. Without a model, and for texts without
-    words, everything is 0.
+    and ``toxic`` says whether that is at least ``min_chance``. ``grade`` is the number of
+    grades that are more likely exceeded than not. Without a model, and for NULL texts and
+    those without words, everything is 0.
     """
 
-    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores, blank = [np.zeros(0)], [np.zeros(0, bool)]
-            for n, text, hashes in text_features(batch.column(1)) if model else ():
-                at = np.minimum(np.searchsorted(model.features, hashes), len(model.features) - 1)
-                hit = model.features[at] == hashes
-                scores.append(_values(n, len(model.features), text[hit], at[hit]) @ model.weights)
-                blank.append(np.bincount(text, minlength=n) == 0)
-            if model:
-                above = np.where(np.concatenate(blank)[:, None], 0, model.above(np.concatenate(scores)))
-            else:
-                above = np.zeros((len(batch), 1))
-            columns = [above.sum(1), above[:, 0], (above >= 0.5).sum(1).astype(np.int32), above[:, 0] >= min_chance]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *map(pa.array, columns)], [id_column, "severity", "toxic_chance", "grade", "toxic"]
-            )
-
-    kind = docs.schema[id_column].dataType.simpleString()
-    return docs.select(id_column, text_column).mapInArrow(
-        rate, f"`{id_column}` {kind}, severity double, toxic_chance double, grade int, toxic boolean"
-    )
+    def rate(texts: pa.Array) -> pa.Array:
+        above = [np.zeros((0 if model else len(texts), len(model.thresholds) if model else 1))]
+        for n, text, hashes in text_features(texts) if model else ():
+            at = np.minimum(np.searchsorted(model.features, hashes), len(model.features) - 1)
+            hit = model.features[at] == hashes
+            chances = model.above(_values(n, len(model.features), text[hit], at[hit]) @ model.weights)
+            above.append(np.where(np.bincount(text, minlength=n)[:, None] > 0, chances, 0))
+        above = np.concatenate(above)
+        columns = [above.sum(1), above[:, 0], (above >= 0.5).sum(1).astype(np.int32), above[:, 0] >= min_chance]
+        return pa.StructArray.from_arrays(list(map(pa.array, columns)), ["severity", "toxic_chance", "grade", "toxic"])
+
+    return F.arrow_udf(rate, "severity double, toxic_chance double, grade int, toxic boolean")(text)
+
+
+def rate_toxicity(docs: DataFrame, model: SeverityModel | None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Each document's id with the fields of ``toxicity``."""
+    return docs.select(id_column, toxicity(text_column, model).alias("_rated")).select(id_column, "_rated.*")

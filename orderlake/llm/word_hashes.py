@@ -131,10 +131,15 @@ def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
 
 def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """The hash of the ``size`` bytes that begin at each position, as far as there are so many."""
-    n = len(data)
+    return run_hashes(_CODES[data], size)
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` values that begin at each position, as far as there are so many."""
+    n = len(hashes)
     if n < size:
         return np.zeros(0, np.uint64)
     powers, inverses = _base_powers(n)
     sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_CODES[data] * powers[:n], out=sums[1:])
+    np.cumsum(hashes * powers[:n], out=sums[1:])
     return mix((sums[size:] - sums[:-size]) * inverses[: n - size + 1])
