@@ -20,7 +20,10 @@ MIN_WORDS = 5
 
 
 def _line_words(line: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(line), r"\s+", " ")), " ")
+    line = F.lower(line)
+    for blank in "\t\r\f\v":
+        line = F.replace(line, F.lit(blank), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
 def _halves(words: Column) -> Column:
@@ -34,31 +37,35 @@ def _halves(words: Column) -> Column:
     return F.array(*keys)
 
 
-def _neighbourhood(words: Column) -> Column:
+def _pair(i: Column, gap: int = 1) -> Column:
+    """Hash of a word and the one ``gap`` places on, in ``padded``, which has an empty word at both ends."""
+    return F.xxhash64(F.get("padded", i), F.get("padded", i + gap))
+
+
+def _whole_key() -> Column:
+    places = F.sequence(F.lit(0), F.size("padded") - 2)
+    return F.aggregate(places, F.lit(0).cast("long"), lambda key, i: key.bitwiseXOR(_pair(i)))
+
+
+def _neighbourhood() -> Column:
     """(key, left_out, whole) of the line and of each variant without one word.
 
     A variant counts twice: against variants that leave out the word at the same place, and
     against whole lines.
     """
-    padded = F.concat(F.array(F.lit("")), words, F.array(F.lit("")))
+    none = F.lit(-1)
 
-    def pair(i: Column, gap: int = 1) -> Column:
-        return F.xxhash64(F.get(padded, i), F.get(padded, i + gap))
+    def entry(place: Column, key: Column, left_out: Column, whole: bool) -> Column:
+        return F.struct(F.xxhash64(place, key).alias("key"), left_out.alias("left_out"), F.lit(whole).alias("whole"))
 
-    total = F.aggregate(
-        F.sequence(F.lit(0), F.size(words)), F.lit(0).cast("long"), lambda key, i: key.bitwiseXOR(pair(i))
+    without = F.transform(
+        F.sequence(F.lit(0), F.size("padded") - 3),
+        lambda i: F.col("total").bitwiseXOR(_pair(i)).bitwiseXOR(_pair(i + 1)).bitwiseXOR(_pair(i, 2)),
     )
-
-    def without(i: Column) -> Column:
-        return F.col("_total").bitwiseXOR(pair(i)).bitwiseXOR(pair(i + 1)).bitwiseXOR(pair(i, 2))
-
-    places = F.sequence(F.lit(0), F.size(words) - 1)
-    entry = lambda key, place, whole: F.struct(key.alias("key"), place.alias("left_out"), F.lit(whole).alias("whole"))
-    none = F.lit(-1)
-    return total, F.concat(
-        F.array(entry(F.xxhash64(none, F.col("_total")), none, True)),
-        F.transform(places, lambda i: entry(F.xxhash64(none, without(i)), i, False)),
-        F.transform(places, lambda i: entry(F.xxhash64(i, without(i)), i, False)),
+    return F.concat(
+        F.array(entry(none, F.col("total"), none, True)),
+        F.transform(without, lambda key, i: entry(none, key, i, False)),
+        F.transform(without, lambda key, i: entry(i, key, i, False)),
     )
 
 
@@ -96,13 +103,16 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     suspects = halves.join(shared, "half", "left_semi").select("first").distinct()
     by_doc = suspects.groupBy("first.doc_id").agg(F.collect_set("first.line").alias("numbers"))
     found = texts.join(by_doc, "doc_id").select("doc_id", F.split("text", "\n", -1).alias("all"), F.explode("numbers").alias("line"))
-    found.select(F.struct("doc_id", "line").alias("first"), _line_words(F.get("all", F.col("line"))).alias("words")).write.parquet(
-        f"{folder}/suspects"
+    end = F.array(F.lit(""))
+    words = _line_words(F.get("all", F.col("line")))
+    # Stored, so that no later expression works out the words of a line once per word.
+    found.select(F.struct("doc_id", "line").alias("first"), F.concat(end, words, end).alias("padded")).write.parquet(
+        f"{folder}/words"
     )
+    spark.read.parquet(f"{folder}/words").withColumn("total", _whole_key()).write.parquet(f"{folder}/suspects")
     suspects = spark.read.parquet(f"{folder}/suspects")
 
-    total, variants = _neighbourhood(F.col("words"))
-    keys = suspects.withColumn("_total", total).select("first", F.inline(variants))
+    keys = suspects.select("first", F.inline(_neighbourhood()))
     earliest = keys.groupBy("key").agg(
         F.min(F.struct("first", "left_out")).alias("any"),
         F.min(F.when(F.col("whole"), F.struct("first", "left_out"))).alias("line"),
@@ -114,8 +124,9 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .select("first", "left_out", F.when(against_any, F.col("any")).otherwise(F.col("line")).alias("other"))
         .where("other.first < first")
     )
-    mine = suspects.withColumnRenamed("words", "own")
-    theirs = suspects.select(F.col("first").alias("other_first"), F.col("words").alias("other_words"))
+    words = F.slice("padded", F.lit(2), F.size("padded") - 2)
+    mine = suspects.select("first", words.alias("own"))
+    theirs = suspects.select(F.col("first").alias("other_first"), words.alias("other_words"))
     near = (
         pairs.select("first", "left_out", F.col("other.first").alias("other_first"), F.col("other.left_out").alias("other_out"))
         .join(mine, "first")
@@ -129,7 +140,7 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     return (
         lines.select("doc_id", "line", "a", "b")
         .join(firsts, ["a", "b"])
-        .select("doc_id", "line", kept.alias("kept"), (place == F.col("first")).cast("int").alias("edits"), "near")
+        .select("doc_id", "line", kept.alias("kept"), (place == F.col("first")).cast("int").alias("edits"))
         .where("kept is not null")
         .select(
             F.col("doc_id").alias(id_column), "line", F.col("kept.doc_id").alias("kept_doc_id"), F.col("kept.line").alias("kept_line"), "edits"
