@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Leading date-time prefix accepted by the cleaning rule.
 LENIENT_PREFIX = r"^(\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2})"
 # The canonical form: exactly 19 characters, every field zero-padded.
-STRICT_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+STRICT_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 _PATTERN = "yyyy-M-d H:m:s Z"
 
@@ -29,9 +29,13 @@ def _col(c: str | Column) -> Column:
 
 
 def lenient_timestamp(c: str | Column) -> Column:
-    """TIMESTAMP from text under the cleaning rule; NULL when the text does not qualify."""
-    prefix = F.regexp_extract(_col(c), LENIENT_PREFIX, 1)
-    return F.try_to_timestamp(F.concat(prefix, F.lit(" +0000")), F.lit(_PATTERN))
+    """TIMESTAMP from text under the cleaning rule; NULL when the text does not qualify.
+
+    A column that already is a TIMESTAMP passes through unchanged.
+    """
+    prefix = F.regexp_extract(_col(c).cast("string"), LENIENT_PREFIX, 1)
+    parsed = F.try_to_timestamp(F.concat(prefix, F.lit(" +0000")), F.lit(_PATTERN))
+    return F.when(F.typeof(_col(c)) == "timestamp", _col(c).try_cast("timestamp")).otherwise(parsed)
 
 
 def is_strict_timestamp_text(c: str | Column) -> Column:

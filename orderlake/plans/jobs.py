@@ -22,7 +22,7 @@ from orderlake.plans.pipeline import write_clean_step
 from orderlake.plans.report_sql import report_from_gold
 from orderlake.sources.bronze import check_source_schemas, land_bronze
 from orderlake.sources.csv import csv_roundtrip
-from orderlake.sources.raw import RawTables
+from orderlake.sources.raw import RawTables, raw_path
 from orderlake.sources.schemas import ORDER_REVIEWS, RAW_TABLES, SHOPPERS
 from orderlake.sources.storage import new_run_dir, write_table
 
@@ -254,9 +254,9 @@ def profile_filtered_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_schema(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Column names, positions, types and nullability of the main raw tables."""
-    raw = _raw(spark, source_dir)
-    return profiling.table_schemas(spark, {n: raw.table(n) for n in PROFILED_SCHEMA_TABLES})
+    """Column names, positions, types and nullability of the main raw tables, as stored."""
+    stored = {n: spark.read.parquet(raw_path(source_dir, n)) for n in PROFILED_SCHEMA_TABLES}
+    return profiling.table_schemas(spark, stored)
 
 
 def profile_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:

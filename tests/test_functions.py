@@ -11,6 +11,7 @@ from orderlake.functions.money import money_sum, rounded
 from orderlake.functions.rules import order_rules
 from orderlake.functions.timestamps import is_strict_timestamp_text, lenient_timestamp, utc_date, utc_month
 from orderlake.operators.quality import tag_by_rules
+from orderlake.plans import jobs
 
 PARSE_CASES = [
     ("2018-01-05 03:04:05", dt.datetime(2018, 1, 5, 3, 4, 5), True),
@@ -120,3 +121,25 @@ def test_jobs_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert shifted == utc
+
+
+def test_typed_timestamps_pass_through_in_any_session_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        row = spark.sql("select timestamp_seconds(1500000000) as t").select(F.unix_seconds(lenient_timestamp("t"))).first()
+        assert row[0] == 1500000000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_strict_form_refuses_a_final_line_break(spark):
+    texts = spark.createDataFrame([("2018-01-05 03:04:05",), ("2018-01-05 03:04:05\n",)], "t string")
+    assert [r[0] for r in texts.select(is_strict_timestamp_text("t")).collect()] == [True, False]
+
+
+def test_schema_profile_shows_stored_columns(spark, tmp_path):
+    for name in jobs.PROFILED_SCHEMA_TABLES:
+        spark.sql("select 'a' as customer_id, 1 as loyalty_points").write.parquet(f"{tmp_path}/{name}.parquet")
+    found = jobs.profile_schema(spark, str(tmp_path)).where("table_name = 'shoppers'").collect()
+    assert {(r.column_name, r.data_type) for r in found} == {("customer_id", "string"), ("loyalty_points", "int")}

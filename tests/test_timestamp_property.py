@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.timestamps import LENIENT_PREFIX, is_strict_timestamp_text, lenient_timestamp
 
 _PREFIX = re.compile(LENIENT_PREFIX)
-_STRICT = re.compile(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
+_STRICT = re.compile(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}")
 
 
 def expected_parse(text: str | None) -> dt.datetime | None:
@@ -64,4 +64,4 @@ def test_lenient_parse_matches_rule(spark, texts):
     for r in rows:
         text = texts[r.i]
         assert r.t == expected_parse(text), text
-        assert r.strict == (None if text is None else bool(_STRICT.match(text))), text
+        assert r.strict == (None if text is None else bool(_STRICT.fullmatch(text))), text
