@@ -228,3 +228,25 @@ SELECT CAST(row_number() OVER (ORDER BY total_revenue_per_category DESC NULLS LA
        product_category_name_english AS product_category, total_revenue_per_category
 FROM ({TOP_PRODUCT_CATEGORY_SQL}) ORDER BY rank LIMIT 10
 """
+
+
+def seller_revenue(lines: DataFrame, sellers: DataFrame) -> DataFrame:
+    """(seller_id, seller_state, line_count, item_revenue) over every order line.
+
+    Lines are summed per seller before the join, so a seller with a tenth of them costs one
+    row. Sellers that aren't in ``sellers`` have a NULL state.
+    """
+    amount = F.coalesce(F.col("price"), F.lit(0)) + F.coalesce(F.col("freight_value"), F.lit(0))
+    per_seller = lines.groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("line_count"), rounded(money_sum(amount)).alias("item_revenue")
+    )
+    joined = per_seller.join(sellers.select("seller_id", "seller_state"), "seller_id", "left")
+    return joined.select("seller_id", "seller_state", "line_count", "item_revenue")
+
+
+SELLER_REVENUE_SQL = """
+SELECT l.seller_id, any_value(s.seller_state) AS seller_state, count(*) AS line_count,
+       CAST(round(sum(coalesce(l.price, 0) + coalesce(l.freight_value, 0)), 2) AS DOUBLE) AS item_revenue
+FROM order_lines l LEFT JOIN sellers s ON s.seller_id = l.seller_id
+GROUP BY l.seller_id
+"""

@@ -396,3 +396,9 @@ BRONZE_INGEST_REPORT_SQL = "\nUNION ALL\n".join(
 REVIEWS_ROUNDTRIP_SQL = "SELECT * FROM order_reviews"
 
 SHOPPERS_ROUNDTRIP_SQL = "SELECT * FROM shoppers"
+
+
+def seller_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Item revenue and line count of every seller with order lines."""
+    raw = _raw(spark, source_dir)
+    return gold_plans.seller_revenue(raw.order_lines, raw.sellers)
