@@ -1,17 +1,9 @@
-"""Join operators that stay balanced when one key carries a large share of the rows.
+"""A left join for fact tables whose foreign key may be missing or skewed.
 
-``hot_key_left_join`` is a left outer equi-join for a fact table whose foreign key is
-skewed (one product on a tenth of all order lines, say). Keys with at least
-``hot_rows`` rows on the left are found first with a partially aggregated count; at
-most ``max_hot_keys`` of them are kept, so that key set has a proven size bound and
-is broadcast. Rows of a hot key are spread over ``ceil(count / hot_rows)`` salt
-buckets on the left, and the matching right rows are replicated once per bucket, so
-no reduce task receives more than about ``hot_rows`` left rows of one key. Cold keys
-join with salt 0. The result equals a plain left join.
-
-``bounded_broadcast`` broadcasts a side only after checking that it has at most
-``max_rows`` rows; otherwise the side is returned unchanged and Spark plans a shuffle
-join.
+Spark's adaptive execution splits a partition that one heavy key makes large
+(``spark.sql.adaptive.skewJoin``), and it picks a broadcast by measured sizes; neither
+needs help here. Rows without a key are different: they can never match, yet all of them
+would hash to one partition. ``left_join_on_key`` spreads them over all partitions.
 """
 
 from __future__ import annotations
@@ -19,67 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_ROWS = 2_000_000
-DEFAULT_MAX_HOT_KEYS = 1_000
-
-
-def hot_keys(df: DataFrame, key: str, hot_rows: int, max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Keys with at least ``hot_rows`` rows: (key, _buckets), at most ``max_hot_keys`` rows.
-
-    Keys beyond the cap (only possible when ``max_hot_keys * hot_rows`` is below the
-    table size) are treated as cold and still join correctly, just without salting.
-    """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    top = counts.where(F.col("_rows") >= hot_rows).orderBy(F.col("_rows").desc(), F.col(key)).limit(max_hot_keys)
-    return top.select(key, F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("int").alias("_buckets"))
-
-
-def hot_key_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
-    key_source: DataFrame | None = None,
-) -> DataFrame:
-    """``left`` LEFT JOIN ``right`` USING (key), salted for keys hot on the left.
-
-    ``right`` must hold few rows per key (a dimension keyed by ``key``): its rows of a
-    hot key are replicated once per salt bucket. The hot-key set (at most
-    ``max_hot_keys`` rows) is found by one small job; when no key is hot, this is a
-    plain left join. ``key_source`` may name a cheaper table to count keys in, as long
-    as it has at least as many rows per key as ``left`` (e.g. the raw table ``left``
-    was filtered from); any superset of the hot keys gives the same rows.
-    """
-    found = hot_keys(left if key_source is None else key_source, key, hot_rows, max_hot_keys)
-    hot_rows_found = found.collect()
-    if not hot_rows_found:
-        return left.join(right, key, "left")
-    hot = F.broadcast(left.sparkSession.createDataFrame(hot_rows_found, found.schema))
-    # Row position within its input partition spreads even identical copies evenly.
-    salted_left = (
-        left.join(hot, key, "left")
-        .withColumn(
-            "_salt",
-            F.when(
-                F.col("_buckets").isNotNull(),
-                F.pmod(F.monotonically_increasing_id(), F.col("_buckets")),
-            ).otherwise(F.lit(0)).cast("int"),
-        )
-        .drop("_buckets")
-    )
-    salted_right = (
-        right.join(hot, key, "left")
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)))
-        .drop("_buckets")
-    )
-    return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")
-
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def left_join_on_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left`` LEFT JOIN ``right`` USING (key), with NULL-keyed rows spread evenly.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap on a large table.
+    Both sides also join on a hash that the key determines. Where the key is NULL, the hash
+    of the whole row takes its place: it decides the partition, never a match.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    row_hash = F.when(F.col(key).isNull(), F.xxhash64(*left.columns)).otherwise(F.xxhash64(key))
+    spread = left.withColumn("_key_hash", row_hash)
+    hashed = right.withColumn("_key_hash", F.xxhash64(key))
+    return spread.join(hashed, [key, "_key_hash"], "left").drop("_key_hash")

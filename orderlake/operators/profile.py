@@ -62,6 +62,16 @@ def distinct_counts(df: DataFrame, columns: dict[str, str]) -> DataFrame:
 SKETCH_LG_K = 14
 
 
+def exact_text(df: DataFrame, c: str) -> Column:
+    """Text that two values of a column share exactly when they are equal.
+
+    Times count by instant: as text, two instants look alike when clocks are set back.
+    """
+    if df.schema[c].dataType.simpleString() == "timestamp":
+        return F.unix_micros(c).cast("string")
+    return F.col(c).cast("string")
+
+
 def _sketchable(df: DataFrame, c: str) -> Column:
     """The column in a type the HLL sketch accepts; other types by their exact text form.
 
@@ -73,7 +83,7 @@ def _sketchable(df: DataFrame, c: str) -> Column:
         return F.col(c)
     if dtype in ("smallint", "tinyint"):
         return F.col(c).cast("int")
-    return F.concat(F.lit("v"), F.col(c).cast("string"))
+    return F.concat(F.lit("v"), exact_text(df, c))
 
 
 def approx_distinct(df: DataFrame, c: str, lg_k: int = SKETCH_LG_K) -> Column:
@@ -163,49 +173,34 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 def long_values(df: DataFrame, table_name: str) -> DataFrame:
     """(table_name, column_name, value): every cell of ``df`` as text, NULL kept as NULL.
 
-    Text is the exact cast of each value (decimals by value, timestamps in full), so
-    two cells are equal as text exactly when their values are equal.
+    Two cells of a column are equal as text exactly when their values are equal.
     """
     cells = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
+        F.array(*[F.struct(F.lit(c).alias("column_name"), exact_text(df, c).alias("value")) for c in df.columns])
     ).alias("cell")
     return df.select(cells).select(F.lit(table_name).alias("table_name"), "cell.column_name", "cell.value")
 
 
 def tables_column_profile(tables: dict[str, DataFrame], approximate: bool = False) -> DataFrame:
-    """Column profile of many tables in one pass over their cells.
+    """One row per table and column: row_count, null_count and a distinct count.
 
+    Approximate: one sketch per column, all of a table in one aggregation of its rows.
     Exact: cells are counted per (table, column, value) first -- a hot value or a
-    mostly-NULL column collapses map-side -- then per (table, column): rows, NULLs and
-    distinct non-NULL values. Approximate: one HLL sketch per (table, column) instead
-    of the distinct values. Tables with no rows are added with zero counts.
+    mostly-NULL column collapses map-side -- then per (table, column). Tables with no rows
+    are added with zero counts.
     """
-    cells = union_all([long_values(df, name) for name, df in tables.items()])
     if approximate:
-        profile = cells.groupBy("table_name", "column_name").agg(
-            F.count(F.lit(1)).alias("row_count"),
-            (F.count(F.lit(1)) - F.count("value")).alias("null_count"),
-            F.coalesce(
-                F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("v"), F.col("value")), SKETCH_LG_K)), F.lit(0)
-            ).cast("double").alias("approx_distinct"),
-        )
-    else:
-        per_value = cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
-        profile = per_value.groupBy("table_name", "column_name").agg(
-            F.sum("_n").cast("bigint").alias("row_count"),
-            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_count"),
-            F.count("value").cast("bigint").alias("distinct_count"),
-        )
+        return union_all([column_profile(df, name, approximate=True) for name, df in tables.items()])
+    cells = union_all([long_values(df, name) for name, df in tables.items()])
+    per_value = cells.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    profile = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("_n").alias("row_count"),
+        F.sum(F.when(F.col("value").isNull(), F.col("_n"))).alias("null_count"),
+        F.count("value").alias("distinct_count"),
+    )
     spark = next(iter(tables.values())).sparkSession
-    measure = "approx_distinct" if approximate else "distinct_count"
-    zero = "0.0" if approximate else "0"
     all_columns = spark.createDataFrame(
         [(name, c) for name, df in tables.items() for c in df.columns], "table_name string, column_name string"
     )
-    return all_columns.join(profile, ["table_name", "column_name"], "left").select(
-        "table_name",
-        "column_name",
-        F.coalesce("row_count", F.lit(0).cast("bigint")).alias("row_count"),
-        F.coalesce("null_count", F.lit(0).cast("bigint")).alias("null_count"),
-        F.coalesce(measure, F.expr(zero).cast("double" if approximate else "bigint")).alias(measure),
-    )
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "null_count", "distinct_count")]
+    return all_columns.join(profile, ["table_name", "column_name"], "left").select("table_name", "column_name", *counts)

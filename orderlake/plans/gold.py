@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.money import money_sum, rounded
 from orderlake.functions.timestamps import utc_date, utc_month
-from orderlake.operators.joins import bounded_broadcast
 from orderlake.operators.ranking import ranked, top_k
 from orderlake.plans.orders import ENRICHED_ORDERS_SQL
 
@@ -95,7 +94,7 @@ def category_revenue(lines: DataFrame, products: DataFrame, categories: DataFram
     amount = F.coalesce(F.col("price"), F.lit(0)) + F.coalesce(F.col("freight_value"), F.lit(0))
     per_product = lines.groupBy("product_id").agg(money_sum(amount).alias("_amount"))
     p = products.select("product_id", "product_category_name")
-    c = bounded_broadcast(categories.select("product_category_name", "product_category_name_english"))
+    c = categories.select("product_category_name", "product_category_name_english")
     joined = per_product.join(p, "product_id", "left").join(c, "product_category_name", "left")
     return joined.groupBy("product_category_name_english").agg(
         rounded(F.sum("_amount")).alias("total_revenue_per_category")

@@ -1,128 +1,104 @@
 """Incremental upkeep of the order-based gold tables after new drops reach silver.
 
-New drops are merged into silver (``plans.merge``), which yields the newly accepted
-orders. Only gold groups those orders touch are recomputed:
-
-* daily_revenue, revenue_per_state, monthly_order_volume: the affected dates, states
-  and months are recomputed from the full enriched table (filtered to those keys), and
-  replace their old rows; untouched rows are carried over unchanged;
-* average_order_value: its additive parts (payment sum, paid orders) are updated with
-  the new orders' parts and the average recomputed from them.
-
-Key sets are matched NULL-safely, so the NULL date, state and month groups refresh
-like any other. Each refresh writes a new version of every gold table, so readers of
-the previous version are never disturbed. The result equals a full rebuild.
+Revenue and order counts add up, so gold is kept as sums: every merge (``plans.merge``)
+adds one folder, ``batch=<number>``, that holds the change of each date, month and state
+that its orders touch. An order that enters counts once; one that is replaced is taken off
+again. Other groups aren't read or written, and nothing looks at the orders already there.
+The gold tables are the sums over all batches and equal a full rebuild. A rerun of a batch
+replaces its folder.
+
+An order's payments and shopper must be in place when the order is merged.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.functions.money import as_money, rounded
 from orderlake.functions.timestamps import utc_date, utc_month
-from orderlake.operators.joins import bounded_broadcast
-from orderlake.plans import gold as gold_plans
-from orderlake.plans.merge import MAX_BROADCAST_DROPS, drop_schedule, merge_drops
+from orderlake.plans.gold import average_from_parts
+from orderlake.plans.merge import merge_drops, read_changes, read_drop_batch, write_drop_batches
 from orderlake.plans.orders import enrich_orders
 from orderlake.sources.raw import RawTables
 from orderlake.sources.storage import new_run_dir, write_table
 
-ORDER_GOLD = ("daily_revenue", "revenue_per_state", "monthly_order_volume", "average_order_value")
+GROUPS = ("order_date", "purchase_month", "customer_state")
 
-# How each grouped gold table derives its key from an enriched order.
-_KEYS = {
-    "daily_revenue": ("order_date", lambda: utc_date("order_purchase_timestamp")),
-    "revenue_per_state": ("customer_state", lambda: F.col("customer_state")),
-    "monthly_order_volume": ("purchase_month", lambda: utc_month("order_purchase_timestamp")),
-}
-_BUILD = {
-    "daily_revenue": gold_plans.daily_revenue,
-    "revenue_per_state": gold_plans.revenue_per_state,
-    "monthly_order_volume": gold_plans.monthly_order_volume,
-}
 
+def order_sums(changes: DataFrame) -> DataFrame:
+    """Orders, paid orders and payments that enriched order changes add to each group.
 
-def build_order_gold(enriched: DataFrame) -> dict[str, DataFrame]:
-    """Full build of the order-based gold tables plus the average's parts."""
-    tables = {name: build(enriched) for name, build in _BUILD.items()}
-    tables["average_parts"] = gold_plans.average_parts(enriched)
-    return tables
+    One row per date, month and state found, and one for everything; ``grouped_by`` names
+    the column that is the row's key (NULL: everything).
+    """
+    sign = F.col("change")
+    amount = as_money("total_payment_value")
+    keyed = changes.select(
+        utc_date("order_purchase_timestamp").alias("order_date"),
+        utc_month("order_purchase_timestamp").alias("purchase_month"),
+        "customer_state",
+        sign.alias("orders"),
+        F.when(amount.isNotNull(), sign).otherwise(0).alias("paid_orders"),
+        F.when(sign > 0, amount).otherwise(-amount).alias("payment_sum"),
+    )
+    grouped_by = F.coalesce(*[F.when(F.grouping(c) == 0, F.lit(c)) for c in GROUPS])
+    return keyed.groupingSets([[c] for c in GROUPS] + [[]], *GROUPS).agg(
+        grouped_by.alias("grouped_by"),
+        F.sum("orders").alias("orders"),
+        F.sum("paid_orders").alias("paid_orders"),
+        as_money(F.sum("payment_sum")).alias("payment_sum"),
+    )
 
 
-def refresh_order_gold(
-    gold: dict[str, DataFrame], enriched_all: DataFrame, new_enriched: DataFrame
-) -> dict[str, DataFrame]:
-    """New versions of the order-based gold tables after ``new_enriched`` joined silver."""
-    out: dict[str, DataFrame] = {}
-    for name, (key, derive) in _KEYS.items():
-        affected = new_enriched.select(derive().alias(key)).distinct()
-        touched = enriched_all.withColumn("_key_value", derive())
-        touched = touched.join(
-            affected.select(F.col(key).alias("_k")), touched["_key_value"].eqNullSafe(F.col("_k")), "left_semi"
-        ).drop("_key_value")
-        recomputed = _BUILD[name](touched)
-        kept = gold[name].join(
-            affected.select(F.col(key).alias("_k")), gold[name][key].eqNullSafe(F.col("_k")), "left_anti"
-        )
-        out[name] = kept.unionByName(recomputed)
-    added = gold_plans.average_parts(new_enriched)
-    out["average_parts"] = gold["average_parts"].unionByName(added).agg(
-        F.sum("payment_sum").alias("payment_sum"), F.sum("paid_orders").alias("paid_orders")
+def _totals(sums: DataFrame, key: str) -> DataFrame:
+    """Totals per key over all batches, without groups that have lost all their orders."""
+    totals = sums.where(F.col("grouped_by") == key).groupBy(key).agg(
+        F.sum("orders").alias("orders"), F.sum("paid_orders").alias("paid"), F.sum("payment_sum").alias("payment_sum")
     )
-    return out
+    return totals.where("orders > 0")
+
 
+def gold_from_sums(sums: DataFrame) -> dict[str, DataFrame]:
+    """The order-based gold tables, by name."""
+    revenue = F.when(F.col("paid") > 0, rounded("payment_sum")).alias("total_revenue")
+    everything = sums.where(F.col("grouped_by").isNull()).agg(
+        F.sum("payment_sum").alias("payment_sum"), F.sum("paid_orders").alias("paid_orders")
+    )
+    return {
+        "daily_revenue": _totals(sums, "order_date").select("order_date", revenue),
+        "revenue_per_state": _totals(sums, "customer_state").select("customer_state", revenue),
+        "monthly_order_volume": _totals(sums, "purchase_month").select(
+            "purchase_month", F.col("orders").alias("order_volume_per_month")
+        ),
+        "average_order_value": average_from_parts(everything),
+    }
 
-def write_gold_version(spark: SparkSession, tables: dict[str, DataFrame], gold_dir: str) -> dict[str, DataFrame]:
-    """Write every table under ``gold_dir`` (plus average_order_value) and read them back.
 
-    The tables are independent Spark jobs, so they are written concurrently.
-    """
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        for f in [pool.submit(write_table, df, f"{gold_dir}/{name}") for name, df in tables.items()]:
-            f.result()
-    out = {name: spark.read.parquet(f"{gold_dir}/{name}") for name in tables}
-    avg_path = f"{gold_dir}/average_order_value"
-    write_table(gold_plans.average_from_parts(out["average_parts"]), avg_path)
-    out["average_order_value"] = spark.read.parquet(avg_path)
-    return out
+def refresh_order_gold(
+    spark: SparkSession, orders_path: str, batch: int, shoppers: DataFrame, payments: DataFrame, gold_path: str
+) -> int:
+    """Add what a merged batch changed to gold; return the number of groups touched."""
+    merged = read_changes(spark, orders_path).where((F.col("batch") == batch) & F.col("rejection_reason").isNull())
+    enriched = enrich_orders(merged, shoppers, payments, extra=("change",))
+    return write_table(order_sums(enriched), f"{gold_path}/batch={batch}")
 
 
 def incremental_gold_refresh(spark: SparkSession, source_dir: str, cutoff: _dt.datetime | None = None) -> DataFrame:
-    """Build gold on drops received before ``cutoff``, then refresh it with the rest.
+    """Build gold on the drops received before ``cutoff``, then refresh it with the rest.
 
-    Drops whose last row was received before the cutoff (default 2018-01-01 UTC) form
-    the initial load; the remaining drops are merged afterwards and only the gold groups
-    they touch are recomputed. Returns the final daily_revenue table.
+    A drop belongs to the first load when all its rows were received before the cutoff
+    (default 2018-01-01 UTC). Returns the final daily_revenue table.
     """
     if cutoff is None:
         cutoff = _dt.datetime(2018, 1, 1, tzinfo=_dt.timezone.utc)
     raw = RawTables(spark, source_dir)
     run = new_run_dir(spark, "incremental_gold_refresh")
-    cleaned_path, quarantine_path = f"{run}/silver/cleaned_orders", f"{run}/quarantine/quarantine_orders"
-    enriched_path = f"{run}/silver/enriched_orders"
-
-    orders = raw.shop_orders
-    schedule = drop_schedule(orders).select(
-        "source_file", (F.col("drop_end") < F.lit(cutoff).cast("timestamp")).alias("_initial")
-    )
-    orders = orders.join(bounded_broadcast(schedule, MAX_BROADCAST_DROPS), "source_file")
-
-    # Initial load: merge the early drops, enrich, full gold build.
-    merge_drops(spark, orders.where("_initial").drop("_initial"), cleaned_path, quarantine_path)
-    enriched = enrich_orders(spark.read.parquet(cleaned_path), raw.shoppers, raw.order_payments)
-    write_table(enriched, enriched_path)
-    gold = write_gold_version(spark, build_order_gold(spark.read.parquet(enriched_path)), f"{run}/gold/v1")
-
-    # Later drops: merge, enrich only the new orders, append, refresh touched groups.
-    changes = f"{run}/changes/v2"
-    merge_drops(spark, orders.where(~F.col("_initial")).drop("_initial"), cleaned_path, quarantine_path, changes)
-    new_enriched_path = f"{run}/changes/v2_enriched"
-    write_table(enrich_orders(spark.read.parquet(changes), raw.shoppers, raw.order_payments), new_enriched_path)
-    new_enriched = spark.read.parquet(new_enriched_path)
-    write_table(new_enriched, enriched_path, mode="append")
-    refreshed = refresh_order_gold(gold, spark.read.parquet(enriched_path), new_enriched)
-    final = write_gold_version(spark, refreshed, f"{run}/gold/v2")
-    return final["daily_revenue"]
+    load = F.when(F.col("drop_end") < F.lit(cutoff).cast("timestamp"), 1).otherwise(2)
+    write_drop_batches(raw.shop_orders, load, f"{run}/drops")
+    for batch in (1, 2):
+        merge_drops(spark, read_drop_batch(spark, f"{run}/drops", batch), f"{run}/orders", batch)
+        refresh_order_gold(spark, f"{run}/orders", batch, raw.shoppers, raw.order_payments, f"{run}/gold")
+    return gold_from_sums(spark.read.parquet(f"{run}/gold"))["daily_revenue"]

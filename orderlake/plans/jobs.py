@@ -35,7 +35,7 @@ def _raw(spark: SparkSession, source_dir: str) -> RawTables:
 
 def _enriched(raw: RawTables) -> DataFrame:
     return order_plans.enrich_orders(
-        order_plans.clean_orders(raw.shop_orders), raw.shoppers, raw.order_payments, key_source=raw.shop_orders
+        order_plans.clean_orders(raw.shop_orders), raw.shoppers, raw.order_payments
     )
 
 
@@ -101,7 +101,7 @@ def enrich_row_accounting(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row counts around enrichment: cleaned, shopper and payment rows, paid ids, enriched, matched, paid."""
     raw = _raw(spark, source_dir)
     cleaned = order_plans.clean_orders(raw.shop_orders)
-    enriched = order_plans.enrich_orders(cleaned, raw.shoppers, raw.order_payments, key_source=raw.shop_orders)
+    enriched = order_plans.enrich_orders(cleaned, raw.shoppers, raw.order_payments)
     return order_plans.enrich_row_accounting(cleaned, raw.shoppers, raw.order_payments, enriched)
 
 
@@ -109,7 +109,7 @@ def orders_with_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned orders with the matched shopper's keys and state (NULL when no shopper matches)."""
     raw = _raw(spark, source_dir)
     return order_plans.orders_with_customers(
-        order_plans.clean_orders(raw.shop_orders), raw.shoppers, key_source=raw.shop_orders
+        order_plans.clean_orders(raw.shop_orders), raw.shoppers
     )
 
 
@@ -186,39 +186,36 @@ def top_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return _gold(spark, source_dir, "top_product_category")
 
 
-# Reports over the gold plans.
+# Reports: each builds its gold table, then reads nothing else.
 
 def report_top_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten purchase dates with the highest revenue, ranked."""
-    return gold_plans.report_top_days(gold_plans.daily_revenue(_enriched(_raw(spark, source_dir))))
+    return gold_plans.report_top_days(daily_revenue(spark, source_dir))
 
 
 def report_average_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """The single average order value."""
-    return gold_plans.report_average_order_value(gold_plans.average_order_value(_enriched(_raw(spark, source_dir))))
+    return gold_plans.report_average_order_value(average_order_value(spark, source_dir))
 
 
 def report_top_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten customer states with the highest revenue, ranked."""
-    return gold_plans.report_top_states(gold_plans.revenue_per_state(_enriched(_raw(spark, source_dir))))
+    return gold_plans.report_top_states(revenue_per_state(spark, source_dir))
 
 
 def report_monthly_volume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every purchase month with its order count, in calendar order."""
-    return gold_plans.report_monthly_volume(gold_plans.monthly_order_volume(_enriched(_raw(spark, source_dir))))
+    return gold_plans.report_monthly_volume(monthly_order_volume(spark, source_dir))
 
 
 def report_payment_types(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every payment method with its revenue, highest first."""
-    return gold_plans.report_payment_types(gold_plans.revenue_per_payment_type(_raw(spark, source_dir).order_payments))
+    return gold_plans.report_payment_types(revenue_per_payment_type(spark, source_dir))
 
 
 def report_top_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten product categories with the highest item revenue, ranked."""
-    raw = _raw(spark, source_dir)
-    return gold_plans.report_top_categories(
-        gold_plans.category_revenue(raw.order_lines, raw.products, raw.category_names)
-    )
+    return gold_plans.report_top_categories(top_product_category(spark, source_dir))
 
 
 # Profiles.
@@ -369,7 +366,7 @@ def run_invariant_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     # The tagged and enriched orders feed several checks; cache them for the one job.
     tagged = order_plans.tag_orders(raw.shop_orders).persist()
     cleaned, quarantined = accepted(tagged), rejected(tagged)
-    enriched = order_plans.enrich_orders(cleaned, raw.shoppers, raw.order_payments, key_source=raw.shop_orders).persist()
+    enriched = order_plans.enrich_orders(cleaned, raw.shoppers, raw.order_payments).persist()
     try:
         checks = check_plans.invariant_checks(
             raw.shop_orders,

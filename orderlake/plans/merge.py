@@ -1,120 +1,115 @@
-"""Apply order drop files to the silver tables as idempotent upserts keyed by order_id.
-
-A drop is the set of raw order rows that came in one file (``source_file``). Drops are
-applied in drop order: earliest ``received_at`` in the drop, then file name. Merging
-drops into the cleaned and quarantine tables:
-
-* rows without an order id are skipped;
-* an id already in either table is left unchanged (insert-if-absent);
-* a new id enters by its first row: the earliest drop that has it, and within that
-  drop the first row in arrival order; the cleaning rules decide which table.
-
-Several consecutive drops merge in one pass, with the same result as merging them one
-by one, because the winning row per id is chosen by (drop order, arrival order). The
-merge only appends, and it skips ids already present, so replaying a drop, or rerunning
-a merge that stopped half way, changes nothing that was already written.
+"""Apply order drop files to the silver orders as upserts that can be stopped and rerun.
+
+A drop is the set of raw order rows that came in one file (``source_file``). Of all rows
+that share an order id, the first to arrive is kept, whichever drop brings it: a new id
+enters, a row that arrived before the one kept replaces it, and any other row changes
+nothing. The result is that of cleaning the whole table at once.
+
+The silver orders are a log of changes. Each merge writes one folder, ``batch=<number>``,
+with the rows that it adds (``change`` 1) and those that they replace (``change`` -1). It
+looks only at the batches before its own, so running it again writes the same folder again,
+and what a stopped run left behind is replaced. History is never rewritten. Consumers
+such as gold tables read a batch's folder as their feed of changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from orderlake.functions.rules import order_rules
-from orderlake.operators.joins import bounded_broadcast
-from orderlake.operators.quality import accepted, drop_null_keys, keep_first, rejected, tag_by_rules
-from orderlake.plans.orders import ORDER_COLUMNS, clean_orders, parse_order_times, raw_order_columns
+from orderlake.operators.quality import accepted, rejected, tag_by_rules
+from orderlake.plans.orders import (
+    ARRIVAL_ORDER, ORDER_COLUMNS, ORDER_TIME_COLUMNS, dedup_orders, parse_order_times,
+)
 from orderlake.sources.raw import RawTables
-from orderlake.sources.storage import new_run_dir, table_exists, write_table
+from orderlake.sources.schemas import SHOP_ORDERS
+from orderlake.sources.storage import new_run_dir, path_exists, write_table
 
-# Drop files per broadcast schedule; beyond this the schedule joins by shuffle.
-MAX_BROADCAST_DROPS = 200_000
+_TAGGED = (*ORDER_COLUMNS, "rejection_reason")
 
+CHANGES_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.TimestampType() if f.name in ORDER_TIME_COLUMNS else f.dataType) for f in SHOP_ORDERS]
+    + [T.StructField("rejection_reason", T.StringType()), T.StructField("batch", T.IntegerType()),
+       T.StructField("change", T.IntegerType())]
+)
 
-def drop_schedule(orders: DataFrame) -> DataFrame:
-    """(source_file, drop_start, drop_end): when each drop's rows were received."""
-    return orders.groupBy("source_file").agg(
-        F.min("received_at").alias("drop_start"), F.max("received_at").alias("drop_end")
-    )
-
-
-def first_rows_by_drop(drops: DataFrame) -> DataFrame:
-    """One row per order id: its first row in the earliest drop that carries it."""
-    schedule = bounded_broadcast(drop_schedule(drops).select("source_file", "drop_start"), MAX_BROADCAST_DROPS)
-    rows = drop_null_keys(raw_order_columns(drops), "order_id").join(schedule, "source_file")
-    order = ["drop_start", "source_file", "received_at", "source_line"]
-    return keep_first(rows, "order_id", order).select(*ORDER_COLUMNS)
-
-
-def _existing_ids(spark: SparkSession, paths: list[str]) -> DataFrame | None:
-    frames = [spark.read.parquet(p).select("order_id") for p in paths if table_exists(spark, p)]
-    if not frames:
-        return None
-    ids = frames[0]
-    for f in frames[1:]:
-        ids = ids.unionByName(f)
-    return ids
-
-
-def merge_drops(
-    spark: SparkSession,
-    drops: DataFrame,
-    cleaned_path: str,
-    quarantine_path: str,
-    changes_path: str | None = None,
-) -> dict[str, int]:
-    """Merge raw rows of one or more drops into the cleaned and quarantine tables.
-
-    Returns the counts of newly accepted and newly quarantined orders. When
-    ``changes_path`` is given, the newly accepted orders are also written there, for
-    incremental consumers downstream.
+
+def read_changes(spark: SparkSession, orders_path: str) -> DataFrame:
+    """Every row that a merge added or replaced, with its batch."""
+    if not path_exists(spark, orders_path):
+        return spark.createDataFrame([], CHANGES_SCHEMA)
+    return spark.read.schema(CHANGES_SCHEMA).parquet(orders_path)
+
+
+def _kept(changes: DataFrame) -> DataFrame:
+    """The rows that no later merge replaced; those replaced are few."""
+    replaced = changes.where("change = -1").select("order_id", "source_file", "source_line")
+    return changes.where("change = 1").join(replaced, replaced.columns, "left_anti").select(*_TAGGED)
+
+
+def read_cleaned(spark: SparkSession, orders_path: str) -> DataFrame:
+    """The cleaned orders after all merges."""
+    return accepted(_kept(read_changes(spark, orders_path)))
+
+
+def read_quarantined(spark: SparkSession, orders_path: str) -> DataFrame:
+    """The rejected orders after all merges, with the reason."""
+    return rejected(_kept(read_changes(spark, orders_path)))
+
+
+def merge_drops(spark: SparkSession, drops: DataFrame, orders_path: str, batch: int) -> int:
+    """Merge the raw rows of one or more drops as ``batch``; return the number of changes.
+
+    Batch numbers must rise from merge to merge; a rerun takes its old number. Only history
+    rows whose id the drops carry are joined: Spark broadcasts the ids of a small merge.
     """
-    candidates = first_rows_by_drop(drops)
-    existing = _existing_ids(spark, [cleaned_path, quarantine_path])
-    if existing is not None:
-        # Probe the (large) history with the (small) set of candidate ids first: the
-        # semi join lets Spark broadcast the candidates and filter the history map-side,
-        # so only the ids already present are shuffled, never the whole history.
-        present = existing.join(candidates.select("order_id"), "order_id", "left_semi")
-        candidates = candidates.join(present, "order_id", "left_anti")
-    # The new rows are fixed in the shared checkpoint folder before the appends: a plan
-    # that still read the target tables would be re-evaluated against the appended rows.
-    tagged = tag_by_rules(parse_order_times(candidates), order_rules()).checkpoint(eager=True)
-    new_cleaned = accepted(tagged)
-    added = write_table(new_cleaned, cleaned_path, mode="append")
-    quarantined = write_table(rejected(tagged), quarantine_path, mode="append")
-    if changes_path is not None:
-        write_table(new_cleaned, changes_path)
-    return {"cleaned_added": added, "quarantined_added": quarantined}
-
-
-def drops_by_year(orders: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Raw rows tagged with the year their drop started in, and the list of years.
-
-    The list of years is tiny and is the unit of work of a backfill that replays the
-    whole history of drops in order.
+    arrived = tag_by_rules(parse_order_times(dedup_orders(drops)), order_rules()).checkpoint()
+    history = _kept(read_changes(spark, orders_path).where(F.col("batch") < batch))
+    present = history.join(arrived.select("order_id"), "order_id", "left_semi")
+    old = present.select("order_id", F.struct(*_TAGGED, F.lit(-1).alias("change")).alias("old"))
+    new = arrived.select("order_id", F.struct(*_TAGGED, F.lit(1).alias("change")).alias("new"))
+
+    def arrival(row: str) -> Column:
+        return F.struct(*[F.col(f"{row}.{c}").alias(c) for c in ARRIVAL_ORDER])
+
+    changed = new.join(old, "order_id", "left").where(F.col("old").isNull() | (arrival("new") < arrival("old")))
+    rows = changed.select(F.explode(F.array_compact(F.array("new", "old"))).alias("row")).select("row.*")
+    return write_table(rows, f"{orders_path}/batch={batch}", partition_by=["change"])
+
+
+def write_drop_batches(orders: DataFrame, batch: Column, path: str) -> list[int]:
+    """Store raw rows by the batch that merges their drop; return the batch numbers in order.
+
+    ``batch`` is an expression over ``drop_start`` and ``drop_end``: when the drop's first
+    and last rows were received.
     """
-    schedule = drop_schedule(orders).select(
-        "source_file", F.year("drop_start").cast("string").alias("drop_year")
-    )
-    tagged = orders.join(bounded_broadcast(schedule, MAX_BROADCAST_DROPS), "source_file")
-    years = sorted(r.drop_year for r in schedule.select("drop_year").distinct().collect() if r.drop_year)
-    return tagged, years
+    schedule = orders.groupBy(F.col("source_file").alias("_file")).agg(
+        F.min("received_at").alias("drop_start"), F.max("received_at").alias("drop_end")
+    ).select("_file", F.coalesce(batch, F.lit(0)).alias("drop_batch"))
+    landed = orders.join(schedule, F.col("source_file").eqNullSafe(F.col("_file"))).drop("_file")
+    if not write_table(landed, path, partition_by=["drop_batch"]):
+        return []
+    stored = orders.sparkSession.read.parquet(path)
+    return sorted(r.drop_batch for r in stored.select("drop_batch").distinct().collect())
+
+
+def read_drop_batch(spark: SparkSession, path: str, batch: int) -> DataFrame:
+    """The raw order rows stored for one batch; none when it has no drops."""
+    stored = T.StructType([*SHOP_ORDERS, T.StructField("drop_batch", T.IntegerType())])
+    return spark.read.schema(stored).parquet(path).where(F.col("drop_batch") == batch)
 
 
 def merge_order_drops(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Backfill silver by merging every drop in order, then replay the last batch.
+    """Backfill silver by merging all drops, then replay the last ones.
 
-    Drops are merged year by year (each batch in drop order); the last batch
-    is applied a second time to show the replay leaves both tables unchanged. Returns
-    the final cleaned table.
+    The drops of a year are merged together, which gives the same tables as one at a time.
+    The replay changes nothing. Returns the final cleaned orders.
     """
     run = new_run_dir(spark, "merge_order_drops")
-    cleaned, quarantined = f"{run}/silver/cleaned_orders", f"{run}/quarantine/quarantine_orders"
     orders = RawTables(spark, source_dir).shop_orders
-    tagged, years = drops_by_year(orders)
-    if not years:
-        return clean_orders(orders)
-    for year in years + years[-1:]:
-        merge_drops(spark, tagged.where(F.col("drop_year") == year).drop("drop_year"), cleaned, quarantined)
-    return spark.read.parquet(cleaned)
+    years = write_drop_batches(orders, F.year("drop_start"), f"{run}/drops")
+    for batch, year in enumerate(years + years[-1:], start=1):
+        merge_drops(spark, read_drop_batch(spark, f"{run}/drops", year), f"{run}/orders", batch)
+    return read_cleaned(spark, f"{run}/orders")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.money import as_money, money_sum, to_double
 from orderlake.functions.rules import order_rules
 from orderlake.functions.timestamps import lenient_timestamp
-from orderlake.operators.joins import DEFAULT_HOT_ROWS, bounded_broadcast, hot_key_left_join
+from orderlake.operators.joins import left_join_on_key
 from orderlake.operators.quality import accepted, drop_null_keys, keep_first, rejected, tag_by_rules
 
 ORDER_TIME_COLUMNS = (
@@ -129,36 +129,20 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     return payment_totals_exact(payments).withColumn("total_payment_value", to_double("total_payment_value"))
 
 
-def _with_shopper(
-    orders: DataFrame, shoppers: DataFrame, hot_rows: int, key_source: DataFrame | None
-) -> DataFrame:
-    """Left-join orders to shoppers on customer_id (unique in shoppers), salting hot ids.
-
-    Hot customer ids are counted in ``key_source`` when given: the raw orders the
-    cleaned ones came from hold at least as many rows per id, and counting them is a
-    one-column scan instead of a second pass through the dedup.
-    """
+def _with_shopper(orders: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Left-join orders to shoppers on customer_id (unique in shoppers)."""
     s = shoppers.select(
         "customer_id",
         F.col("customer_id").alias("shopper_customer_id"),
         "customer_unique_id",
         "customer_state",
     )
-    return hot_key_left_join(orders, s, "customer_id", hot_rows=hot_rows, key_source=key_source)
+    return left_join_on_key(orders, s, "customer_id")
 
 
-def orders_with_customers(
-    cleaned: DataFrame,
-    shoppers: DataFrame,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    key_source: DataFrame | None = None,
-) -> DataFrame:
-    """Cleaned orders with the matched shopper's keys and state (all NULL when unmatched).
-
-    ``key_source``: a table with at least as many rows per customer_id as ``cleaned``
-    (the raw orders), where hot customer ids are counted cheaply.
-    """
-    joined = _with_shopper(cleaned, shoppers, hot_rows, key_source)
+def orders_with_customers(cleaned: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Cleaned orders with the matched shopper's keys and state (all NULL when unmatched)."""
+    joined = _with_shopper(cleaned, shoppers)
     return joined.select(
         "order_id",
         "order_status",
@@ -170,23 +154,17 @@ def orders_with_customers(
 
 
 def enrich_orders(
-    cleaned: DataFrame,
-    shoppers: DataFrame,
-    payments: DataFrame,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-    key_source: DataFrame | None = None,
+    cleaned: DataFrame, shoppers: DataFrame, payments: DataFrame, extra: tuple[str, ...] = ()
 ) -> DataFrame:
     """One row per cleaned order with its shopper and total payment (DOUBLE, unrounded).
 
-    ``key_source`` as in ``orders_with_customers``; without it hot customer ids are
-    counted in ``cleaned`` itself (cheap when it is a stored table).
+    ``extra`` names further columns of ``cleaned`` to keep.
     """
     totals = payment_totals_exact(payments)
-    paid = cleaned.select("order_id", "order_status", "customer_id", "order_purchase_timestamp").join(
+    paid = cleaned.select("order_id", "order_status", "customer_id", "order_purchase_timestamp", *extra).join(
         totals, "order_id", "left"
     )
-    with_customer = _with_shopper(paid, shoppers, hot_rows, cleaned if key_source is None else key_source)
-    return with_customer.select(
+    return _with_shopper(paid, shoppers).select(
         "order_id",
         "order_status",
         F.col("shopper_customer_id").alias("customer_id"),
@@ -194,6 +172,7 @@ def enrich_orders(
         "customer_state",
         to_double("total_payment_value").alias("total_payment_value"),
         "order_purchase_timestamp",
+        *extra,
     )
 
 
@@ -224,27 +203,21 @@ def enrich_row_accounting(cleaned: DataFrame, shoppers: DataFrame, payments: Dat
     return union.agg(*[F.coalesce(F.sum(n), zero).alias(n) for n in names])
 
 
-def items_with_category(
-    lines: DataFrame,
-    products: DataFrame,
-    categories: DataFrame,
-    hot_rows: int = DEFAULT_HOT_ROWS,
-) -> DataFrame:
+def items_with_category(lines: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Every order line with its product's category and English category name.
 
-    The product join is salted for products that carry at least ``hot_rows`` lines; the
-    category table is broadcast after a size check.
+    Products get their English name first, so the large lines table is joined once.
     """
     p = products.select(
         "product_id",
         F.col("product_id").alias("matched_product_id"),
         "product_category_name",
     )
-    with_product = hot_key_left_join(
-        lines.select("order_id", "product_id", "price", "freight_value"), p, "product_id", hot_rows=hot_rows
+    c = categories.select("product_category_name", "product_category_name_english")
+    named = p.join(c, "product_category_name", "left")
+    with_category = left_join_on_key(
+        lines.select("order_id", "product_id", "price", "freight_value"), named, "product_id"
     )
-    c = bounded_broadcast(categories.select("product_category_name", "product_category_name_english"))
-    with_category = with_product.join(c, "product_category_name", "left")
     return with_category.select(
         "order_id",
         F.col("matched_product_id").alias("product_id"),
@@ -395,13 +368,13 @@ LEFT JOIN category_names c ON p.product_category_name = c.product_category_name
 """
 
 PAYMENT_ITEM_FANOUT_SQL = """
-SELECT o.order_id,
-       CAST(sum(p.payment_value) AS DOUBLE) AS total_payment,
-       CAST(sum(i.price + i.freight_value) AS DOUBLE) AS total_items
-FROM shop_orders o
-LEFT JOIN order_payments p ON o.order_id = p.order_id
-LEFT JOIN order_lines i ON o.order_id = i.order_id
-GROUP BY o.order_id
+WITH ids AS (SELECT order_id, count(*) AS copies FROM shop_orders GROUP BY order_id),
+     paid AS (SELECT order_id, count(*) AS payment_rows, sum(payment_value) AS paid FROM order_payments GROUP BY order_id),
+     billed AS (SELECT order_id, count(*) AS line_rows, sum(price + freight_value) AS billed FROM order_lines GROUP BY order_id)
+SELECT order_id,
+       CAST(paid * copies * coalesce(line_rows, 1) AS DOUBLE) AS total_payment,
+       CAST(billed * copies * coalesce(payment_rows, 1) AS DOUBLE) AS total_items
+FROM ids LEFT JOIN paid USING (order_id) LEFT JOIN billed USING (order_id)
 """
 
 PAYMENT_ITEM_RECONCILIATION_SQL = """

@@ -64,8 +64,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a Parquet table."""
-    return path_exists(spark, path)
+    """True when ``path`` holds a table whose write was completed."""
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def sql_over_parquet(spark: SparkSession, sql: str, tables: dict[str, str]) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import normalized_rows
-from orderlake.operators.joins import hot_key_left_join
+from orderlake.operators.joins import left_join_on_key
 from orderlake.plans import gold, orders
 from orderlake.sources.schemas import ORDER_LINES, ORDER_PAYMENTS, SHOP_ORDERS, SHOPPERS
 
@@ -56,8 +56,7 @@ def test_clean_row_accounting_on_empty_table(spark):
     }
 
 
-@pytest.mark.parametrize("hot_rows", [1, 1_000_000])
-def test_enrichment_keeps_unknown_customers_and_unpaid_orders(spark, hot_rows):
+def test_enrichment_keeps_unknown_customers_and_unpaid_orders(spark):
     raw = spark.createDataFrame(
         [_order("o1", "delivered", customer="c1"), _order("o2", "canceled", customer="nobody"),
          _order("o3", "shipped", customer="c1")],
@@ -69,7 +68,7 @@ def test_enrichment_keeps_unknown_customers_and_unpaid_orders(spark, hot_rows):
          ("o2", 1, "boleto", 1, None), ("zz", 1, "boleto", 1, Decimal("5.00"))],
         ORDER_PAYMENTS,
     )
-    enriched = orders.enrich_orders(orders.clean_orders(raw), shoppers, payments, hot_rows=hot_rows, key_source=raw)
+    enriched = orders.enrich_orders(orders.clean_orders(raw), shoppers, payments)
     got = {r.order_id: (r.customer_id, r.customer_unique_id, r.customer_state, r.total_payment_value)
            for r in enriched.collect()}
     assert got == {"o1": ("c1", "p1", "ab", 30.0), "o2": (None, None, None, None), "o3": ("c1", "p1", "ab", None)}
@@ -128,36 +127,45 @@ def test_fanout_matches_brute_force_join(spark):
     )
 
 
-def test_hot_key_join_equals_plain_left_join(spark):
-    """Salting hot keys changes the plan, never the rows."""
-    left = spark.createDataFrame(
-        [("hot", i) for i in range(50)] + [("hot", 1)] * 5 + [("cold", 1), ("gone", 2), (None, 3)],
-        "k string, v int",
-    )
-    right = spark.createDataFrame([("hot", "H"), ("cold", "C"), ("spare", "S")], "k string, name string")
-    plain = left.join(right, "k", "left")
-    # Shuffle joins with unmerged partitions, so partition ids show where rows went.
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1",
-                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+@pytest.fixture
+def skewed_join_settings(spark):
+    """Shuffle joins whose partitions count as skewed at a few KB."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4KB",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4KB",
+    }
     before = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
-    try:
-        salted = hot_key_left_join(left, right, "k", hot_rows=4)
-        assert salted.columns == plain.columns
-        assert normalized_rows(salted.collect()) == normalized_rows(plain.collect())
-        # The hot key's 55 rows are spread over ceil(55 / 4) salt buckets, hence over
-        # several reduce partitions instead of one.
-        spread = salted.where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
-        unsalted = plain.where("k = 'hot'").select(F.spark_partition_id()).distinct().count()
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
-    assert spread > 1
-    assert unsalted == 1
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_left_join_spreads_null_and_heavy_keys(spark, skewed_join_settings):
+    """Rows without a key and those of one heavy key are joined by several tasks."""
+    n = F.col("id")
+    key = F.when(n % 3 == 0, None).when(n % 3 == 1, F.lit("heavy")).otherwise(F.concat(F.lit("k"), (n % 5000).cast("string")))
+    left = spark.range(0, 60_000, 1, 8).select(key.alias("k"), n.alias("v"))
+    right = spark.range(5000).select(F.concat(F.lit("k"), F.col("id").cast("string")).alias("k"), F.col("id").alias("w"))
+    right = right.unionByName(spark.createDataFrame([("heavy", -1), (None, -2)], "k string, w bigint"))
+    plain = left.join(right, "k", "left")
+    joined = left_join_on_key(left, right, "k")
+    assert joined.columns == plain.columns
+    assert normalized_rows(joined.collect()) == normalized_rows(plain.collect())
+
+    def tasks(condition):
+        return joined.withColumn("p", F.spark_partition_id()).where(condition).select("p").toPandas()["p"].nunique()
+
+    assert tasks("k is null") > 1
+    assert tasks("k = 'heavy'") > 1
 
 
 def test_items_with_category_keeps_every_line(spark):
@@ -176,29 +184,9 @@ def test_items_with_category_keeps_every_line(spark):
     )
     categories = spark.createDataFrame([("cat_a", "Category A")], "product_category_name string, "
                                        "product_category_name_english string")
-    items = orders.items_with_category(lines, products, categories, hot_rows=2)
+    items = orders.items_with_category(lines, products, categories)
     assert items.count() == 5
     assert items.where("order_id = 'o3'").first().product_id is None
     revenue = {r.product_category_name_english: r.total_revenue_per_category
                for r in gold.category_revenue(lines, products, categories).collect()}
     assert revenue == {"Category A": 20.0, None: 1.0 + 6.0 + 4.0}
-
-
-def test_bounded_broadcast_falls_back_when_too_big(spark, capsys):
-    from orderlake.operators.joins import bounded_broadcast
-
-    small = spark.range(5)
-    big = spark.range(50)
-    assert bounded_broadcast(big, max_rows=10) is big
-    joined = spark.range(100).join(bounded_broadcast(small, max_rows=10), "id")
-    capsys.readouterr()
-    joined.explain()
-    assert "BroadcastHashJoin" in capsys.readouterr().out
-
-
-def test_hot_key_cap_keeps_rows_exact(spark):
-    """More hot keys than the cap: the extra ones join unsalted, with the same rows."""
-    left = spark.createDataFrame([(f"k{i % 6}", i) for i in range(120)], "k string, v int")
-    right = spark.createDataFrame([(f"k{i}", i * 10) for i in range(6)], "k string, w int")
-    capped = hot_key_left_join(left, right, "k", hot_rows=5, max_hot_keys=2)
-    assert normalized_rows(capped.collect()) == normalized_rows(left.join(right, "k", "left").collect())

@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from conftest import data_dir, normalized_rows
+from pyspark.sql import functions as F
+
 from orderlake.plans import checks, gold, orders
-from orderlake.plans.merge import merge_drops
+from orderlake.plans.incremental import gold_from_sums, refresh_order_gold
+from orderlake.plans.merge import merge_drops, read_cleaned, read_quarantined
 from orderlake.plans.pipeline import StageFailed, run_stages
 from orderlake.sources.bronze import check_source_schemas
 from orderlake.sources.csv import csv_roundtrip
-from orderlake.sources.schemas import ORDER_REVIEWS, SHOP_ORDERS, SHOPPERS
+from orderlake.sources.schemas import ORDER_PAYMENTS, ORDER_REVIEWS, SHOP_ORDERS, SHOPPERS
 from orderlake.sources.storage import new_run_dir
 
 
@@ -119,20 +123,70 @@ def _row(oid, status, file, line, received):
             "2018-01-09 10:00:00" if status == "delivered" else None, "2018-01-15 00:00:00", file, line, received)
 
 
-def test_merge_is_insert_if_absent_and_replay_is_harmless(spark):
-    run = new_run_dir(spark, "test_merge")
-    cleaned, quarantined = f"{run}/cleaned", f"{run}/quarantine"
+def _two_drops(spark):
+    """Made-up drops; the second brings the first-arrived rows of two orders that the first one has."""
     t = dt.datetime(2018, 1, 5, 12, 0, 0)
-    drop1 = _drop_rows(spark, [_row("a", "shipped", "d1.csv", 2, t), _row("b", "lost", "d1.csv", 3, t),
-                               _row(None, "shipped", "d1.csv", 4, t)])
-    drop2 = _drop_rows(spark, [_row("a", "delivered", "d2.csv", 2, t + dt.timedelta(days=1)),
-                               _row("c", "created", "d2.csv", 3, t + dt.timedelta(days=1))])
-    assert merge_drops(spark, drop1, cleaned, quarantined) == {"cleaned_added": 1, "quarantined_added": 1}
-    assert merge_drops(spark, drop2, cleaned, quarantined) == {"cleaned_added": 1, "quarantined_added": 0}
-    assert merge_drops(spark, drop2, cleaned, quarantined) == {"cleaned_added": 0, "quarantined_added": 0}
-    got = {r.order_id: r.order_status for r in spark.read.parquet(cleaned).collect()}
-    assert got == {"a": "shipped", "c": "created"}
-    assert [r.order_id for r in spark.read.parquet(quarantined).collect()] == ["b"]
+    day = dt.timedelta(days=1)
+    first = _drop_rows(spark, [_row("a", "shipped", "d1.csv", 2, t), _row("b", "lost", "d1.csv", 3, t),
+                               _row(None, "shipped", "d1.csv", 4, t), _row("d", "shipped", "d1.csv", 5, t)])
+    second = _drop_rows(spark, [_row("a", "delivered", "d2.csv", 2, t + day), _row("c", "created", "d2.csv", 3, t + day),
+                                _row("b", "created", "d2.csv", 4, t - day), _row("d", "lost", "d2.csv", 5, t - day)])
+    return first, second
+
+
+def _merged(spark, path):
+    return ({r.order_id: r.order_status for r in read_cleaned(spark, path).collect()},
+            {r.order_id: r.order_status for r in read_quarantined(spark, path).collect()})
+
+
+def test_merge_keeps_the_first_arrived_row_and_replay_is_harmless(spark):
+    path = f"{new_run_dir(spark, 'test_merge')}/orders"
+    first, second = _two_drops(spark)
+    assert merge_drops(spark, first, path, 1) == 3
+    assert _merged(spark, path) == ({"a": "shipped", "d": "shipped"}, {"b": "lost"})
+    # c enters; b and d are replaced by rows that arrived before and change tables.
+    assert merge_drops(spark, second, path, 2) == 5
+    final = ({"a": "shipped", "b": "created", "c": "created"}, {"d": "lost"})
+    assert _merged(spark, path) == final
+    whole = orders.tag_orders(first.unionByName(second))
+    assert normalized_rows(read_cleaned(spark, path).collect()) == normalized_rows(
+        whole.where("rejection_reason is null").drop("rejection_reason").collect())
+    # Replays as new batches, and a rerun of an old one.
+    assert merge_drops(spark, second, path, 3) == 0
+    assert merge_drops(spark, first, path, 4) == 0
+    assert merge_drops(spark, second, path, 2) == 5
+    assert _merged(spark, path) == final
+
+
+def test_merge_recovers_from_a_stop(spark):
+    """A run that died before or within its commit leaves nothing that its rerun counts."""
+    first, second = _two_drops(spark)
+    path = f"{new_run_dir(spark, 'test_merge_stop')}/orders"
+    folder = f"{path}/batch=1/_temporary/0".removeprefix("file:")
+    os.makedirs(folder)
+    assert merge_drops(spark, first, path, 1) == 3
+    # The second batch was committed in part: some of its files are there, without a marker.
+    merge_drops(spark, second.where("order_id = 'c'"), path, 2)
+    os.remove(f"{path}/batch=2/_SUCCESS".removeprefix("file:"))
+    assert merge_drops(spark, second, path, 2) == 5
+    assert _merged(spark, path) == ({"a": "shipped", "b": "created", "c": "created"}, {"d": "lost"})
+
+
+def test_gold_refresh_equals_a_rebuild(spark):
+    """Orders that enter, change tables or move to another date end in the same gold tables."""
+    run = new_run_dir(spark, "test_gold_refresh")
+    first, second = _two_drops(spark)
+    moved = second.withColumn("order_purchase_timestamp", F.lit("2017-12-31 10:00:00"))
+    payments = spark.createDataFrame([(o, 1, "v", 1, Decimal(p)) for o, p in [("a", "10.10"), ("b", "20"), ("d", "5")]],
+                                     ORDER_PAYMENTS)
+    shoppers = spark.createDataFrame([("c", "p", "1", "x", "SP")], SHOPPERS)
+    for batch, drop in ((1, first), (2, moved), (2, moved)):
+        merge_drops(spark, drop, f"{run}/orders", batch)
+        refresh_order_gold(spark, f"{run}/orders", batch, shoppers, payments, f"{run}/gold")
+    tables = gold_from_sums(spark.read.parquet(f"{run}/gold"))
+    enriched = orders.enrich_orders(orders.clean_orders(first.unionByName(moved)), shoppers, payments)
+    for name, table in tables.items():
+        assert normalized_rows(table.collect()) == normalized_rows(getattr(gold, name)(enriched).collect()), name
 
 
 def test_invariant_checks_pass_and_fail(spark):
