@@ -14,7 +14,8 @@ from orderlake.functions.timestamps import is_strict_timestamp_text, lenient_tim
 from orderlake.operators import profile as prof
 from orderlake.operators.ranking import top_k
 from orderlake.plans.orders import CLEANED_ORDERS_SQL, ORDER_TIME_COLUMNS
-from orderlake.sources.schemas import RAW_SCHEMAS, RAW_TABLES
+from orderlake.sources.bronze import read_bronze
+from orderlake.sources.schemas import RAW_SCHEMAS, RAW_TABLES, sql_type_name
 
 SCHEMA_ROWS = "table_name string, ordinal int, column_name string, data_type string, nullable boolean"
 
@@ -98,6 +99,14 @@ def exact_duplicate_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return prof.union_all([prof.exact_duplicates(df, name) for name, df in tables.items()])
 
 
+def bronze_columns(spark: SparkSession, bronze_dir: str) -> DataFrame:
+    """Type, rows, NULLs and distinct values of every source column in the bronze tables."""
+    tables = {n: read_bronze(spark, bronze_dir, n).select(*schema.names) for n, schema in RAW_SCHEMAS.items()}
+    types = [(n, f.name, sql_type_name(f.dataType)) for n, df in tables.items() for f in df.schema]
+    typed = spark.createDataFrame(types, "table_name string, column_name string, data_type string")
+    return typed.join(prof.tables_column_profile(tables), ["table_name", "column_name"])
+
+
 def orphan_keys(child: DataFrame, child_col: str, parent: DataFrame, parent_col: str, relation: str) -> DataFrame:
     """(relation, child_rows, orphan_rows, orphan_keys) for one foreign key.
 

@@ -78,12 +78,11 @@ def check_source_schemas(
 
 def _land_one(spark, source_dir, name, bronze_dir, ingested_at, fmt) -> tuple:
     try:
-        if fmt == "parquet":
-            problems = [r for r in compare_schemas(name, RAW_SCHEMAS[name], found_schema(spark, source_dir, name, fmt))
-                        if r[4] != "ok"]
-            if problems:
-                log.warning("bronze %s: schema differs from the declared one: %s", name, problems)
-                return (name, 0, "failed")
+        found = found_schema(spark, source_dir, name, fmt)
+        problems = [r for r in compare_schemas(name, RAW_SCHEMAS[name], found) if r[4] != "ok"]
+        if problems:
+            log.warning("bronze %s: schema differs from the declared one: %s", name, problems)
+            return (name, 0, "failed")
         df = add_audit_columns(read_raw(spark, source_dir, name, fmt), ingested_at)
         rows = write_table(df, f"{bronze_dir.rstrip('/')}/{name}")
         log.info("bronze %s: %d rows landed", name, rows)

@@ -1,19 +1,17 @@
 """Headed CSV text: a writer and a declared-schema reader that round-trip exactly.
 
-With default options quoted line breaks split a record, doubled quotes are misread,
-inference strips leading zeros and empty text comes back as NULL. These options keep
-every value: quotes are escaped by doubling (RFC 4180), records may span lines,
-white space is never trimmed, and NULL and empty text are written differently:
-NULL as the marker backslash-N and empty text as ``""``. (A text value that is exactly
-backslash-N would read back as NULL, the usual convention of this marker.)
-
-``multiLine`` makes a file unsplittable (one task per file), so write many files of
-moderate size when the data is large; the writer keeps the input's partitioning.
+NULL is an empty field and empty text is ``""``; quotes are escaped by doubling (RFC 4180)
+and white space is never trimmed. Columns are found by their header names, in any order; a
+file with a missing or an unknown column is refused, not read into the wrong places.
+
+Text with line breaks needs ``multi_line``, and such files can't be split: each is one task,
+so write many files of moderate size. Without it Spark splits files of any size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COMMON = {
@@ -22,14 +20,19 @@ _COMMON = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "\\N",
-    "emptyValue": '""',
     "encoding": "UTF-8",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 
-WRITE_OPTIONS = {**_COMMON, "quoteAll": "false"}
-READ_OPTIONS = {**_COMMON, "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
+WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""'}
+# Spark fills an empty field with its marker for NULL; this one can't be mistaken for text.
+READ_OPTIONS = {
+    **_COMMON, "nullValue": "\0null\0", "emptyValue": "", "mode": "FAILFAST", "enforceSchema": "false", "multiLine": "true",
+}
+
+
+class HeaderMismatch(ValueError):
+    """A CSV file lacks a declared column or has one that isn't declared."""
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -37,12 +40,66 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV text with a declared schema (no inference)."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Headed CSV text with every column as text."""
+    return spark.read.options(**READ_OPTIONS).option("multiLine", multi_line).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Headed CSV text as the columns of ``schema``, found by header name."""
+    header = read_csv_text(spark, path, multi_line).columns
+    if sorted(header) != sorted(schema.names):
+        raise HeaderMismatch(f"{path}: expected the columns {schema.names}, found {header}")
+    in_file_order = T.StructType([schema[name] for name in header])
+    rows = spark.read.schema(in_file_order).options(**READ_OPTIONS).option("multiLine", multi_line).csv(path)
+    return rows.select(*schema.names)
 
 
 def csv_roundtrip(spark: SparkSession, df: DataFrame, schema: T.StructType, path: str) -> DataFrame:
     """Write ``df`` as CSV under ``path`` and return the rows read back with ``schema``."""
     write_csv(df, path)
     return read_csv(spark, path, schema)
+
+
+# Types that text is tested for, in order; the first that fits every non-empty value is taken.
+_DAY = r"\d{4}-\d{2}-\d{2}"
+_FORMS = {
+    "int": r"[+-]?\d+",
+    "bigint": r"[+-]?\d+",
+    "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
+    "date": _DAY,
+    "timestamp": _DAY + r" \d{2}:\d{2}:\d{2}(\.\d+)?",
+    "boolean": "(?i)(true|false)",
+}
+
+
+def infer_types(text: DataFrame) -> DataFrame:
+    """(ordinal, column_name, inferred_type) of a table read as text, judged by all its values.
+
+    One aggregation over the table. Whole numbers may have leading zeros; dates and times must
+    be real and written ``yyyy-MM-dd`` and ``yyyy-MM-dd HH:mm:ss``. Columns without values and
+    those that fit no type are 'string'.
+    """
+    def fits(c: str, dtype: str):
+        # Without a time zone, as no hour is missing then.
+        target = "timestamp_ntz" if dtype == "timestamp" else dtype
+        value = F.col(f"`{c}`")
+        good = value.rlike(rf"\A({_FORMS[dtype]})\z") & value.try_cast(target).isNotNull()
+        return F.bool_and(F.when(value != "", good))
+
+    def inferred(c: str):
+        choice = F.coalesce(*[F.when(fits(c, t), F.lit(t)) for t in _FORMS], F.lit("string"))
+        return choice.alias("inferred_type")
+
+    columns = [F.struct(F.lit(i).alias("ordinal"), F.lit(c).alias("column_name"), inferred(c))
+               for i, c in enumerate(text.columns, start=1)]
+    return text.agg(F.array(*columns).alias("found")).select(F.inline("found"))
+
+
+def land_inferred_csv(spark: SparkSession, path: str, table_path: str) -> DataFrame:
+    """Write a CSV file without a declared schema as a typed Parquet table; return its types."""
+    text = read_csv_text(spark, path)
+    types = infer_types(text).collect()
+    typed = text.select(*[F.col(f"`{t.column_name}`").try_cast(t.inferred_type).alias(t.column_name) for t in types])
+    typed.write.mode("overwrite").parquet(table_path)
+    return spark.createDataFrame(types, "ordinal int, column_name string, inferred_type string")

@@ -8,9 +8,10 @@ and filters reach the Parquet reader. CSV sources go through ``sources.csv``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from orderlake.sources import csv as csv_source
-from orderlake.sources.schemas import RAW_SCHEMAS
+from orderlake.sources.schemas import FREE_TEXT_TABLES, RAW_SCHEMAS
 
 
 def raw_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -24,16 +25,22 @@ def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parque
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return csv_source.read_csv(spark, path, schema)
+        return csv_source.read_csv(spark, path, schema, multi_line=name in FREE_TEXT_TABLES)
     raise ValueError(f"unsupported raw format: {fmt}")
 
 
-def found_schema(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet"):
-    """The schema a raw table actually carries (Parquet footer, or CSV header as text)."""
+def found_schema(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> T.StructType:
+    """The schema a raw table actually carries.
+
+    CSV text has no types: its known columns count as what they are declared to be, and
+    values that don't fit fail when they are read.
+    """
     path = raw_path(source_dir, name, fmt)
     if fmt == "parquet":
         return spark.read.parquet(path).schema
-    return spark.read.option("header", True).csv(path).schema
+    declared = {f.name: f for f in RAW_SCHEMAS[name]}
+    header = csv_source.read_csv_text(spark, path).columns
+    return T.StructType([declared.get(c, T.StructField(c, T.StringType())) for c in header])
 
 
 class RawTables:

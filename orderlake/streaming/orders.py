@@ -49,7 +49,7 @@ def read_drops(spark: SparkSession, landing_dir: str, fmt: str = "parquet", max_
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        return reader.options(**READ_OPTIONS).csv(landing_dir)
+        return reader.options(**READ_OPTIONS).option("multiLine", False).csv(landing_dir)
     return reader.parquet(landing_dir)
 
 

@@ -37,7 +37,7 @@ def start_payment_type_revenue(
     reader = spark.readStream.schema(ORDER_PAYMENTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.options(**READ_OPTIONS).csv(landing_dir) if fmt == "csv" else reader.parquet(landing_dir)
+    rows = reader.options(**READ_OPTIONS).option("multiLine", False).csv(landing_dir) if fmt == "csv" else reader.parquet(landing_dir)
     sums = rows.groupBy("payment_type").agg(money_sum("payment_value").alias("revenue_sum"))
 
     def publish(current: DataFrame, batch_id: int) -> None:

@@ -14,9 +14,9 @@ from orderlake.plans import checks, gold, orders
 from orderlake.plans.incremental import gold_from_sums, refresh_order_gold
 from orderlake.plans.merge import merge_drops, read_cleaned, read_quarantined
 from orderlake.plans.pipeline import StageFailed, run_stages
-from orderlake.sources.bronze import check_source_schemas
-from orderlake.sources.csv import csv_roundtrip
-from orderlake.sources.schemas import ORDER_PAYMENTS, ORDER_REVIEWS, SHOP_ORDERS, SHOPPERS
+from orderlake.sources.bronze import check_source_schemas, land_bronze, read_bronze
+from orderlake.sources.csv import csv_roundtrip, land_inferred_csv, write_csv
+from orderlake.sources.schemas import ORDER_PAYMENTS, ORDER_REVIEWS, SELLERS, SHOP_ORDERS, SHOPPERS
 from orderlake.sources.storage import new_run_dir
 
 
@@ -27,6 +27,7 @@ def test_csv_roundtrip_keeps_awkward_text(spark):
         ("r2", "o2", None, "", "  padded  ", "2018-01-01 00:00:00", "2018-01-02 10:00:00"),
         ("r3", "o3", 1, "título", "ação 😀 \r\n fim", "2018-01-01 00:00:00", "2018-01-02 10:00:00"),
         ("r4", "o4", 3, '""', ",", "2018-01-01 00:00:00", "2018-01-02 10:00:00"),
+        ("r5", "o5", 3, "\\N", "back\\", "2018-01-01 00:00:00", "2018-01-02 10:00:00"),
     ]
     df = spark.createDataFrame(rows, ORDER_REVIEWS)
     back = csv_roundtrip(spark, df, ORDER_REVIEWS, f"{new_run_dir(spark, 'test_csv')}/reviews")
@@ -42,6 +43,41 @@ def test_csv_roundtrip_keeps_zip_leading_zeros(spark):
     assert sorted(back.collect()) == sorted(df.collect())
 
 
+def test_csv_lands_by_header_name(spark):
+    """Reordered columns find their place; missing and extra ones fail without stopping the rest."""
+    run = new_run_dir(spark, "test_csv_landing")
+    # Made-up rows for the test.
+    sellers = spark.createDataFrame([("s1", "01037", "são paulo", "SP"), ("s2", "", "\\N", "RJ")], SELLERS)
+    shoppers = spark.createDataFrame([("c1", "p1", "01037", "são paulo", "SP")], SHOPPERS)
+    write_csv(sellers.select(*reversed(sellers.columns)), f"{run}/raw/sellers.csv")
+    write_csv(shoppers.drop("customer_city"), f"{run}/raw/shoppers.csv")
+    write_csv(spark.createDataFrame([("a", "b", 1)], "product_category_name string, product_category_name_english string, "
+                                    "points int"), f"{run}/raw/category_names.csv")
+    for _ in range(2):  # a rerun replaces the tables
+        report = land_bronze(spark, f"{run}/raw", f"{run}/bronze", ("shoppers", "category_names", "sellers"), fmt="csv")
+        assert {r.table_name: (r.rows_written, r.status) for r in report.collect()} == {
+            "shoppers": (0, "failed"), "category_names": (0, "failed"), "sellers": (2, "ok")}
+    landed = read_bronze(spark, f"{run}/bronze", "sellers")
+    assert sorted(landed.select(*sellers.columns).collect()) == sorted(sellers.collect())
+    assert landed.where("ingested_at is null or source_file not like 'part-%'").count() == 0
+
+
+def test_types_are_inferred_from_all_values(spark):
+    # Made-up columns for the test.
+    rows = [("01037", "7", "1", "2018-02-28", "2018-02-28 10:00:00", "true", "2018-02-30", None, "5"),
+            ("-2", "3000000000", "1.5e3", None, "2018-02-28 10:00:00.25", "FALSE", "2018-02-01", "", "5\n")]
+    names = ["int", "bigint", "double", "date", "timestamp", "boolean", "no_date", "empty", "line"]
+    run = new_run_dir(spark, "test_inferred")
+    write_csv(spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)), f"{run}/t.csv")
+    found = land_inferred_csv(spark, f"{run}/t.csv", f"{run}/t")
+    expected = names[:6] + ["string"] * 3
+    assert [tuple(r) for r in found.orderBy("ordinal").collect()] == [
+        (i, n, t) for i, (n, t) in enumerate(zip(names, expected), start=1)]
+    table = spark.read.parquet(f"{run}/t")
+    assert [t for _, t in table.dtypes] == expected
+    assert table.agg(F.sum("int"), F.sum("double")).first() == (1035, 1501.0)
+
+
 def test_source_schema_check_flags_differences(spark, tmp_path):
     source = str(tmp_path)
     spark.createDataFrame([("a", 1)], "order_id string, extra int").write.parquet(f"{source}/shop_orders.parquet")
