@@ -10,7 +10,7 @@ import os
 import pytest
 
 from conftest import data_dir, duck_rows, duck_views, spark_rows
-from orderlake.plans import gold, jobs, orders, profiling
+from orderlake.plans import gold, insights, jobs, orders, profiling
 from orderlake.plans.incremental import incremental_gold_refresh
 from orderlake.plans.merge import merge_order_drops
 
@@ -39,6 +39,12 @@ CASES = {
     "revenue_per_payment_type": (jobs.revenue_per_payment_type, gold.REVENUE_PER_PAYMENT_TYPE_SQL),
     "monthly_order_volume": (jobs.monthly_order_volume, gold.MONTHLY_ORDER_VOLUME_SQL),
     "top_product_category": (jobs.top_product_category, gold.TOP_PRODUCT_CATEGORY_SQL),
+    "review_score_summary": (insights.review_score_summary, insights.REVIEW_SCORE_SUMMARY_SQL),
+    "delivery_delay_by_state": (insights.delivery_delay_by_state, insights.DELIVERY_DELAY_SQL),
+    "repeat_customer_rate": (insights.repeat_customer_rate, insights.REPEAT_CUSTOMER_RATE_SQL),
+    "order_status_history": (insights.order_status_history, insights.ORDER_STATUS_HISTORY_SQL),
+    "sales_cube": (insights.sales_cube, insights.SALES_CUBE_SQL),
+    "freight_by_route": (insights.freight_by_route, insights.FREIGHT_BY_ROUTE_SQL),
     "report_top_days": (jobs.report_top_days, gold.REPORT_TOP_DAYS_SQL),
     "report_average_order_value": (jobs.report_average_order_value, gold.REPORT_AVERAGE_ORDER_VALUE_SQL),
     "report_top_states": (jobs.report_top_states, gold.REPORT_TOP_STATES_SQL),
