@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from orderlake.functions.money import money_sum, rounded
 from orderlake.functions.timestamps import utc_date, utc_month
 from orderlake.operators.joins import left_join_on_key
+from orderlake.operators.ranking import tile_scores
 from orderlake.plans.orders import (
-    ARRIVAL_ORDER, CLEANED_ORDERS_SQL, ITEMS_WITH_CATEGORY_SQL, ORDERS_WITH_CUSTOMERS_SQL,
-    clean_orders, items_with_category, orders_with_customers,
+    ARRIVAL_ORDER, CLEANED_ORDERS_SQL, ENRICHED_ORDERS_SQL, ITEMS_WITH_CATEGORY_SQL, ORDERS_WITH_CUSTOMERS_SQL,
+    clean_orders, enrich_orders, items_with_category, orders_with_customers,
 )
 from orderlake.sources.raw import RawTables
+from orderlake.sources.storage import new_run_dir, write_table
 
 EARTH_RADIUS_KM = 6371
 
@@ -61,6 +63,21 @@ def repeat_customer_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every person's latest purchase, orders and spending, each scored from 1 (lowest) to 5."""
+    raw = RawTables(spark, source_dir)
+    enriched = enrich_orders(clean_orders(raw.shop_orders), raw.shoppers, raw.order_payments)
+    persons = enriched.where("customer_unique_id is not null").groupBy("customer_unique_id").agg(
+        F.max("order_purchase_timestamp").alias("last_purchase"),
+        F.count("*").alias("orders"),
+        rounded(money_sum(F.coalesce("total_payment_value", F.lit(0)))).alias("total_spent"),
+    ).withColumn("_recency", F.unix_micros("last_purchase"))
+    path = f"{new_run_dir(spark, 'customer_rfm')}/persons"
+    write_table(persons, path)
+    scores = {"recency_score": "_recency", "frequency_score": "orders", "monetary_score": "total_spent"}
+    return tile_scores(spark.read.parquet(path), scores, tiles=5).drop("_recency")
+
+
 def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The periods that each order spent in a status, from all its snapshots.
 
@@ -174,6 +191,18 @@ SELECT strftime(first_time, '%Y-%m') AS first_purchase_month, count(*) AS custom
 FROM persons GROUP BY 1
 """
 
+CUSTOMER_RFM_SQL = f"""
+WITH persons AS (
+  SELECT customer_unique_id, max(order_purchase_timestamp) AS last_purchase, count(*) AS orders,
+         sum(coalesce(total_payment_value, 0)::DECIMAL(32,2)) AS spent
+  FROM ({ENRICHED_ORDERS_SQL}) WHERE customer_unique_id IS NOT NULL GROUP BY 1)
+SELECT customer_unique_id, last_purchase, orders, spent::DOUBLE AS total_spent,
+       (1 + 5 * (rank() OVER (ORDER BY last_purchase NULLS FIRST) - 1) // count(*) OVER ())::INTEGER AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER ())::INTEGER AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER ())::INTEGER AS monetary_score
+FROM persons
+"""
+
 ORDER_STATUS_HISTORY_SQL = """
 WITH snapshots AS (
   SELECT *, lag(order_status) OVER w IS DISTINCT FROM order_status OR row_number() OVER w = 1 AS changed

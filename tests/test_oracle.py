@@ -43,6 +43,7 @@ CASES = {
     "delivery_delay_by_state": (insights.delivery_delay_by_state, insights.DELIVERY_DELAY_SQL),
     "repeat_customer_rate": (insights.repeat_customer_rate, insights.REPEAT_CUSTOMER_RATE_SQL),
     "order_status_history": (insights.order_status_history, insights.ORDER_STATUS_HISTORY_SQL),
+    "customer_rfm": (insights.customer_rfm, insights.CUSTOMER_RFM_SQL),
     "sales_cube": (insights.sales_cube, insights.SALES_CUBE_SQL),
     "freight_by_route": (insights.freight_by_route, insights.FREIGHT_BY_ROUTE_SQL),
     "report_top_days": (jobs.report_top_days, gold.REPORT_TOP_DAYS_SQL),

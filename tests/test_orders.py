@@ -190,3 +190,14 @@ def test_items_with_category_keeps_every_line(spark):
     revenue = {r.product_category_name_english: r.total_revenue_per_category
                for r in gold.category_revenue(lines, products, categories).collect()}
     assert revenue == {"Category A": 20.0, None: 1.0 + 6.0 + 4.0}
+
+
+def test_tile_scores_count_smaller_values(spark):
+    from orderlake.operators.ranking import tile_scores
+
+    values = [None, None] + [i * i % 23 for i in range(60)] + [5] * 40
+    scored = tile_scores(spark.createDataFrame([(v,) for v in values], "v int"), {"score": "v"}, 5).collect()
+    smaller = {v: sum(1 for w in values if (w is not None and (v is not None) and w < v) or (w is None and v is not None))
+               for v in set(values)}
+    assert len(scored) == len(values)
+    assert all(r["score"] == 1 + 5 * smaller[r["v"]] // len(values) for r in scored)
