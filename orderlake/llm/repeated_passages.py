@@ -6,6 +6,10 @@ passage keep the same suffixes. Sorted by the hash of their first 32 words, equa
 lie side by side, and each row is compared with its neighbours. Matches that touch form a
 span, whose ends are then extended word by word against the matching document. The 16
 positions, 32 words and the extension together reach every passage of 50 words or more.
+
+A neighbour need not be the document that shares most. So spans that stay too short, and
+those whose ends match different documents, are settled by hashes of whole passages around
+their suffixes, compared with those around all equal suffixes.
 """
 
 from __future__ import annotations
@@ -114,6 +118,42 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _whole_passages(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Hashes of the passages of ``size`` words that begin at each wanted suffix or less than ``WINDOW`` before it."""
+    for batch in batches:
+        for row, data, offsets in text_chunks(batch.column(1)):
+            words = hash_words(data, offsets)
+            for k, places in enumerate(batch.column(2).slice(row, len(offsets) - 1)):
+                hashes = run_hashes(words.hashes[words.first[k] : words.first[k + 1]], size)
+                at, run = (places.values.field(name).to_numpy() for name in ("at", "run"))
+                word, one = np.unique(at[:, None] - np.arange(WINDOW), return_index=True)
+                inside = (word >= 0) & (word < len(hashes))
+                word, run = word[inside], run[one[inside] // WINDOW]
+                ids = np.full(len(word), batch.column(0)[row + k].as_py())
+                columns = [pa.array(ids, pa.int64()), pa.array(run), pa.array(word, pa.int32()), pa.array(hashes[word].view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "run", "word", "hash"])
+
+
+def _settled(texts: DataFrame, matches: DataFrame, doubtful: DataFrame, min_words: int, folder: str) -> DataFrame:
+    """The spans of ``doubtful`` runs of matches, from passages that are equal over all ``min_words`` words."""
+    keys = matches.join(doubtful, ["doc_id", "run"], "left_semi").select("key").distinct()
+    wanted = matches.join(keys, "key", "left_semi").groupBy("doc_id").agg(F.collect_list(F.struct("at", "run")).alias("places"))
+    texts.join(wanted, "doc_id").select("doc_id", "text", "places").mapInArrow(
+        lambda batches: _whole_passages(batches, min_words), "doc_id long, run long, word int, hash long"
+    ).write.parquet(f"{folder}/passages")
+    passages = texts.sparkSession.read.parquet(f"{folder}/passages")
+    place = F.struct("doc_id", "word")
+    shared = passages.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low.doc_id < high.doc_id")
+    other = F.when(F.col("doc_id") == F.col("low.doc_id"), F.col("high")).otherwise(F.col("low"))
+    found = passages.join(doubtful, ["doc_id", "run"], "left_semi").join(shared, "hash").select("doc_id", "word", other.alias("other"))
+    by_word = Window.partitionBy("doc_id").orderBy("word")
+    new = F.coalesce(F.col("word") - F.lag("word").over(by_word) > 1, F.lit(True)).cast("int")
+    spans = found.withColumn("new", new).withColumn("span", F.sum("new").over(by_word)).groupBy("doc_id", "span")
+    return spans.agg(F.min(F.struct("word", "other")).alias("head"), F.max("word").alias("last")).select(
+        "doc_id", "head.word", F.col("last") + min_words, "head.other.doc_id", "head.other.word"
+    )
+
+
 def _in_common(left: pa.Array, right: pa.Array) -> pa.Array:
     lengths = []
     for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True):
@@ -130,7 +170,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Returns ``doc_id``, ``first_word`` and ``end_word`` (from 0, end excluded), and
     ``other_id`` and ``other_word``, where the beginning of the span also stands. Every
     document with the passage has a row. Words are runs without white space, A-Z in lower
-    case. A span may join overlapping passages of different documents. Where a document
+    case. A span may join passages of different documents that overlap. Where a document
     has a passage more often than any other one, its last places don't count. ``min_words`` is 50 or more. NULL,
     empty and shorter texts have no spans. Ids are unique integers.
     """
@@ -149,15 +189,16 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     beyond = beyond.agg(F.min(F.struct("doc_id", "at")).alias("low"), F.max(F.struct("doc_id", "at")).alias("high"))
     other = F.when(F.struct("doc_id", "at") == F.col("low"), F.col("high")).otherwise(F.col("low"))
     edges = edges.join(beyond.where("low < high"), "key").withColumn("other", other)
-    matches = matches.where("other_id is not null").select("doc_id", "at", "other_id", "other_at")
-    matches = matches.union(edges.select("doc_id", "at", "other.doc_id", "other.at"))
+    matches = matches.where("other_id is not null").union(edges.select("key", "doc_id", "at", "other.doc_id", "other.at"))
 
     by_place = Window.partitionBy("doc_id").orderBy("at")
     apart = F.coalesce(F.col("at") - F.lag("at").over(by_place) > PREFIX, F.lit(True)).cast("int")
-    runs = matches.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_place))
+    matches.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_place)).drop("apart").write.parquet(f"{folder}/placed")
+    matches = spark.read.parquet(f"{folder}/placed")
     match = F.struct("at", "other_id", "other_at")
-    runs.groupBy("doc_id", "run").agg(F.min(match).alias("head"), F.max(match).alias("tail")).select(
+    matches.groupBy("doc_id", "run").agg(F.min(match).alias("head"), F.max(match).alias("tail")).select(
         "doc_id",
+        "run",
         F.col("head.at").alias("first"),
         F.col("head.other_id").alias("head_id"),
         F.col("head.other_at").alias("head_at"),
@@ -180,10 +221,17 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         runs = runs.join(side, (F.col(id_) == F.col(f"_id{k}")) & (F.col(place) == F.col(f"_at{k}")))
     common = F.arrow_udf(_in_common, "int")
     spans = runs.withColumn("more_before", common("near0", "near1")).withColumn("more_after", common("near2", "near3"))
-    return spans.select(
-        F.col("doc_id").alias(id_column),
+    one_match = (F.col("head_id") == F.col("tail_id")) & (F.col("end") - F.col("first") == F.col("tail_at") - F.col("head_at"))
+    spans.select(
+        "doc_id",
         (F.col("first") - F.col("more_before")).alias("first_word"),
         (F.col("end") + F.col("more_after")).alias("end_word"),
         F.col("head_id").alias("other_id"),
         (F.col("head_at") - F.col("more_before")).alias("other_word"),
-    ).where(F.col("end_word") - F.col("first_word") >= min_words)
+        "run",
+        one_match.alias("one_match"),
+    ).write.parquet(f"{folder}/spans")
+    spans = spark.read.parquet(f"{folder}/spans")
+    sure = F.col("one_match") & (F.col("end_word") - F.col("first_word") >= min_words)
+    settled = _settled(texts, matches.select("key", "doc_id", "at", "run"), spans.where(~sure).select("doc_id", "run"), min_words, folder)
+    return spans.where(sure).drop("run", "one_match").union(settled).withColumnRenamed("doc_id", id_column)
