@@ -5,12 +5,16 @@ their first or their last half, so only lines that share a half with another one
 Those emit their deletion neighbourhood: a key for the line and one for each word left
 out. Lines with an equal key are compared word by word with the earliest of them.
 
-A line's key is the XOR of the hashes of its neighbouring word pairs, so that the key
-without some word follows from three of them, whatever the length of the line.
+A line's key is the XOR of the hashes of its words, each taken with its place, so that
+lines with an equal key have the same words in the same order. Without some word, all later
+ones move up by a place; a running XOR of what each move changes gives the keys of all
+variants in one pass.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,17 +41,35 @@ def _halves(words: Column) -> Column:
     return F.array(*keys)
 
 
-def _pair(i: Column, gap: int = 1) -> Column:
-    """Hash of a word and the one ``gap`` places on, in ``padded``, which has an empty word at both ends."""
-    return F.xxhash64(F.get("padded", i), F.get("padded", i + gap))
+def _xor(a: Column, b: Column) -> Column:
+    return a.bitwiseXOR(b)
+
+
+def _running_xor(numbers: Column) -> Column:
+    """The XOR of all numbers up to each one, in blocks so that long lines aren't copied word by word."""
+    zero, size = F.lit(0).cast("long"), 64
+
+    def last(done: Column) -> Column:
+        return F.coalesce(F.get(done, F.size(done) - 1), zero)
+
+    def running(part: Column) -> Column:
+        return F.aggregate(part, F.array().cast("array<long>"), lambda done, x: F.concat(done, F.array(_xor(last(done), x))))
+
+    def joined(blocks: Column) -> Column:
+        before = F.concat(F.array(zero), running(F.transform(blocks, last)))
+        return F.flatten(_with(before, lambda b: F.transform(blocks, lambda block, k: F.transform(block, lambda x: _xor(x, F.get(b, k))))))
+
+    starts = F.sequence(F.lit(1), F.size(numbers), F.lit(size))
+    cut = F.transform(starts, lambda start: running(F.slice(numbers, start, size)))
+    return F.when(F.size(numbers) <= size, running(numbers)).otherwise(_with(cut, joined))
 
 
-def _whole_key() -> Column:
-    places = F.sequence(F.lit(0), F.size("padded") - 2)
-    return F.aggregate(places, F.lit(0).cast("long"), lambda key, i: key.bitwiseXOR(_pair(i)))
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it's used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def _neighbourhood() -> Column:
+def _neighbourhood(words: Column) -> Column:
     """(key, left_out, whole) of the line and of each variant without one word.
 
     A variant counts twice: against variants that leave out the word at the same place, and
@@ -58,15 +80,23 @@ def _neighbourhood() -> Column:
     def entry(place: Column, key: Column, left_out: Column, whole: bool) -> Column:
         return F.struct(F.xxhash64(place, key).alias("key"), left_out.alias("left_out"), F.lit(whole).alias("whole"))
 
-    without = F.transform(
-        F.sequence(F.lit(0), F.size("padded") - 3),
-        lambda i: F.col("total").bitwiseXOR(_pair(i)).bitwiseXOR(_pair(i + 1)).bitwiseXOR(_pair(i, 2)),
-    )
-    return F.concat(
-        F.array(entry(none, F.col("total"), none, True)),
-        F.transform(without, lambda key, i: entry(none, key, i, False)),
-        F.transform(without, lambda key, i: entry(i, key, i, False)),
-    )
+    def entries(line: Column) -> Column:
+        total, moved = line["total"], line["moved"]
+        all_moved = F.get(moved, F.size(moved) - 1)
+        gaps = F.transform(line["placed"], lambda word: _xor(total, word))
+        without = F.zip_with(gaps, moved, lambda gap, before: _xor(gap, _xor(all_moved, before)))
+        return F.concat(
+            F.array(entry(none, total, none, True)),
+            F.transform(without, lambda key, i: entry(none, key, i, False)),
+            F.transform(gaps, lambda key, i: entry(i, key, i, False)),
+        )
+
+    def summed(placed: Column) -> Column:
+        moves = F.zip_with(placed, F.transform(words, lambda w, i: F.xxhash64(i - 1, w)), _xor)
+        total = F.aggregate(placed, F.lit(0).cast("long"), _xor)
+        return F.struct(placed.alias("placed"), total.alias("total"), _with(moves, _running_xor).alias("moved"))
+
+    return _with(_with(F.transform(words, lambda w, i: F.xxhash64(i, w)), summed), entries)
 
 
 def _leaving_out(words: Column, place: Column) -> Column:
@@ -103,16 +133,12 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     suspects = halves.join(shared, "half", "left_semi").select("first").distinct()
     by_doc = suspects.groupBy("first.doc_id").agg(F.collect_set("first.line").alias("numbers"))
     found = texts.join(by_doc, "doc_id").select("doc_id", F.split("text", "\n", -1).alias("all"), F.explode("numbers").alias("line"))
-    end = F.array(F.lit(""))
     words = _line_words(F.get("all", F.col("line")))
     # Stored, so that no later expression works out the words of a line once per word.
-    found.select(F.struct("doc_id", "line").alias("first"), F.concat(end, words, end).alias("padded")).write.parquet(
-        f"{folder}/words"
-    )
-    spark.read.parquet(f"{folder}/words").withColumn("total", _whole_key()).write.parquet(f"{folder}/suspects")
+    found.select(F.struct("doc_id", "line").alias("first"), words.alias("words")).write.parquet(f"{folder}/suspects")
     suspects = spark.read.parquet(f"{folder}/suspects")
 
-    keys = suspects.select("first", F.inline(_neighbourhood()))
+    keys = suspects.select("first", F.inline(_neighbourhood(F.col("words"))))
     earliest = keys.groupBy("key").agg(
         F.min(F.struct("first", "left_out")).alias("any"),
         F.min(F.when(F.col("whole"), F.struct("first", "left_out"))).alias("line"),
@@ -124,9 +150,8 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .select("first", "left_out", F.when(against_any, F.col("any")).otherwise(F.col("line")).alias("other"))
         .where("other.first < first")
     )
-    words = F.slice("padded", F.lit(2), F.size("padded") - 2)
-    mine = suspects.select("first", words.alias("own"))
-    theirs = suspects.select(F.col("first").alias("other_first"), words.alias("other_words"))
+    mine = suspects.select("first", F.col("words").alias("own"))
+    theirs = suspects.select(F.col("first").alias("other_first"), F.col("words").alias("other_words"))
     near = (
         pairs.select("first", "left_out", F.col("other.first").alias("other_first"), F.col("other.left_out").alias("other_out"))
         .join(mine, "first")

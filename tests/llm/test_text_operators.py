@@ -103,6 +103,13 @@ def test_repeated_lines_keep_the_earliest(spark):
     assert left == {1: "a b c d e f\nshort line", 2: "short line", 3: "z y x w v u\n", 5: None}
 
 
+def test_repetitive_lines_within_one_word(spark):
+    # The last two have 65 and 66 words.
+    lines = ["ha " * 5, "ha " * 7, "ha " * 8, "0 1 0 0 1 1", "0 0 1 1 0 1", "0 1 0 0 1 0", "1 2 " * 32 + "5", "1 2 " * 32 + "5 5"]
+    found = repeated_lines(spark.createDataFrame(list(enumerate(lines)), DOC))
+    assert sorted((r.doc_id, r.kept_doc_id, r.edits) for r in found.collect()) == [(2, 1, 1), (5, 3, 1), (7, 6, 1)]
+
+
 def test_url_rules_longest_site_wins(spark):
     rules = [site_rule("allow", "com/"), site_rule("block", "a.com/x/")]
     rows = [(1, "http://b.A.com/x/1?q"), (2, "http://ba.com/x/1"), (3, None), (4, "com/"), (1, "http://com")]
