@@ -3,7 +3,8 @@
 Equal lines collapse first. Two different lines within one word of each other still share
 their first or their last half, so only lines that share a half with another one go on.
 Those emit their deletion neighbourhood: a key for the line and one for each word left
-out. Lines with an equal key are compared word by word with the earliest of them.
+out. A variant is compared word by word with the earliest line that equals it, or that
+equals it without the word at the same place: both are one edit away.
 
 A line's key is the XOR of the hashes of its words, each taken with its place, so that
 lines with an equal key have the same words in the same order. Without some word, all later
@@ -70,15 +71,15 @@ def _with(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _neighbourhood(words: Column) -> Column:
-    """(key, left_out, whole) of the line and of each variant without one word.
+    """(key, left_out, seeks_line) of the line and of each variant without one word.
 
-    A variant counts twice: against variants that leave out the word at the same place, and
-    against whole lines.
+    A variant counts twice: against whole lines, which lack just that word, and against
+    variants that leave out the word at the same place, where another one stands.
     """
     none = F.lit(-1)
 
-    def entry(place: Column, key: Column, left_out: Column, whole: bool) -> Column:
-        return F.struct(F.xxhash64(place, key).alias("key"), left_out.alias("left_out"), F.lit(whole).alias("whole"))
+    def entry(place: Column, key: Column, left_out: Column, seeks_line: bool = False) -> Column:
+        return F.struct(F.xxhash64(place, key).alias("key"), left_out.alias("left_out"), F.lit(seeks_line).alias("seeks_line"))
 
     def entries(line: Column) -> Column:
         total, moved = line["total"], line["moved"]
@@ -86,9 +87,9 @@ def _neighbourhood(words: Column) -> Column:
         gaps = F.transform(line["placed"], lambda word: _xor(total, word))
         without = F.zip_with(gaps, moved, lambda gap, before: _xor(gap, _xor(all_moved, before)))
         return F.concat(
-            F.array(entry(none, total, none, True)),
-            F.transform(without, lambda key, i: entry(none, key, i, False)),
-            F.transform(gaps, lambda key, i: entry(i, key, i, False)),
+            F.array(entry(none, total, none)),
+            F.transform(without, lambda key, i: entry(none, key, i, True)),
+            F.transform(gaps, lambda key, i: entry(i, key, i)),
         )
 
     def summed(placed: Column) -> Column:
@@ -140,14 +141,13 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     keys = suspects.select("first", F.inline(_neighbourhood(F.col("words"))))
     earliest = keys.groupBy("key").agg(
-        F.min(F.struct("first", "left_out")).alias("any"),
-        F.min(F.when(F.col("whole"), F.struct("first", "left_out"))).alias("line"),
+        F.min(F.when(F.col("left_out") >= 0, F.struct("first", "left_out"))).alias("variant"),
+        F.min(F.when(F.col("left_out") < 0, F.struct("first", "left_out"))).alias("line"),
         F.count(F.lit(1)).alias("n"),
     )
-    against_any = F.col("whole") | F.col("line").isNull()
     pairs = (
         keys.join(earliest.where("n > 1"), "key")
-        .select("first", "left_out", F.when(against_any, F.col("any")).otherwise(F.col("line")).alias("other"))
+        .select("first", "left_out", F.when(F.col("seeks_line"), F.col("line")).otherwise(F.col("variant")).alias("other"))
         .where("other.first < first")
     )
     mine = suspects.select("first", F.col("words").alias("own"))

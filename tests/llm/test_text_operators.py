@@ -110,6 +110,12 @@ def test_repetitive_lines_within_one_word(spark):
     assert sorted((r.doc_id, r.kept_doc_id, r.edits) for r in found.collect()) == [(2, 1, 1), (5, 3, 1), (7, 6, 1)]
 
 
+def test_moved_words_are_two_edits(spark):
+    lines = ["x y c d e f", "y x c d e f", "0 0 7 0 0 0", "0 0 0 0 7 0", "x y c d e", "y c d e f"]
+    found = repeated_lines(spark.createDataFrame(list(enumerate(lines)), DOC))
+    assert sorted((r.doc_id, r.kept_doc_id, r.edits) for r in found.collect()) == [(4, 0, 1), (5, 0, 1)]
+
+
 def test_url_rules_longest_site_wins(spark):
     rules = [site_rule("allow", "com/"), site_rule("block", "a.com/x/")]
     rows = [(1, "http://b.A.com/x/1?q"), (2, "http://ba.com/x/1"), (3, None), (4, "com/"), (1, "http://com")]
