@@ -111,15 +111,17 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Lines are numbered from 0 and ordered by document, then number. Letter case and the
     width of white space don't count. ``kept_*`` names the earliest equal line (``edits``
     0) or, for a first occurrence, the earliest line within one word (1). Lines of fewer
-    than ``min_words`` words never count as repeated; NULL and empty texts have none.
+    than ``min_words`` words only repeat equal ones, as one word makes much of them. Lines
+    without words never count as repeated; NULL and empty texts have none.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "line_dedup")
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "words"))
-    lines = lines.withColumn("words", _line_words(F.col("words"))).where(F.size("words") >= min_words)
+    lines = lines.withColumn("words", _line_words(F.col("words"))).where(F.size("words") > 0)
+    halves = F.when(F.size("words") >= min_words, _halves(F.col("words")))
     lines.select(
-        "doc_id", "line", F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b"), _halves(F.col("words")).alias("halves")
+        "doc_id", "line", F.xxhash64("words").alias("a"), F.xxhash64(F.lit(1), "words").alias("b"), halves.alias("halves")
     ).write.parquet(f"{folder}/lines")
     lines = spark.read.parquet(f"{folder}/lines")
 

@@ -97,10 +97,10 @@ def test_repeated_lines_keep_the_earliest(spark):
     docs = spark.createDataFrame(rows, DOC)
     found = repeated_lines(docs)
     assert sorted(map(tuple, found.collect())) == [
-        (1, 2, 1, 0, 0), (2, 0, 1, 0, 0), (2, 2, 1, 0, 1), (3, 0, 1, 0, 1), (4, 0, 1, 0, 0)
+        (1, 2, 1, 0, 0), (2, 0, 1, 0, 0), (2, 1, 1, 1, 0), (2, 2, 1, 0, 1), (3, 0, 1, 0, 1), (4, 0, 1, 0, 0)
     ]
     left = {r.doc_id: r.text for r in drop_lines(docs, found).collect()}
-    assert left == {1: "a b c d e f\nshort line", 2: "short line", 3: "z y x w v u\n", 5: None}
+    assert left == {1: "a b c d e f\nshort line", 3: "z y x w v u\n", 5: None}
 
 
 def test_repetitive_lines_within_one_word(spark):
