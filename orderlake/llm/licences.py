@@ -6,12 +6,15 @@ below with words dropped and put in ordinary paragraphs, against ordinary paragr
 family counts only if its probability exceeds what unknown paragraphs held out of training
 reach, and if the paragraph has most words of one of the family's statements.
 
-Every statement has one of ``SIGNAL_WORDS``, and the comparison asks for it, so paragraphs
-without one are unknown before the classifier runs.
+Paragraphs that lack too many words of every statement couldn't pass that comparison, so they
+are unknown before the classifier runs.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
@@ -62,6 +65,18 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+)"), F.lit(1)))
 
 
+def _near_statement(text: Column) -> Column:
+    """Whether a text has ``MIN_SHARE`` of the words of any statement."""
+    statements = [_words(F.lit(s)) for all_ in STATEMENTS.values() for s in all_]
+    # The words that count are worked out once, as the only element of an array.
+    known = F.array(F.array_intersect(_words(text), F.flatten(F.array(*statements))))
+
+    def near(words: Column) -> Column:
+        return reduce(or_, (F.size(F.array_intersect(s, words)) / F.size(s) >= MIN_SHARE for s in statements))
+
+    return F.exists(known, near)
+
+
 def _paragraphs(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     lines = F.posexplode(F.split(text_column, "\n", -1)).alias("paragraph", "text")
     return docs.select(F.col(id_column).alias("doc_id"), lines)
@@ -75,10 +90,11 @@ def _statements(docs: DataFrame) -> DataFrame:
 def training_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """(text, family, held_out) made from the statements and ordinary paragraphs of ``docs``.
 
-    At most ``MAX_ORDINARY`` documents give their first line without a signal word, those
-    with the lowest hash of their id. They and single words of statements are unknown.
+    At most ``MAX_ORDINARY`` documents give their first line without a signal word or most of a
+    statement, those with the lowest hash of their id. They and single words of statements are unknown.
     """
-    first = F.get(F.filter(F.split(text_column, "\n"), lambda p: ~p.rlike(SIGNAL_WORDS) & (F.length(p) > 0)), F.lit(0))
+    lines = F.split(text_column, "\n")
+    first = F.get(F.filter(lines, lambda p: ~p.rlike(SIGNAL_WORDS) & (F.length(p) > 0) & ~_near_statement(p)), F.lit(0))
     chosen = docs.select(id_column).orderBy(F.xxhash64(id_column), id_column).limit(MAX_ORDINARY)
     ordinary = docs.join(F.broadcast(chosen), id_column, "left_semi").select(F.substring(first, 1, 300).alias("text")).where("text is not null")
     path = f"{new_run_dir(docs.sparkSession, 'licences')}/ordinary"
@@ -124,10 +140,10 @@ def licence_statements(docs: DataFrame, id_column: str = "doc_id", text_column:
     have no statements; repeated documents have theirs each.
     """
     model, families, limit = fit_licences(training_paragraphs(docs, id_column, text_column))
-    signalled = _paragraphs(docs, id_column, text_column).where(F.col("text").rlike(SIGNAL_WORDS))
+    near = _paragraphs(docs, id_column, text_column).where(_near_statement(F.col("text")))
     chances = vector_to_array("probability")
     family = F.get(F.array(*map(F.lit, families)), F.col("prediction").cast("int"))
-    judged = model.transform(signalled).select(
+    judged = model.transform(near).select(
         "doc_id", "paragraph", "text", family.alias("family"), F.array_max(chances).alias("chance")
     )
     likely = judged.where((F.col("family") != UNKNOWN) & (F.col("chance") > limit))

@@ -186,6 +186,13 @@ def test_licence_statements(spark):
     assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(1, 1, "mit")]
 
 
+def test_licence_statements_without_the_word_licence(spark):
+    rows = [(k, " ".join(words(12, k)) + "\nAll rights reserved.") for k in range(10, 200)]
+    rows += [(1, "Available under CC BY 4.0"), (2, "all rights of way")]
+    found = licence_statements(spark.createDataFrame(rows, DOC)).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(1, 0, "cc-by"), *((k, 1, "proprietary") for k in range(10, 200))}
+
+
 def test_pipeline_stages_keep_columns(spark, tmp_path):
     rows = [(k, " ".join(words(40, k)), "en", "s", 0) for k in range(30)] + [(99, None, None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
