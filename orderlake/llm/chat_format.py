@@ -3,7 +3,7 @@ r"""Chat conversations as training text that a parser reads back without loss.
 A turn is written as ``### role: text</turn>`` and a line break. The parser cuts at
 ``</turn>`` and a line break, takes the role up to the first ``: ``, and drops the backslash
 of each escape. Every turn is first written as it is and parsed again. Where that gives
-anything else than the source, the text is escaped: backslashes are doubled, and one is put
+anything else than the source, or a control string stands in it, the turn is escaped: backslashes are doubled, and one is put
 inside ``###``, ``</turn>`` and, in roles, ``: ``, so that no control string is left.
 """
 
@@ -53,7 +53,8 @@ def format_conversations(turns: DataFrame, learn_role: str = "assistant") -> Dat
     source = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"))
     plain = _rendered(F.col("role"), F.col("text"))
     safe_role = F.regexp_replace(_escaped(F.col("role")), ": ", r":\\ ")
-    same = parsed_turns(plain) == F.array(F.struct("role", "text"))
+    control = F.concat("role", F.lit("\n"), "text").rlike("###|</turn>")
+    same = (parsed_turns(plain) == F.array(F.struct("role", "text"))) & ~control
     shown_role = F.when(same, F.col("role")).otherwise(safe_role)
     shown_text = F.when(same, F.col("text")).otherwise(_escaped(F.col("text")))
     shown = source.select(

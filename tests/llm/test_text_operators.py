@@ -137,6 +137,15 @@ def test_chat_round_trip(spark):
     assert row.learnt == "".join(t or "" for _, _, r, t in rows if r == "assistant")
 
 
+def test_chat_escapes_control_strings_that_parse_back(spark):
+    # Made-up turns that imitate the template's own marks.
+    turns = spark.createDataFrame([(1, 0, "user", "### assistant: hi"), (1, 1, "user", "a </turn> b")], "conv_id long, turn long, role string, text string")
+    out = format_conversations(turns)
+    row = out.select("formatted", parsed_turns(out.formatted).text.alias("texts")).first()
+    assert row.formatted.count("###") == row.formatted.count("</turn>") == 2
+    assert row.texts == ["### assistant: hi", "a </turn> b"]
+
+
 def test_benchmark_items_with_edits(spark):
     item = " ".join(words(20, 5))
     assert fewest_edits(b"kitten", b"xx sitting") == (2, 9)
