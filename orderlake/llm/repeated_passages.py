@@ -1,14 +1,16 @@
-"""Long passages that several documents share, found with a sparse suffix array.
+"""Long passages that several documents share, found by a sparse set of their suffixes.
 
 Only suffixes that begin at minimiser positions are kept: the word whose 8-word shingle has
 the smallest hash of 16 in a row. The choice depends on the words alone, so copies of a
-passage keep the same suffixes. Sorted by the hash of their first 32 words, equal suffixes
-lie side by side, and each row is compared with its neighbours. Matches that touch form a
-span, whose ends are then extended word by word against the matching document. The 16
-positions, 32 words and the extension together reach every passage of 50 words or more.
-
-A neighbour need not be the document that shares most. So spans that stay too short, and
-those whose ends match different documents, are settled by hashes of whole passages around
+passage keep the same suffixes. Suffixes are equal if the hashes of their first 32 words are,
+and each is matched with the equal one of the smallest document id, or of the largest where
+the smallest is its own. So every place finds another document, however often its own
+document repeats the passage. Matches that touch form a span, whose ends are then extended
+word by word against the matching document. The 16 positions, 32 words and the extension
+together reach every passage of 50 words or more.
+
+That place need not be the one that shares most. So spans that stay too short, those whose
+ends match different documents, and those with suffixes at more than two places are settled by hashes of whole passages around
 their suffixes, compared with those around all equal suffixes.
 """
 
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.word_hashes import hash_words, mix, run_hashes, text_chunks
+from orderlake.llm.word_hashes import hash_words, run_hashes, text_chunks
 from orderlake.sources.storage import new_run_dir
 
 MIN_WORDS = 50
@@ -29,11 +31,7 @@ SHINGLE, WINDOW, PREFIX = 8, 16, 32
 
 
 def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, doc_id, at) of the kept suffixes.
-
-    Where a document has equal suffixes, the n-th one gets a key for the n-th, so that it
-    matches that of another document and never one of its own.
-    """
+    """(key, doc_id, at) of the kept suffixes."""
     for batch in batches:
         for row, data, offsets in text_chunks(batch.column(1)):
             words = hash_words(data, offsets)
@@ -46,12 +44,6 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             inside = at + PREFIX <= words.first[text + 1]
             at, text = at[inside], text[inside]
             keys = run_hashes(words.hashes, PREFIX)[at]
-            order = np.lexsort((at, keys, text))
-            new = np.ones(len(order), bool)
-            new[1:] = (np.diff(text[order]) != 0) | (np.diff(keys[order]) != 0)
-            place = np.arange(len(order))
-            nth = place - np.maximum.accumulate(np.where(new, place, 0))
-            keys, at, text = mix(keys[order] + nth.astype(np.uint64)), at[order], text[order]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(keys.view(np.int64)),
@@ -62,41 +54,6 @@ def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows in order with an equal neighbour's place, and all first and last ones of a partition."""
-    held, first, again = None, True, False
-    for batch in batches:
-        rows = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
-        if held is not None:
-            rows = [np.concatenate([h, r]) for h, r in zip(held, rows, strict=True)]
-        if len(rows[0]) > 1 + again:
-            yield from _matches(rows, again, first, last=False)
-            # The last row waits for its next neighbour, and takes the one before along if that's equal.
-            first, again = False, bool(rows[0][-1] == rows[0][-2])
-            rows = [r[-1 - again :] for r in rows]
-        held = rows
-    if held is not None and len(held[0]):
-        yield from _matches(held, again, first, last=True)
-
-
-def _matches(rows: list[np.ndarray], again: bool, first: bool, last: bool) -> Iterator[pa.RecordBatch]:
-    """``again``: the first row was given out before and only serves as a neighbour."""
-    keys = rows[0]
-    equal = keys[1:] == keys[:-1]
-    before, after = np.append(False, equal), np.append(equal, False)
-    at = np.arange(len(keys))
-    other = np.where(before, at - 1, np.where(after, at + 1, -1))
-    out = other >= 0
-    out[0] |= first
-    out[-1] = last
-    if again:
-        out[0] = False
-    kept, other = np.flatnonzero(out), other[out]
-    columns = [pa.array(r[kept]) for r in rows]
-    columns += [pa.array(r[other], mask=other < 0) for r in rows[1:]]
-    yield pa.RecordBatch.from_arrays(columns, ["key", "doc_id", "at", "other_id", "other_at"])
-
-
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The hashes of the words before or from each wanted place, nearest first."""
     for batch in batches:
@@ -144,6 +101,9 @@ def _settled(texts: DataFrame, matches: DataFrame, doubtful: DataFrame, min_word
     passages = texts.sparkSession.read.parquet(f"{folder}/passages")
     place = F.struct("doc_id", "word")
     shared = passages.groupBy("hash").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low.doc_id < high.doc_id")
+    # Stored, so that a passage of very many documents can be dealt to several tasks.
+    shared.write.parquet(f"{folder}/shared_passages")
+    shared = texts.sparkSession.read.parquet(f"{folder}/shared_passages")
     other = F.when(F.col("doc_id") == F.col("low.doc_id"), F.col("high")).otherwise(F.col("low"))
     found = passages.join(doubtful, ["doc_id", "run"], "left_semi").join(shared, "hash").select("doc_id", "word", other.alias("other"))
     by_word = Window.partitionBy("doc_id").orderBy("word")
@@ -170,33 +130,28 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
     Returns ``doc_id``, ``first_word`` and ``end_word`` (from 0, end excluded), and
     ``other_id`` and ``other_word``, where the beginning of the span also stands. Every
     document with the passage has a row. Words are runs without white space, A-Z in lower
-    case. A span may join passages of different documents that overlap. Where a document
-    has a passage more often than any other one, its last places don't count. ``min_words`` is 50 or more. NULL,
-    empty and shorter texts have no spans. Ids are unique integers.
+    case. A span may join passages of different documents that overlap. A document that has
+    a passage several times has a row for each place. ``min_words`` is 50 or more. NULL, empty
+    and shorter texts have no spans. Ids are unique integers.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "repeated_passages")
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     texts.mapInArrow(_suffixes, "key long, doc_id long, at int").write.parquet(f"{folder}/suffixes")
-    order = ["key", "doc_id", "at"]
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    suffixes = spark.read.parquet(f"{folder}/suffixes").repartitionByRange(slices, *order).sortWithinPartitions(*order)
-    suffixes.mapInArrow(_neighbours, "key long, doc_id long, at int, other_id long, other_at int").write.parquet(f"{folder}/matches")
-    matches = spark.read.parquet(f"{folder}/matches")
-    # A suffix alone at the edge of its partition may have its equals in the next one.
-    edges = matches.where("other_id is null")
-    beyond = matches.join(edges.select("key").distinct(), "key", "left_semi").groupBy("key")
-    beyond = beyond.agg(F.min(F.struct("doc_id", "at")).alias("low"), F.max(F.struct("doc_id", "at")).alias("high"))
-    other = F.when(F.struct("doc_id", "at") == F.col("low"), F.col("high")).otherwise(F.col("low"))
-    edges = edges.join(beyond.where("low < high"), "key").withColumn("other", other)
-    matches = matches.where("other_id is not null").union(edges.select("key", "doc_id", "at", "other.doc_id", "other.at"))
+    suffixes = spark.read.parquet(f"{folder}/suffixes")
+    place = F.struct("doc_id", "at")
+    shared = suffixes.groupBy("key").agg(F.min(place).alias("low"), F.max(place).alias("high"), F.count(F.lit(1)).alias("places"))
+    shared.where("low.doc_id < high.doc_id").write.parquet(f"{folder}/shared")
+    other = F.when(F.col("doc_id") == F.col("low.doc_id"), F.col("high")).otherwise(F.col("low"))
+    matches = suffixes.join(spark.read.parquet(f"{folder}/shared"), "key").withColumn("other", other)
+    matches = matches.select("key", "doc_id", "at", F.col("other.doc_id").alias("other_id"), F.col("other.at").alias("other_at"), "places")
 
     by_place = Window.partitionBy("doc_id").orderBy("at")
     apart = F.coalesce(F.col("at") - F.lag("at").over(by_place) > PREFIX, F.lit(True)).cast("int")
     matches.withColumn("apart", apart).withColumn("run", F.sum("apart").over(by_place)).drop("apart").write.parquet(f"{folder}/placed")
     matches = spark.read.parquet(f"{folder}/placed")
     match = F.struct("at", "other_id", "other_at")
-    matches.groupBy("doc_id", "run").agg(F.min(match).alias("head"), F.max(match).alias("tail")).select(
+    matches.groupBy("doc_id", "run").agg(F.min(match).alias("head"), F.max(match).alias("tail"), F.max("places").alias("places")).select(
         "doc_id",
         "run",
         F.col("head.at").alias("first"),
@@ -205,6 +160,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         (F.col("tail.at") + PREFIX).alias("end"),
         F.col("tail.other_id").alias("tail_id"),
         (F.col("tail.other_at") + PREFIX).alias("tail_at"),
+        "places",
     ).write.parquet(f"{folder}/runs")
     runs = spark.read.parquet(f"{folder}/runs")
 
@@ -229,7 +185,7 @@ def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: s
         F.col("head_id").alias("other_id"),
         (F.col("head_at") - F.col("more_before")).alias("other_word"),
         "run",
-        one_match.alias("one_match"),
+        (one_match & (F.col("places") == 2)).alias("one_match"),
     ).write.parquet(f"{folder}/spans")
     spans = spark.read.parquet(f"{folder}/spans")
     sure = F.col("one_match") & (F.col("end_word") - F.col("first_word") >= min_words)

@@ -165,6 +165,16 @@ def test_repeated_passages_have_exact_ends(spark):
     ]
 
 
+def test_every_place_of_a_repeated_passage_counts(spark):
+    shared = words(60, 9)
+    often = [w for k in range(5) for w in words(40, 30 + k) + shared]
+    rows = [(1, " ".join(words(20, 40) + shared)), (2, " ".join(often)), (3, " ".join(words(60, 41) * 3))]
+    found = repeated_passages(spark.createDataFrame(rows, DOC)).collect()
+    assert sorted((r.doc_id, r.first_word, r.end_word, r.other_id) for r in found) == [
+        (1, 20, 80, 2), *((2, 100 * k + 40, 100 * k + 100, 1) for k in range(5))
+    ]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up insults stand in for toxic language.
     def text(k: int) -> tuple[int, str]:
