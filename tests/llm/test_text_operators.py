@@ -104,8 +104,9 @@ def test_repeated_lines_keep_the_earliest(spark):
 
 
 def test_repetitive_lines_within_one_word(spark):
-    # The last two have 65 and 66 words.
+    # Two have 65 and 66 words. The last one shares its first half with the first line.
     lines = ["ha " * 5, "ha " * 7, "ha " * 8, "0 1 0 0 1 1", "0 0 1 1 0 1", "0 1 0 0 1 0", "1 2 " * 32 + "5", "1 2 " * 32 + "5 5"]
+    lines.append("ha ha x y z")
     found = repeated_lines(spark.createDataFrame(list(enumerate(lines)), DOC))
     assert sorted((r.doc_id, r.kept_doc_id, r.edits) for r in found.collect()) == [(2, 1, 1), (5, 3, 1), (7, 6, 1)]
 
