@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.centroids import cluster_vectors
 from orderlake.llm.decontamination import find_benchmark_items
 from orderlake.llm.licences import licence_statements
 from orderlake.llm.line_dedup import repeated_lines
 from orderlake.llm.near_duplicates import near_duplicates
 from orderlake.llm.packing import pack_documents
 from orderlake.llm.repeated_passages import repeated_passages
+from orderlake.llm.token_counts import count_tokens
 from orderlake.llm.toxicity import fit_severity, graded_labels, rate_toxicity
 from orderlake.llm.url_rules import filter_urls, site_rule, word_rule
+from orderlake.llm.vector_codes import compress_vectors
+from orderlake.sources.storage import new_run_dir
 
 
 def word_tokenizer() -> str:
@@ -79,3 +85,50 @@ def shared_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stated_licences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every paragraph of the documents that states a licence, with its family."""
     return licence_statements(spark.read.parquet(f"{sf_dir}/documents.parquet"))
+
+
+def components_sha256(components: np.ndarray) -> str:
+    """Hex digest of whole components in order, as decimal numbers joined by commas."""
+    return hashlib.sha256(",".join(map(str, components.ravel().tolist())).encode()).hexdigest()
+
+
+def compressed_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's code of 16 bytes, its error and that of all vectors with its label."""
+    folder = new_run_dir(spark, "compressed_embeddings")
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
+    found = compress_vectors(vectors, keep=("vec_id", "label"))
+    found.codes.write.parquet(f"{folder}/codes")
+    codes = spark.read.parquet(f"{folder}/codes")
+    # Stored, so that Spark knows the size before it chooses how to join.
+    codes.groupBy("label").agg(F.try_sum("error").alias("label_error")).write.parquet(f"{folder}/labels")
+    labels = spark.read.parquet(f"{folder}/labels").withColumnRenamed("label", "of")
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(components_sha256(found.codebooks)).alias("codebooks_sha256"),
+    )
+
+
+def clustered_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's cluster out of 16, its distance, and the distances summed up."""
+    path = f"{new_run_dir(spark, 'clustered_embeddings')}/members"
+    found = cluster_vectors(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    found.members.write.parquet(path)
+    members = spark.read.parquet(path)
+    digests = [(k, components_sha256(c)) for k, c in enumerate(found.centroids)]
+    inertia = members.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia"))
+    inertia = inertia.join(F.broadcast(spark.createDataFrame(digests, "cluster int, centroid_sha256 string")), "cluster")
+    total = members.agg(F.try_sum("distance").alias("inertia")).first()["inertia"]
+    # There is one row per cluster, at most 16.
+    return members.join(F.broadcast(inertia), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256"
+    )
+
+
+def counted_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and whether it has more than 1024 tokens."""
+    tokenizer = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    counts = count_tokens(spark.read.parquet(f"{sf_dir}/documents.parquet"), tokenizer)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
