@@ -26,11 +26,27 @@ from tokenizers import Tokenizer
 SAMPLE_TEXTS = 5_000
 FREQUENT_PIECES = 1 << 16
 CACHED_PIECES = 500_000
+LONG_TEXT = 1_000_000
 # How byte-level BPE tokenizers split a text.
 PIECE = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PIECE = regex.compile(PIECE)
 
 
+class PieceTokens(dict):
+    """Tokens of each piece: the frequent ones, and those that the tokenizer was asked for since."""
+
+    def __init__(self, tokenizer: Tokenizer, frequent: dict[str, int] | None = None):
+        super().__init__(frequent or {})
+        self.tokenizer, self.frequent = tokenizer, frequent or {}
+
+    def __missing__(self, piece: str) -> int:
+        if len(self) >= len(self.frequent) + CACHED_PIECES:
+            self.clear()
+            self.update(self.frequent)
+        n = self[piece] = len(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        return n
+
+
 class TokenCounter:
     """Counts the tokens of texts with one tokenizer file, without begin or end tokens.
 
@@ -54,8 +70,12 @@ class TokenCounter:
         )
         self.special = [t["content"] for t in settings.get("added_tokens") or ()]
         self.same, self.other = set(), set()
-        self.frequent: dict[str, int] = {}
-        self.cache: dict[str, int] = {}
+        self.tokens_of = PieceTokens(self.tokenizer)
+
+    def use(self, frequent: dict[str, int]) -> None:
+        """Look up these pieces first, if they aren't those looked up already."""
+        if self.tokens_of.frequent is not frequent:
+            self.tokens_of = PieceTokens(self.tokenizer, frequent)
 
     def encoded(self, text: str) -> int:
         return len(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -69,20 +89,14 @@ class TokenCounter:
             (self.same if found == [m.span() for m in _PIECE.finditer(probe)] else self.other).add(c)
         return self.other.isdisjoint(characters)
 
-    def tokens_of(self, piece: str) -> int:
-        n = self.frequent.get(piece) or self.cache.get(piece)
-        if n is None:
-            if len(self.cache) >= CACHED_PIECES:
-                self.cache.clear()
-            n = self.cache[piece] = self.encoded(piece)
-        return n
-
     def count(self, text: str | None) -> int:
         if not text:
             return 0
         if not self.by_piece or any(s in text for s in self.special) or not self.splits_alike(text):
             return self.encoded(text)
-        return sum(self.tokens_of(m[0]) for m in _PIECE.finditer(text))
+        # The pieces of a very long text aren't held all at once.
+        pieces = _PIECE.findall(text) if len(text) < LONG_TEXT else (m[0] for m in _PIECE.finditer(text))
+        return sum(map(self.tokens_of.__getitem__, pieces))
 
 
 @lru_cache(maxsize=2)
@@ -122,7 +136,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", tex
 
     def count(texts: pa.Array) -> pa.Array:
         counter = _counter(tokenizer)
-        counter.frequent = table.value
+        counter.use(table.value)
         return pa.array([counter.count(t.as_py()) for t in texts], pa.int64())
 
     return docs.select(

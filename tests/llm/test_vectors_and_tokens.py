@@ -129,7 +129,7 @@ def test_embedding_queries_equal_plain_version(spark, folder):
 # Made-up texts: contractions, white space of many kinds, a special token's text, new Unicode.
 TEXTS = [
     None, "", " ", "  ", "\n\n a", "it's we'll 'S x's''s", "a  b   c\t\td e  f", "12 345,67 ½ Ⅷ ٣", "<|endoftext|>", "a <|endoftext|> b",
-    "naïve café Straße е́ 漢字 かな 👩‍👩‍👧 ՘ ꟎", "x" * 5000, " " * 3000 + "y", "a\x1cb\x1d c\x85d﻿e\x00", "word " * 20_000, "word " * 20_000,
+    "naïve café Straße е́ 漢字 かな 👩‍👩‍👧 ՘ ꟎", "x" * 5000, " " * 3000 + "y", "a\x1cb\x1d c\x85d﻿e\x00", "word " * 20_000, "word " * 250_000,
 ]
 
 
