@@ -83,7 +83,8 @@ def _land_one(spark, source_dir, name, bronze_dir, ingested_at, fmt) -> tuple:
         if problems:
             log.warning("bronze %s: schema differs from the declared one: %s", name, problems)
             return (name, 0, "failed")
-        df = add_audit_columns(read_raw(spark, source_dir, name, fmt), ingested_at)
+        file_column = None if "source_file" in RAW_SCHEMAS[name].names else "source_file"
+        df = add_audit_columns(read_raw(spark, source_dir, name, fmt, file_column), ingested_at)
         rows = write_table(df, f"{bronze_dir.rstrip('/')}/{name}")
         log.info("bronze %s: %d rows landed", name, rows)
         return (name, rows, "ok")

@@ -4,12 +4,16 @@ NULL is an empty field and empty text is ``""``; quotes are escaped by doubling
 and white space is never trimmed. Columns are found by their header names, in any order; a
 file with a missing or an unknown column is refused, not read into the wrong places.
 
-Text with line breaks needs ``multi_line``, and such files can't be split: each is one task,
-so write many files of moderate size. Without it Spark splits files of any size.
+Any text may hold line breaks. Files in which a record spans lines are found first, by an odd
+number of quotes in a line. Each of those is read by one task, so write many files of moderate
+size. Spark splits all other files, whatever their size.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +33,7 @@ WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""'}
 READ_OPTIONS = {
     **_COMMON, "nullValue": "\0null\0", "emptyValue": "", "mode": "FAILFAST", "enforceSchema": "false", "multiLine": "true",
 }
+LINE_OPTIONS = {**READ_OPTIONS, "multiLine": "false"}
 
 
 class HeaderMismatch(ValueError):
@@ -40,19 +45,50 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def split_by_record_lines(spark: SparkSession, path: str) -> tuple[list[str], list[str]]:
+    """The CSV files of ``path``: those with a record that spans lines, and the others."""
+    lines = spark.read.text(path)
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    spanning = lines.where(quotes % 2 == 1).select(F.input_file_name().alias("file")).distinct()
+    found = {r.file for r in spanning.collect()}
+    files = sorted(lines.inputFiles())
+    return [unquote(f) for f in files if f in found], [unquote(f) for f in files if f not in found]
+
+
+def _read_files(spark: SparkSession, path: str, read: Callable[[dict[str, str], list[str]], DataFrame]) -> DataFrame:
+    """What ``read`` returns for reader options and files, over all files of ``path``."""
+    spanning, plain = split_by_record_lines(spark, path)
+    if not spanning:
+        return read(LINE_OPTIONS, [path])
+    return read(READ_OPTIONS, spanning).union(read(LINE_OPTIONS, plain)) if plain else read(READ_OPTIONS, [path])
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names of headed CSV text, in file order."""
+    return spark.read.options(**READ_OPTIONS).csv(path).columns
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     """Headed CSV text with every column as text."""
-    return spark.read.options(**READ_OPTIONS).option("multiLine", multi_line).csv(path)
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in csv_header(spark, path)])
+    return _read_files(spark, path, lambda options, files: spark.read.schema(schema).options(**options).csv(files))
+
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, file_column: str | None = None) -> DataFrame:
+    """Headed CSV text as the columns of ``schema``, found by header name.
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
-    """Headed CSV text as the columns of ``schema``, found by header name."""
-    header = read_csv_text(spark, path, multi_line).columns
+    ``file_column`` names a further column for the bare name of each row's file.
+    """
+    header = csv_header(spark, path)
     if sorted(header) != sorted(schema.names):
         raise HeaderMismatch(f"{path}: expected the columns {schema.names}, found {header}")
     in_file_order = T.StructType([schema[name] for name in header])
-    rows = spark.read.schema(in_file_order).options(**READ_OPTIONS).option("multiLine", multi_line).csv(path)
-    return rows.select(*schema.names)
+    file = [F.col("_metadata.file_name").alias(file_column)] if file_column else []
+
+    def read(options: dict[str, str], files: list[str]) -> DataFrame:
+        return spark.read.schema(in_file_order).options(**options).csv(files).select(*schema.names, *file)
+
+    return _read_files(spark, path, read)
 
 
 def csv_roundtrip(spark: SparkSession, df: DataFrame, schema: T.StructType, path: str) -> DataFrame:

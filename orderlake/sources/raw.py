@@ -8,24 +8,26 @@ and filters reach the Parquet reader. CSV sources go through ``sources.csv``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.sources import csv as csv_source
-from orderlake.sources.schemas import FREE_TEXT_TABLES, RAW_SCHEMAS
+from orderlake.sources.schemas import RAW_SCHEMAS
 
 
 def raw_path(source_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """One raw table with its declared schema."""
+def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet", file_column: str | None = None) -> DataFrame:
+    """One raw table with its declared schema, and each row's file name as ``file_column`` if given."""
     schema = RAW_SCHEMAS[name]
     path = raw_path(source_dir, name, fmt)
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        rows = spark.read.schema(schema).parquet(path)
+        return rows.withColumn(file_column, F.col("_metadata.file_name")) if file_column else rows
     if fmt == "csv":
-        return csv_source.read_csv(spark, path, schema, multi_line=name in FREE_TEXT_TABLES)
+        return csv_source.read_csv(spark, path, schema, file_column)
     raise ValueError(f"unsupported raw format: {fmt}")
 
 
@@ -39,8 +41,7 @@ def found_schema(spark: SparkSession, source_dir: str, name: str, fmt: str = "pa
     if fmt == "parquet":
         return spark.read.parquet(path).schema
     declared = {f.name: f for f in RAW_SCHEMAS[name]}
-    header = csv_source.read_csv_text(spark, path).columns
-    return T.StructType([declared.get(c, T.StructField(c, T.StringType())) for c in header])
+    return T.StructType([declared.get(c, T.StructField(c, T.StringType())) for c in csv_source.csv_header(spark, path)])
 
 
 class RawTables:

@@ -126,9 +126,6 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
-# Tables with free text, whose CSV records may span lines.
-FREE_TEXT_TABLES = ("order_reviews",)
-
 
 def sql_type_name(data_type: T.DataType) -> str:
     """Lower-case SQL name of a type: 'string', 'bigint', 'int', 'decimal(12,2)', 'timestamp'."""

@@ -15,8 +15,8 @@ from orderlake.plans.incremental import gold_from_sums, refresh_order_gold
 from orderlake.plans.merge import merge_drops, read_cleaned, read_quarantined
 from orderlake.plans.pipeline import StageFailed, run_stages
 from orderlake.sources.bronze import check_source_schemas, land_bronze, read_bronze
-from orderlake.sources.csv import csv_roundtrip, land_inferred_csv, write_csv
-from orderlake.sources.schemas import ORDER_PAYMENTS, ORDER_REVIEWS, SELLERS, SHOP_ORDERS, SHOPPERS
+from orderlake.sources.csv import csv_roundtrip, land_inferred_csv, split_by_record_lines, write_csv
+from orderlake.sources.schemas import ORDER_PAYMENTS, ORDER_REVIEWS, RAW_SCHEMAS, SELLERS, SHOP_ORDERS, SHOPPERS
 from orderlake.sources.storage import new_run_dir
 
 
@@ -62,6 +62,28 @@ def test_csv_lands_by_header_name(spark):
     assert landed.where("ingested_at is null or source_file not like 'part-%'").count() == 0
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r", "\r\n"])
+def test_csv_lands_line_breaks_in_every_text_column(spark, line_break):
+    """One row of each table has them; a second file of the same table has none and stays splittable."""
+    run = new_run_dir(spark, "test_line_breaks")
+    rows = {}
+    for name, schema in RAW_SCHEMAS.items():
+        # Made-up text for the test.
+        broken = [f'{f.name}{line_break}"second" line{line_break}' if f.dataType.simpleString() == "string" else None for f in schema]
+        plain = ['say "hi"' if f.dataType.simpleString() == "string" else None for f in schema]
+        rows[name] = normalized_rows([broken, plain, plain])
+        write_csv(spark.createDataFrame([broken], schema), f"{run}/raw/{name}.csv")
+        write_csv(spark.createDataFrame([plain, plain], schema).coalesce(1), f"{run}/raw/{name}.csv", mode="append")
+    spanning, others = split_by_record_lines(spark, f"{run}/raw/sellers.csv")
+    assert len(spanning) == 1 and others
+    report = land_bronze(spark, f"{run}/raw", f"{run}/bronze", fmt="csv")
+    assert {tuple(r) for r in report.collect()} == {(name, 3, "ok") for name in RAW_SCHEMAS}
+    for name, schema in RAW_SCHEMAS.items():
+        landed = read_bronze(spark, f"{run}/bronze", name)
+        assert normalized_rows(landed.select(*schema.names).collect()) == rows[name]
+    assert landed.where("source_file like 'part-%' and ingested_at is not null").count() == 3
+
+
 def test_types_are_inferred_from_all_values(spark):
     # Made-up columns for the test.
     rows = [("01037", "7", "1", "2018-02-28", "2018-02-28 10:00:00", "true", "2018-02-30", None, "5"),
