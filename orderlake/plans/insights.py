@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.money import money_sum, rounded
+from orderlake.functions.places import EARTH_RADIUS_KM, distance_km
 from orderlake.functions.timestamps import utc_date, utc_month
 from orderlake.operators.joins import left_join_on_key
 from orderlake.operators.ranking import tile_scores
@@ -16,8 +17,6 @@ from orderlake.plans.orders import (
 from orderlake.sources.raw import RawTables
 from orderlake.sources.storage import new_run_dir, write_table
 
-EARTH_RADIUS_KM = 6371
-
 
 def review_score_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reviews per score and order status, with the share of the status's orders that have any.
@@ -129,15 +128,6 @@ def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _distance_km(a: str, b: str):
-    """Great-circle distance between two places with ``lat`` and ``lng`` in degrees."""
-    lat_a, lat_b = F.radians(f"{a}.lat"), F.radians(f"{b}.lat")
-    across = F.radians(F.col(f"{b}.lng") - F.col(f"{a}.lng"))
-    h = F.pow(F.sin((lat_b - lat_a) / 2), 2) + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin(across / 2), 2)
-    # Rounding can lift h just over 1; it is NULL when a place is.
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(h > 1, 1.0).otherwise(h)))
-
-
 def freight_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, mean freight and mean distance between each seller state and customer state.
 
@@ -160,7 +150,7 @@ def freight_by_route(spark: SparkSession, source_dir: str) -> DataFrame:
     return left_join_on_key(lines, sellers, "seller_id").groupBy("seller_state", "customer_state").agg(
         F.count("*").alias("lines"),
         F.avg(F.col("freight_value").cast("double")).alias("average_freight"),
-        F.round(F.avg(_distance_km("_from", "_to")), 2).alias("average_distance_km"),
+        F.round(F.avg(distance_km("_from", "_to")), 2).alias("average_distance_km"),
     )
 
 

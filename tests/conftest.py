@@ -50,7 +50,7 @@ def duck_views(folder: str):
 
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, "events"):
         path = os.path.join(folder, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
