@@ -13,6 +13,7 @@ from orderlake.plans import gold, orders
 from orderlake.sources.schemas import ORDER_PAYMENTS, SHOP_ORDERS
 from orderlake.sources.storage import new_run_dir
 from orderlake.streaming import orders as order_streams
+from orderlake.streaming import paid_orders as match_streams
 from orderlake.streaming import payments as payment_streams
 
 T0 = dt.datetime(2018, 1, 1, 8, 0, 0)
@@ -88,3 +89,31 @@ def test_payment_revenue_stream_counts_every_row_once(spark):
     got = payment_streams.read_payment_type_revenue(spark, f"{run}/rev")
     expected = gold.revenue_per_payment_type(spark.createDataFrame(part1 + part2, ORDER_PAYMENTS))
     assert normalized_rows(got.collect()) == normalized_rows(expected.collect())
+
+
+def test_payments_meet_their_orders_in_any_order(spark):
+    run = new_run_dir(spark, "test_stream_paid")
+    early = [("a", 1, "v", 1, Decimal("1.00")), ("b", 1, None, 1, None), ("b", 1, None, 1, None), ("lost", 1, "v", 1, Decimal("2.00"))]
+    late = [("a", 2, "v", 1, Decimal("3.00")), ("unknown", 1, "v", 1, Decimal("4.00")), (None, 1, "v", 1, Decimal("5.00"))]
+    first = [_row("a", "created", "2018-01-01 09:00:00", 2, 1)]
+    second = [_row("a", "delivered", "2018-01-01 09:00:00", 2, 9, "e.csv"), _row("b", "shipped", None, 3, 9, "e.csv"), _row("lost", "lost", None, 4, 9, "e.csv")]
+
+    def match():
+        match_streams.start_paid_orders(spark, f"{run}/out", f"{run}/payments", f"{run}/paid", f"{run}/paid_ckpt").awaitTermination()
+
+    def clean():
+        order_streams.start_order_cleaning(spark, f"{run}/orders", f"{run}/out", f"{run}/ckpt").awaitTermination()
+
+    _land(spark, early, ORDER_PAYMENTS, f"{run}/payments", 0)
+    match()  # no order has been cleaned yet
+    for number, orders_landed in enumerate((first, second)):
+        _land(spark, orders_landed, SHOP_ORDERS, f"{run}/orders", number)
+        clean()
+        match()
+    _land(spark, late, ORDER_PAYMENTS, f"{run}/payments", 1)
+    match()
+    match()
+    found = spark.read.parquet(f"{run}/paid").select("order_id", "order_status", "payment_sequential", "payment_value").collect()
+    assert normalized_rows(found) == normalized_rows(
+        [("a", "created", 1, 1.0), ("a", "created", 2, 3.0), ("b", "shipped", 1, None), ("b", "shipped", 1, None)]
+    )
