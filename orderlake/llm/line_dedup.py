@@ -175,20 +175,32 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     )
 
 
-def drop_lines(docs: DataFrame, repeated: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def drop_lines(
+    docs: DataFrame, repeated: DataFrame, id_column: str = "doc_id", text_column: str = "text", short_line_documents: int = 1
+) -> DataFrame:
     """``docs`` without these lines; documents of which no words are left go as well.
 
-    Documents that had no words to begin with stay, and so do all other columns.
+    ``repeated`` is a result of ``repeated_lines``. Lines of fewer than ``MIN_WORDS`` words, such as
+    ``Yes.`` or ``return x``, only go if they repeat in at least ``short_line_documents`` documents.
+    Documents that had no words to begin with stay, and so do all other columns, of whatever names.
     """
-    gone = repeated.groupBy(id_column).agg(F.collect_set("line").alias("_gone"))
-    lines = F.split(text_column, "\n", -1)
-    left = F.transform(
-        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone")), lambda i: F.get(lines, i)
-    )
-    text = F.when(F.col("_gone").isNull(), F.col(text_column)).otherwise(F.array_join(left, "\n"))
-    return (
-        docs.join(gone, id_column, "left")
-        .withColumn(text_column, text)
-        .where(F.col("_gone").isNull() | F.col(text_column).rlike(r"\S"))
-        .select(*docs.columns)
-    )
+    kept = ["kept_doc_id", "kept_line"]
+    documents = repeated.groupBy(*kept, id_column).agg(F.collect_set("line").alias("lines"))
+    common = documents.groupBy(*kept).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= short_line_documents).select(*kept, F.lit(True).alias("common"))
+    numbered = documents.join(common, kept, "left").select(F.col(id_column).alias("id"), F.explode("lines").alias("line"), F.coalesce("common", F.lit(False)).alias("common"))
+    gone = numbered.groupBy("id").agg(
+        F.collect_set("line").alias("all"), F.collect_set(F.when(F.col("common"), F.col("line"))).alias("common")
+    ).select("id", F.struct("all", "common").alias("gone"))
+
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    joined = docs.select(row).join(gone, F.col(f"row.`{id_column}`") == F.col("id"), "left")
+    text = F.col(f"row.`{text_column}`")
+
+    def stays(line: Column, k: Column) -> Column:
+        short = F.size(_line_words(line)) < MIN_WORDS
+        return ~F.array_contains("gone.all", k) | (short & ~F.array_contains("gone.common", k))
+
+    left = F.array_join(F.filter(F.split(text, "\n", -1), stays), "\n")
+    changed = joined.withColumn("left", F.when(F.col("gone").isNull(), text).otherwise(left))
+    changed = changed.where(F.col("gone").isNull() | F.col("left").rlike(r"\S"))
+    return changed.select(*[(F.col("left") if c == text_column else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])

@@ -103,6 +103,17 @@ def test_repeated_lines_keep_the_earliest(spark):
     assert left == {1: "a b c d e f\nshort line", 3: "z y x w v u\n", 5: None}
 
 
+def test_short_lines_stay_unless_many_documents_repeat_them(spark):
+    # Made-up chat answers; three documents repeat the footer, and one document repeats itself.
+    rows = [(k, f"Yes.\n{' '.join(words(8, k))}\nHome | Top") for k in range(4)] + [(9, "ok\nok\nok\nok\nok")]
+    docs = spark.createDataFrame(rows, DOC).selectExpr("*", "1 as gone", "2 as row", "3 as all", "4 as line")
+    docs = docs.union(spark.createDataFrame([(10, "Yes.", 1, 2, 3, 4)], docs.schema))
+    left = drop_lines(docs, repeated_lines(docs), short_line_documents=4)
+    assert left.columns == docs.columns
+    found = {r.doc_id: r.text for r in left.collect()}
+    assert found == {0: rows[0][1], **{k: rows[k][1].removeprefix("Yes.\n") for k in range(1, 4)}, 9: rows[4][1]}
+
+
 def test_repetitive_lines_within_one_word(spark):
     # Two have 65 and 66 words. The last one shares its first half with the first line.
     lines = ["ha " * 5, "ha " * 7, "ha " * 8, "0 1 0 0 1 1", "0 0 1 1 0 1", "0 1 0 0 1 0", "1 2 " * 32 + "5", "1 2 " * 32 + "5 5"]
