@@ -18,6 +18,9 @@ from orderlake.llm.queries import word_tokenizer
 from orderlake.llm.toxicity import fit_severity, graded_labels, toxicity
 from orderlake.sources.storage import new_run_dir
 
+# As many documents make a short line boilerplate.
+SHORT_LINE_DOCUMENTS = 100
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones doesn't find toxic."""
@@ -27,8 +30,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that an earlier one has; those of which nothing is left go."""
-    left = drop_lines(docs, repeated_lines(docs))
+    """Documents without lines that an earlier one has; those of which nothing is left go.
+
+    Short lines stay unless very many documents repeat them: answers and code are full of them.
+    """
+    left = drop_lines(docs, repeated_lines(docs), short_line_documents=SHORT_LINE_DOCUMENTS)
     size = F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text"))
     return left.withColumn("n_chars", size.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
