@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.word_hashes import rolling_hashes, text_chunks
+from orderlake.llm.workers import releasing
 
 PIECE = 12
 BLOCK_BYTES = 8_000_000
@@ -139,6 +140,6 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, id_column: str =
                         yield pa.RecordBatch.from_arrays(columns, [id_column, "item_id", "edits", "passage"])
                     row += len(offsets) - 1
 
-        part = docs.select(id_column, text_column).mapInArrow(scan, f"`{id_column}` {kind}, item_id long, edits int, passage string")
+        part = docs.select(id_column, text_column).mapInArrow(releasing(scan), f"`{id_column}` {kind}, item_id long, edits int, passage string")
         found = part if found is None else found.union(part)
     return found

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.components import connected_components
 from orderlake.llm.word_hashes import mix, shingle_sets
+from orderlake.llm.workers import releasing
 from orderlake.sources.storage import new_run_dir
 
 MISS_CHANCE = 1e-5
@@ -225,7 +226,7 @@ def near_duplicates(
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
 
     texts.mapInArrow(
-        lambda batches: _sketch(batches, shingle_words, min_percent),
+        releasing(lambda batches: _sketch(batches, shingle_words, min_percent)),
         "id long, n_shingles long, set_sum long, set_xor long, bands array<long>",
     ).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
@@ -257,7 +258,7 @@ def near_duplicates(
         .select("group", "slice", "guest", "id", "text")
         .repartition("group", "slice")
         .sortWithinPartitions("group", "slice", "guest")
-        .mapInArrow(lambda batches: _confirm(batches, shingle_words, min_percent), "a long, b long")
+        .mapInArrow(releasing(lambda batches: _confirm(batches, shingle_words, min_percent)), "a long, b long")
     )
     components = connected_components(links).withColumnRenamed("node", "first_id")
     component = F.coalesce("component", "first_id")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.tokens import WordTokenizer
+from orderlake.llm.workers import releasing
 from orderlake.sources.storage import new_run_dir
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long"
@@ -56,7 +57,7 @@ def token_pieces(
         names = ["doc_id", "start", "length", "ids", "doc_tokens"]
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    return docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(cut, PIECES)
+    return docs.select(F.col(id_column).cast("long"), F.col(text_column)).mapInArrow(releasing(cut), PIECES)
 
 
 def packing_patterns(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:

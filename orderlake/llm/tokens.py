@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from orderlake.llm.word_hashes import hash_words, text_chunks
 
-MAX_KEPT_IDS = 8_000_000
+MAX_KEPT_IDS = 2_000_000
 _STOP = np.zeros(256, bool)
 _STOP[[0x2C, 0x2E]] = True
 _ALNUM = np.zeros(256, bool)

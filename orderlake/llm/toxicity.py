@@ -18,11 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.word_hashes import hash_words, mix, text_chunks
+from orderlake.llm.workers import release_memory, releasing
 from orderlake.sources.storage import new_run_dir
 
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 512
 BEGINNING = 6
+# Workers stay around between stages, so runs of texts are kept small.
+CHUNK_BYTES = 1 << 18
 _PLAIN = np.full(256, 0x20, np.uint8)
 for _span in (range(0x30, 0x3A), range(0x61, 0x7B), range(0x80, 0x100)):
     _PLAIN[list(_span)] = list(_span)
@@ -47,7 +50,7 @@ def text_features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
     Case and punctuation don't count. The first ``BEGINNING`` bytes of a longer word are a
     feature too; it comes once for each distinct word that begins so.
     """
-    for _, data, offsets in text_chunks(texts):
+    for _, data, offsets in text_chunks(texts, CHUNK_BYTES):
         data = _PLAIN[data]
         words = hash_words(data, offsets)
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
@@ -63,9 +66,10 @@ def text_features(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray
         yield len(offsets) - 1, text[order], hashes[order]
 
 
-def _values(texts: int, features: int, text: np.ndarray, feature: np.ndarray) -> np.ndarray:
-    counts = np.bincount(text * features + feature, minlength=texts * features)
-    return np.log2(1 + counts).astype(np.float32).reshape(texts, features)
+def _values(features: int, text: np.ndarray, feature: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, feature and value of each feature that a text has."""
+    cells, counts = np.unique(text * features + feature, return_counts=True)
+    return cells // features, cells % features, np.log2(1 + counts).astype(np.float32)
 
 
 def _feature_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +122,7 @@ def fit_severity(examples: DataFrame, max_features: int = MAX_FEATURES) -> Sever
     The examples are fitted in the driver, so the caller bounds them: 20,000 take 40 MB.
     """
     path = f"{new_run_dir(examples.sparkSession, 'toxicity')}/features"
-    examples.select("grade", "text").mapInArrow(_feature_lists, "grade int, features array<long>").write.parquet(path)
+    examples.select("grade", "text").mapInArrow(releasing(_feature_lists), "grade int, features array<long>").write.parquet(path)
     stored = examples.sparkSession.read.parquet(path)
     features = _informative_features(stored, max_features)
     if not len(features) or not stored.where("grade > 0").head(1):
@@ -128,7 +132,10 @@ def fit_severity(examples: DataFrame, max_features: int = MAX_FEATURES) -> Sever
     lists = table["features"].combine_chunks()
     text = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
     found = np.searchsorted(features, lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64))
-    return SeverityModel(features, *fit_thresholds(_values(len(lists), len(features), text, found), table["grade"].to_numpy()))
+    has, feature, value = _values(len(features), text, found)
+    x = np.zeros((len(lists), len(features)), np.float32)
+    x[has, feature] = value
+    return SeverityModel(features, *fit_thresholds(x, table["grade"].to_numpy()))
 
 
 def graded_labels(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
@@ -172,8 +179,10 @@ def toxicity(text: Column | str, model: SeverityModel | None, min_chance: float
         for n, text, hashes in text_features(texts) if model else ():
             at = np.minimum(np.searchsorted(model.features, hashes), len(model.features) - 1)
             hit = model.features[at] == hashes
-            chances = model.above(_values(n, len(model.features), text[hit], at[hit]) @ model.weights)
+            has, feature, value = _values(len(model.features), text[hit], at[hit])
+            chances = model.above(np.bincount(has, value * model.weights[feature], n))
             above.append(np.where(np.bincount(text, minlength=n)[:, None] > 0, chances, 0))
+        release_memory()
         above = np.concatenate(above)
         columns = [above.sum(1), above[:, 0], (above >= 0.5).sum(1).astype(np.int32), above[:, 0] >= min_chance]
         return pa.StructArray.from_arrays(list(map(pa.array, columns)), ["severity", "toxic_chance", "grade", "toxic"])
