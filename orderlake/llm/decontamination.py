@@ -3,8 +3,10 @@
 Texts are compared in lower case with every run of white space and ASCII punctuation as one
 space. An item is cut into pieces of ``PIECE`` bytes, and the number of edits allowed is one
 less than the number of pieces, so that in any match at least one piece is left whole. A
-rolling hash finds whole pieces in documents. Around each one, Myers' bit-parallel algorithm
-gives the smallest number of edits between the item and any passage there.
+rolling hash finds whole pieces in documents. A passage with that few edits also has most of the
+item's runs of ``GRAM`` bytes, as an edit spoils at most ``GRAM`` of them. So places that only share
+a phrase are left out by a count of such runs, for all places at once. Around each of the others,
+Myers' bit-parallel algorithm gives the smallest number of edits between the item and any passage.
 """
 
 from __future__ import annotations
@@ -17,12 +19,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.tokens import spread
 from orderlake.llm.word_hashes import rolling_hashes, text_chunks
 from orderlake.llm.workers import releasing
 
 PIECE = 12
 BLOCK_BYTES = 8_000_000
+MAX_CELLS = 500_000
 _BITS = 22
+GRAM, _GRAM_BITS = 4, 11
 _PLAIN = np.full(256, 0x20, np.uint8)
 for _span in (range(0x30, 0x3A), range(0x61, 0x7B), range(0x80, 0x100)):
     _PLAIN[list(_span)] = list(_span)
@@ -64,6 +69,13 @@ def fewest_edits(item: bytes, text: bytes) -> tuple[int, int]:
     return best, end
 
 
+def gram_codes(data: np.ndarray) -> np.ndarray:
+    """A small hash of the ``GRAM`` bytes that begin at each position, as far as there are so many."""
+    wide = data.astype(np.uint32)
+    runs = sum(wide[k : max(k, len(wide) - GRAM + 1 + k)] << np.uint32(8 * k) for k in range(GRAM))
+    return (runs * np.uint32(0x9E3779B1)) >> np.uint32(32 - _GRAM_BITS)
+
+
 class ItemIndex:
     """Benchmark items by the hashes of their pieces."""
 
@@ -75,9 +87,31 @@ class ItemIndex:
         hashes = rolling_hashes(np.frombuffer(pieces, np.uint8), PIECE)[::PIECE]
         order = np.argsort(hashes, kind="stable")
         self.hashes, self.places = hashes[order], np.array(places, np.int64).reshape(-1, 2)[order]
+        self.sizes = np.array([len(i) for i in self.items], np.int64)
+        self.grams = np.zeros((len(self.items), 1 << _GRAM_BITS >> 3), np.uint8)
+        for k, item in enumerate(self.items):
+            codes = np.unique(gram_codes(np.frombuffer(item, np.uint8)))
+            np.bitwise_or.at(self.grams[k], codes >> 3, (1 << (codes & 7)).astype(np.uint8))
         self.seen = np.zeros(1 << _BITS, bool)
         self.seen[self.hashes >> np.uint64(64 - _BITS)] = True
 
+    def likely(self, codes: np.ndarray, item: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Whether ``codes`` from ``begin`` to ``end`` hold enough runs of bytes of the item."""
+        needed = self.sizes[item] - GRAM + 1 - GRAM * np.maximum(self.sizes[item] // PIECE - 1, 0)
+        enough = np.zeros(len(item), bool)
+        ends = np.cumsum(np.maximum(end - begin, 0))
+        first = 0
+        while first < len(item):
+            done = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, done + MAX_CELLS, "right")))
+            widths = np.maximum(end[first:last] - begin[first:last], 0)
+            at = codes[spread(begin[first:last], widths)]
+            of = np.repeat(np.arange(last - first), widths)
+            held = self.grams[item[first:last][of], at >> 3] >> (at & 7).astype(np.uint8) & 1
+            enough[first:last] = np.bincount(of, held, last - first) >= needed[first:last]
+            first = last
+        return enough
+
     def matches(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, bytes]]:
         """(text number, item number, edits, passage) of the items found in a run of texts."""
         if not len(self.hashes) or len(data) < PIECE:
@@ -91,9 +125,13 @@ class ItemIndex:
         at, (item, piece_at) = np.repeat(near, counts), self.places[entry].T
         text = np.searchsorted(offsets, at, "right") - 1
         # Pieces of one match lie on nearly the same diagonal; one look there is enough.
-        sizes = np.array([len(i) for i in self.items])
+        sizes = self.sizes
         slack = sizes[item] // PIECE
         start = at - piece_at
+        codes = gram_codes(data)
+        begin, end = np.maximum(offsets[text], start - slack), np.minimum(offsets[text + 1], start + sizes[item] + 2 * slack)
+        kept = self.likely(codes, item, begin, np.minimum(end - GRAM + 1, len(codes)))
+        text, item, start, slack = text[kept], item[kept], start[kept], slack[kept]
         order = np.lexsort((start, item, text))
         last, best = (-1, -1, 0), {}
         for k in order.tolist():

@@ -21,7 +21,7 @@ _ALNUM = np.zeros(256, bool)
 _ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
 
 
-def _spread(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def spread(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The positions firsts[i] .. firsts[i] + counts[i] - 1 of all i, in order."""
     ends = np.cumsum(counts)
     return np.repeat(firsts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
@@ -90,7 +90,7 @@ class WordTokenizer:
                 self._learn(hashes, [raw[a:b].decode() for a, b in spans])
                 at = np.searchsorted(self.words, words.hashes)
             counts = self.counts[at]
-            ids = self.ids[_spread(self.first[at], counts)]
+            ids = self.ids[spread(self.first[at], counts)]
             ends = np.concatenate([[0], np.cumsum(counts)])[words.first]
             for a, b in zip(ends[:-1], ends[1:], strict=True):
                 yield ids[a:b]

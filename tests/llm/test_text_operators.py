@@ -6,11 +6,13 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from orderlake.llm.chat_format import format_conversations, loss_text, parsed_turns
-from orderlake.llm.decontamination import fewest_edits, find_benchmark_items
+from orderlake.llm import decontamination
+from orderlake.llm.decontamination import ItemIndex, fewest_edits, find_benchmark_items, plain_texts
 from orderlake.llm.fingerprints import containment, distinct_shingles, fingerprint, merge_fingerprints, resemblance
 from orderlake.llm.licences import licence_statements
 from orderlake.llm.line_dedup import drop_lines, repeated_lines
@@ -168,6 +170,54 @@ def test_benchmark_items_with_edits(spark):
     assert {(r.doc_id, r.item_id, r.edits > 0) for r in found} == {(1, 7, False), (2, 7, True)}
 
 
+def plain_leaks(texts: dict[int, str], items: dict[int, str]) -> dict:
+    """Fewest edits of each item in each text, if it has fewer than one per 12 bytes."""
+    found = {}
+    for d, text in texts.items():
+        for i, item in items.items():
+            row = [0] * (len(text) + 1)
+            for a in item:
+                above, row = row, [row[0] + 1]
+                for k, b in enumerate(text):
+                    row.append(min(above[k] + (a != b), above[k + 1] + 1, row[k] + 1))
+            if min(row) < len(item) // 12:
+                found[d, i] = min(row)
+    return found
+
+
+def test_benchmark_leaks_equal_plain_version(spark):
+    """Items that share a phrase, texts with items edited up to and over the limit, and both ends of a text."""
+    rng = random.Random(8)
+    phrase = " ".join(words(3, 50))
+    items = {k: f"{phrase} {' '.join(words(rng.randrange(1, 12), 60 + k))}" for k in range(12)}
+    texts = {}
+    for d in range(90):
+        text = list(items[d % 12])
+        for _ in range(rng.randrange(0, 2 + len(text) // 12)):
+            at = rng.randrange(len(text))
+            text[at : at + rng.randrange(2)] = rng.choice(["", "q", "z"])
+        parts = [" ".join(words(rng.randrange(4), 200 + d)), "".join(text), " ".join(words(rng.randrange(4), 300 + d))]
+        texts[d] = re.sub(" +", " ", " ".join(parts)).strip()
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = find_benchmark_items(spark.createDataFrame(list(texts.items()), DOC), benchmark).collect()
+    expected = plain_leaks(texts, items)
+    assert {(r.doc_id, r.item_id): r.edits for r in found} == expected and 40 < len(expected) < 90
+
+
+def test_texts_that_share_a_phrase_with_many_items_are_left_out_at_once():
+    phrase = " ".join(words(4, 70))
+    index = ItemIndex(list(range(800)), [f"{phrase} {' '.join(words(40, 1000 + k))}" for k in range(800)])
+    texts = pa.array([f"{' '.join(words(30, 3000 + k))} {phrase} {' '.join(words(60, 5000 + k))}" for k in range(200)])
+    edits = []
+    looked = decontamination.fewest_edits
+    decontamination.fewest_edits = lambda item, text: edits.append(1) or looked(item, text)
+    try:
+        assert not [m for data, offsets in plain_texts(texts) for m in index.matches(data, offsets)]
+    finally:
+        decontamination.fewest_edits = looked
+    assert len(edits) < 200
+
+
 def test_repeated_passages_have_exact_ends(spark):
     shared = words(55, 9)
     rows = [(1, " ".join(words(70, 10) + shared + words(30, 11))), (2, " ".join(shared + words(90, 12))), (3, " ".join(words(200, 13))), (4, None)]
