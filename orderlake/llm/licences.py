@@ -1,157 +1,171 @@
 """Licence statements in documents, by a trained paragraph classifier.
 
-Paragraphs are the lines of a text. A multinomial logistic regression on hashed words and
-word pairs tells licence families and ``unknown`` apart. It's trained on the statements
-below with words dropped and put in ordinary paragraphs, against ordinary paragraphs. A
-family counts only if its probability exceeds what unknown paragraphs held out of training
-reach, and if the paragraph has most words of one of the family's statements.
-
-Paragraphs that lack too many words of every statement couldn't pass that comparison, so they
-are unknown before the classifier runs.
+Paragraphs are the lines of a text, read in windows of ``WINDOW`` words that overlap by half, so a
+statement counts the same in a long paragraph as on a line of its own. A multinomial logistic
+regression on hashed words and word pairs tells licence families and ``unknown`` apart in every window.
+It's trained on licence names in the phrases that announce them, on sentences of licence texts, both
+bare and inside ordinary text, and, as unknown, on ordinary text and on those phrases without a name.
+
+A family counts only if its probability exceeds what unknown windows held out of training reach.
+The wording then confirms it: the window must have the words of one of the family's names, or
+most words of one of its sentences.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.sources.storage import new_run_dir
 
-# How common licences are stated in texts.
-STATEMENTS = {
-    "apache-2.0": [
-        "Licensed under the Apache License, Version 2.0",
-        "you may not use this file except in compliance with the Apache License",
-    ],
-    "bsd": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "Released under the BSD 3-Clause License",
-    ],
-    "cc-by": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "cc-by-nc": [
-        "Licensed under CC BY-NC 4.0",
-        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "cc-by-sa": [
-        "Licensed under CC BY-SA 4.0",
-        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
-    "gpl": [
-        "licensed under the GNU General Public License, version 3",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License",
-    ],
-    "mit": [
-        "Released under the MIT License",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    ],
-    "mpl-2.0": ["subject to the terms of the Mozilla Public License, version 2.0"],
-    "proprietary": ["Copyright. All rights reserved", "may not be reproduced without prior written permission"],
-    "public-domain": ["dedicated to the public domain under the CC0 1.0 Universal licence"],
+# Names of each family, as licence notices, headings and file headers write them.
+NAMES = {
+    "agpl": ["GNU Affero General Public License", "AGPL", "AGPLv3", "AGPL-3.0"],
+    "apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache-2.0", "Apache 2.0"],
+    "bsd": ["BSD 3-Clause License", "BSD 2-Clause License", "BSD-3-Clause", "BSD License"],
+    "cc-by": ["CC BY 4.0", "CC-BY-3.0", "Creative Commons Attribution 4.0 International License"],
+    "cc-by-nc": ["CC BY-NC 4.0", "CC-BY-NC-3.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "cc-by-sa": ["CC BY-SA 4.0", "CC-BY-SA-3.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
+    "gpl": ["GNU General Public License, version 3", "GNU General Public License", "GNU GPL", "GPL", "GPLv2", "GPLv3", "GPL-3.0"],
+    "lgpl": ["GNU Lesser General Public License, version 2.1", "GNU Lesser General Public License", "LGPL", "LGPLv3", "LGPL-2.1"],
+    "mit": ["MIT License", "MIT Licence", "MIT"],
+    "mpl-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License", "MPL 2.0", "MPL-2.0"],
+    "public-domain": ["CC0 1.0 Universal", "CC0-1.0", "Unlicense"],
+}
+# Sentences by which a licence text or notice is known without its name.
+SENTENCES = {
+    "apache-2.0": ["you may not use this file except in compliance with the License"],
+    "bsd": ["Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "gpl": ["you can redistribute it and/or modify it under the terms of the GNU General Public License"],
+    "lgpl": ["you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License"],
+    "mit": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software"],
+    "proprietary": ["All rights reserved", "may not be reproduced without prior written permission"],
+    "public-domain": ["dedicated to the public domain", "This is free and unencumbered software released into the public domain"],
 }
-SIGNAL_WORDS = r"(?i)licen[cs]e|copyright|permission|permitted|redistribut|public domain"
+# What stands around a name. A name of one word means nothing without one of these.
+PHRASES = [
+    "Released under the {}", "Licensed under the {}", "This work is licensed under the {}", "Available under {}",
+    "distributed under the terms of the {}", "SPDX-License-Identifier: {}", "License: {}", "{} license", "subject to the {}",
+]
+ANNOUNCING = ["licence", "license", "licensed", "released", "available", "distributed", "terms", "spdx", "subject", "copyright"]
 UNKNOWN = "unknown"
+FAMILIES = [*sorted({*NAMES, *SENTENCES}), UNKNOWN]
 MAX_ORDINARY = 4_000
+WINDOW = 24
 MIN_SHARE = 0.75
 
 
 def _words(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+)"), F.lit(1)))
-
-
-def _near_statement(text: Column) -> Column:
-    """Whether a text has ``MIN_SHARE`` of the words of any statement."""
-    statements = [_words(F.lit(s)) for all_ in STATEMENTS.values() for s in all_]
-    # The words that count are worked out once, as the only element of an array.
-    known = F.array(F.array_intersect(_words(text), F.flatten(F.array(*statements))))
+    return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+)"), F.lit(1))
 
-    def near(words: Column) -> Column:
-        return reduce(or_, (F.size(F.array_intersect(s, words)) / F.size(s) >= MIN_SHARE for s in statements))
 
-    return F.exists(known, near)
+def _windows(words: Column) -> Column:
+    """Runs of ``WINDOW`` words, each beginning in the middle of the one before; one for a short text."""
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - WINDOW // 2), F.lit(WINDOW // 2))
+    return F.transform(starts, lambda start: F.slice(words, start, WINDOW))
 
 
-def _paragraphs(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    lines = F.posexplode(F.split(text_column, "\n", -1)).alias("paragraph", "text")
-    return docs.select(F.col(id_column).alias("doc_id"), lines)
+def _table(docs: DataFrame, rows: list[tuple[str, str]]) -> DataFrame:
+    return docs.sparkSession.createDataFrame(rows, "family string, text string")
 
 
-def _statements(docs: DataFrame) -> DataFrame:
-    rows = [F.struct(F.lit(f).alias("family"), F.lit(s).alias("statement")) for f, all_ in STATEMENTS.items() for s in all_]
-    return docs.sparkSession.range(1).select(F.inline(F.array(*rows)))
+def training_windows(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """(words, family, held_out): licence statements, bare and inside ordinary text, and unknown windows.
 
-
-def training_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(text, family, held_out) made from the statements and ordinary paragraphs of ``docs``.
-
-    At most ``MAX_ORDINARY`` documents give their first line without a signal word or most of a
-    statement, those with the lowest hash of their id. They and single words of statements are unknown.
+    Ordinary text is a paragraph each of at most ``MAX_ORDINARY`` documents, those with the lowest
+    hash of their id; paragraphs with a word of ``ANNOUNCING``, or with ``reserved``, may state a
+    licence and are passed over.
     """
-    lines = F.split(text_column, "\n")
-    first = F.get(F.filter(lines, lambda p: ~p.rlike(SIGNAL_WORDS) & (F.length(p) > 0) & ~_near_statement(p)), F.lit(0))
-    chosen = docs.select(id_column).orderBy(F.xxhash64(id_column), id_column).limit(MAX_ORDINARY)
-    ordinary = docs.join(F.broadcast(chosen), id_column, "left_semi").select(F.substring(first, 1, 300).alias("text")).where("text is not null")
-    path = f"{new_run_dir(docs.sparkSession, 'licences')}/ordinary"
-    ordinary.write.parquet(path)
-    ordinary = docs.sparkSession.read.parquet(path)
-    copies = _statements(docs).select("*", F.explode(F.sequence(F.lit(1), F.lit(40))).alias("n"))
-    kept = F.filter(F.split("statement", " "), lambda w: F.pmod(F.xxhash64(w, F.col("n")), F.lit(10)) > 0)
-    tail = F.when(F.col("n") % 2 == 0, F.lit("")).otherwise(F.concat(F.lit(" version "), F.col("n").cast("string")))
-    stated = copies.select(F.concat(F.array_join(kept, " "), tail).alias("text"), "family")
-    lone = copies.where("n <= 8").select(
-        F.coalesce(F.get(F.split("statement", " "), F.col("n") - 1), F.lit("")).alias("text"), F.lit(UNKNOWN).alias("family")
+    folder = new_run_dir(docs.sparkSession, "licences")
+    docs.select(id_column, text_column).orderBy(F.xxhash64(id_column), id_column).limit(MAX_ORDINARY).select(
+        F.explode(F.split(text_column, "\n", -1)).alias("text")
+    ).write.parquet(f"{folder}/chosen")
+    signals = F.array(*map(F.lit, [*ANNOUNCING, "reserved", "permission", "permitted", "domain"]))
+    ordinary = docs.sparkSession.read.parquet(f"{folder}/chosen").select(_words(F.col("text")).alias("words"))
+    ordinary = ordinary.where((F.size("words") > 0) & ~F.arrays_overlap("words", signals)).select(F.explode(_windows(F.col("words"))).alias("words"))
+    ordinary.withColumn("n", F.row_number().over(Window.orderBy(F.xxhash64("words"), "words"))).where(F.col("n") <= 2 * MAX_ORDINARY).write.parquet(f"{folder}/ordinary")
+    ordinary = docs.sparkSession.read.parquet(f"{folder}/ordinary")
+
+    named = [(f, p.format(n)) for f, names in NAMES.items() for n in names for p in PHRASES]
+    named += [(f, n) for f, names in NAMES.items() for n in names if {" ", "-"} & {*n}]
+    stated = named + [(f, s) for f, all_ in SENTENCES.items() for s in all_ for _ in PHRASES]
+    empty = [(UNKNOWN, p.format(w)) for p in PHRASES for w in ("", "bridge", "new", "driving", "name of the", "government", "fishing", "first")]
+    lone = [(UNKNOWN, w) for w in ("mit", "by", "by 4 0", "public", "general public", "rights", "all", "apache", "version 2 0", "license", "licence", "free of charge", "rights of way")]
+    texts = _table(docs, stated + [(f, t) for f, t in empty + lone for _ in range(4)])
+    # Each text comes bare, and with ordinary words before and after it.
+    copies = texts.select("family", _words(F.col("text")).alias("own"), F.explode(F.sequence(F.lit(0), F.lit(7))).alias("copy"))
+    copies = copies.withColumn("n", F.row_number().over(Window.orderBy("family", "copy", "own")))
+    around = ordinary.select("n", F.col("words").alias("around"))
+    room = F.when(F.col("copy") < 2, 0).otherwise(F.greatest(F.lit(0), WINDOW - F.size("own")))
+    before = F.pmod(F.xxhash64("n"), room + 1).cast("int")
+    mixed = copies.join(around, "n", "left").withColumn("around", F.coalesce("around", F.array().cast("array<string>"))).select(
+        "family", F.concat(F.slice("around", 1, before), "own", F.slice("around", before + 1, room - before)).alias("words")
     )
-    rows = stated.union(lone).union(ordinary.select("text", F.lit(UNKNOWN)))
-    return rows.withColumn("held_out", F.pmod(F.xxhash64("text", "family"), F.lit(4)) == 0)
+    rows = mixed.union(ordinary.select(F.lit(UNKNOWN), "words"))
+    return rows.withColumn("held_out", F.pmod(F.xxhash64("words", "family"), F.lit(4)) == 0)
 
 
-def fit_licences(examples: DataFrame) -> tuple[PipelineModel, list[str], float]:
-    """The classifier, its families in order, and the probability that a family must exceed."""
-    families = [*sorted(STATEMENTS), UNKNOWN]
-    number = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
+def fit_licences(examples: DataFrame) -> tuple[PipelineModel, float]:
+    """The classifier, and the probability that a family must exceed."""
+    number = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")).cast("double") - 1
     rows = examples.withColumn("label", number)
     steps = [
-        RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+"),
         NGram(n=2, inputCol="words", outputCol="pairs"),
-        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=1 << 12, binary=True),
-        HashingTF(inputCol="pairs", outputCol="pair_counts", numFeatures=1 << 12, binary=True),
+        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=1 << 13, binary=True),
+        HashingTF(inputCol="pairs", outputCol="pair_counts", numFeatures=1 << 13, binary=True),
         VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="features"),
-        LogisticRegression(regParam=1e-3, maxIter=40),
+        LogisticRegression(regParam=1e-4, maxIter=60),
     ]
     model = Pipeline(stages=steps).fit(rows.where("not held_out"))
-    chances = vector_to_array("probability")
     unknown = model.transform(rows.where(F.col("held_out") & (F.col("family") == UNKNOWN)))
-    known = F.array_max(F.slice(chances, 1, len(families) - 1))
-    reached = unknown.agg(F.max(known)).first()[0] or 0.0
-    return model, families, max(0.3, min(0.9, reached))
+    known = F.array_max(F.slice(vector_to_array("probability"), 1, len(FAMILIES) - 1))
+    reached = unknown.agg(F.percentile_approx(known, 0.999)).first()[0] or 0.0
+    return model, max(0.3, min(0.5, reached))
+
+
+def _wording(words: Column, family: Column) -> Column:
+    """The largest part of the words of one of the family's names or sentences that ``words`` has.
+
+    A name must be there whole, and one of a single word needs an announcing word beside it.
+    """
+    rows = []
+    for name in FAMILIES[:-1]:
+        names = [F.struct(_words(F.lit(n)).alias("words"), F.lit(1.0).alias("needed")) for n in NAMES.get(name, ())]
+        sentences = [F.struct(_words(F.lit(s)).alias("words"), F.lit(MIN_SHARE).alias("needed")) for s in SENTENCES.get(name, ())]
+        rows.append(F.struct(F.lit(name).alias("family"), F.array(*names, *sentences).alias("forms")))
+    forms = F.get(F.filter(F.array(*rows), lambda r: r["family"] == family), F.lit(0))["forms"]
+    announced = F.arrays_overlap(words, F.array(*map(F.lit, ANNOUNCING)))
+
+    def share(form: Column) -> Column:
+        own = F.array_distinct(form["words"])
+        # Versions differ, so numbers don't count.
+        own = F.filter(own, lambda w: ~w.rlike(r"^\d+$"))
+        part = F.size(F.array_intersect(own, words)) / F.size(own)
+        return F.when((part >= form["needed"]) & ((F.size(own) > 1) | announced), part).otherwise(0.0)
+
+    return F.array_max(F.transform(forms, share))
 
 
 def licence_statements(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Each paragraph that states a licence: ``doc_id``, ``paragraph``, ``family``, ``chance``, ``share``, ``text``.
 
-    Paragraphs are numbered from 0. ``chance`` is the classifier's probability and ``share``
-    the part of the nearest statement's words that the paragraph has. NULL and empty texts
-    have no statements; repeated documents have theirs each.
+    Paragraphs are numbered from 0; one that states several licences has a row for each family.
+    ``chance`` is the classifier's highest probability and ``share`` the part of the words of a name
+    or sentence of the family that the paragraph has. NULL and empty texts have no statements, and a
+    repeated document counts once. Other columns aren't read. An empty table gives no rows.
     """
-    model, families, limit = fit_licences(training_paragraphs(docs, id_column, text_column))
-    near = _paragraphs(docs, id_column, text_column).where(_near_statement(F.col("text")))
-    chances = vector_to_array("probability")
-    family = F.get(F.array(*map(F.lit, families)), F.col("prediction").cast("int"))
-    judged = model.transform(near).select(
-        "doc_id", "paragraph", "text", family.alias("family"), F.array_max(chances).alias("chance")
+    model, limit = fit_licences(training_windows(docs, id_column, text_column))
+    lines = docs.select(F.col(id_column).alias("doc_id"), F.posexplode(F.split(text_column, "\n", -1)).alias("paragraph", "text"))
+    windows = lines.select("*", F.explode(_windows(_words(F.col("text")))).alias("words")).where(F.size("words") > 0)
+    judged = model.transform(windows).select(
+        "doc_id", "paragraph", "text", "words", F.get(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int")).alias("family"),
+        F.array_max(vector_to_array("probability")).alias("chance"),
     )
     likely = judged.where((F.col("family") != UNKNOWN) & (F.col("chance") > limit))
-    own = F.array(*(F.struct(F.lit(f).alias("family"), F.array(*(F.lit(s) for s in all_)).alias("all")) for f, all_ in STATEMENTS.items()))
-    named = F.get(F.filter(own, lambda s: s["family"] == F.col("family")), F.lit(0))["all"]
-    words = likely.withColumn("words", _words(F.col("text"))).withColumn("statements", named)
-    share = F.array_max(
-        F.transform("statements", lambda s: F.size(F.array_intersect(_words(s), F.col("words"))) / F.size(_words(s)))
-    )
-    confirmed = words.withColumn("share", share).where(F.col("share") >= MIN_SHARE)
-    return confirmed.select(F.col("doc_id").alias(id_column), "paragraph", "family", "chance", "share", "text")
+    confirmed = likely.withColumn("share", _wording(F.col("words"), F.col("family"))).where("share > 0")
+    found = confirmed.groupBy("doc_id", "paragraph", "family").agg(F.max("chance").alias("chance"), F.max("share").alias("share"), F.first("text").alias("text"))
+    return found.withColumnRenamed("doc_id", id_column)

@@ -8,13 +8,14 @@ import re
 
 import pyarrow as pa
 import pytest
+from pyspark.ml.functions import vector_to_array
 
 import corpus_pipeline
 from orderlake.llm.chat_format import format_conversations, loss_text, parsed_turns
 from orderlake.llm import decontamination
 from orderlake.llm.decontamination import ItemIndex, fewest_edits, find_benchmark_items, plain_texts
 from orderlake.llm.fingerprints import containment, distinct_shingles, fingerprint, merge_fingerprints, resemblance
-from orderlake.llm.licences import licence_statements
+from orderlake.llm.licences import FAMILIES, UNKNOWN, fit_licences, licence_statements, training_windows
 from orderlake.llm.line_dedup import drop_lines, repeated_lines
 from orderlake.llm.near_duplicates import near_duplicates
 from orderlake.llm.packing import pack_documents, packing_patterns
@@ -260,18 +261,39 @@ def test_fingerprints_merge_and_estimate(spark):
     assert merged.where("g = 3").first().fingerprint == ""
 
 
-def test_licence_statements(spark):
-    rows = [(k, " ".join(words(12, k))) for k in range(10, 200)]
-    rows += [(1, "x y\nReleased under the MIT License."), (2, "the driving licence was lost"), (3, None)]
-    found = licence_statements(spark.createDataFrame(rows, DOC)).collect()
-    assert [(r.doc_id, r.paragraph, r.family) for r in found] == [(1, 1, "mit")]
-
-
-def test_licence_statements_without_the_word_licence(spark):
-    rows = [(k, " ".join(words(12, k)) + "\nAll rights reserved.") for k in range(10, 200)]
-    rows += [(1, "Available under CC BY 4.0"), (2, "all rights of way")]
-    found = licence_statements(spark.createDataFrame(rows, DOC)).collect()
-    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(1, 0, "cc-by"), *((k, 1, "proprietary") for k in range(10, 200))}
+# Made-up notices in the usual wording, and sentences that only sound like one.
+NOTICES = {
+    "MIT License": "mit",
+    "Released under the MIT License.": "mit",
+    "SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+    "Released under the GPL": "gpl",
+    "CC BY-SA 3.0": "cc-by-sa",
+    "Available under CC BY 4.0": "cc-by",
+    "All rights reserved.": "proprietary",
+    "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published": "lgpl",
+    " ".join(words(120, 3)) + " Released under the MIT License. " + " ".join(words(50, 4)): "mit",
+}
+NO_NOTICES = ["the driving licence was lost", "all rights of way", "Mit.", "released under pressure", "general public opinion on license fees", " "]
+
+
+def test_licence_notices_are_found_in_any_paragraph(spark):
+    rows = [(k, "\n".join([" ".join(words(12, k)), "All rights reserved."][: 1 + k % 2])) for k in range(100, 300)]
+    rows += [(k, f"x y\n{text}") for k, text in enumerate([*NOTICES, *NO_NOTICES])] + [(98, None), (99, "")]
+    docs = spark.createDataFrame(rows, DOC).selectExpr("*", "1 as words", "2 as family")
+    found = {(r.doc_id, r.paragraph, r.family) for r in licence_statements(docs).collect()}
+    assert found == {(k, 1, family) for k, family in enumerate(NOTICES.values())} | {(k, 1, "proprietary") for k in range(101, 300, 2)}
+    assert licence_statements(docs.where("false")).count() == 0
+
+
+def test_licence_classifier_on_held_out_windows(spark):
+    docs = spark.createDataFrame([(k, " ".join(words(60, k))) for k in range(300)], DOC)
+    examples = training_windows(docs)
+    model, limit = fit_licences(examples)
+    judged = model.transform(examples.where("held_out")).select("family", "prediction", vector_to_array("probability").alias("chances")).collect()
+    named = [(r.family, FAMILIES[int(r.prediction)] if max(r.chances) > limit else UNKNOWN) for r in judged]
+    right = sum(a == b != UNKNOWN for a, b in named)
+    assert right / sum(b != UNKNOWN for _, b in named) > 0.97
+    assert right / sum(a != UNKNOWN for a, _ in named) > 0.95
 
 
 def test_pipeline_stages_keep_columns(spark, tmp_path):
