@@ -1,7 +1,7 @@
 """Licence statements in documents, by a trained paragraph classifier.
 
-Paragraphs are the lines of a text, read in windows of ``WINDOW`` words that overlap by half, so a
-statement counts the same in a long paragraph as on a line of its own. A multinomial logistic
+Paragraphs are the lines of a text, read in windows of ``WINDOW`` words that overlap by as many as
+a statement has, so that it counts the same in a long paragraph as on a line of its own. A multinomial logistic
 regression on hashed words and word pairs tells licence families and ``unknown`` apart in every window.
 It's trained on licence names in the phrases that announce them, on sentences of licence texts, both
 bare and inside ordinary text, and, as unknown, on ordinary text and on those phrases without a name.
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,7 +55,7 @@ ANNOUNCING = ["licence", "license", "licensed", "released", "available", "distri
 UNKNOWN = "unknown"
 FAMILIES = [*sorted({*NAMES, *SENTENCES}), UNKNOWN]
 MAX_ORDINARY = 4_000
-WINDOW = 24
+WINDOW, OVERLAP = 64, 17
 MIN_SHARE = 0.75
 
 
@@ -64,11 +64,16 @@ def _words(text: Column) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    """Runs of ``WINDOW`` words, each beginning in the middle of the one before; one for a short text."""
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - WINDOW // 2), F.lit(WINDOW // 2))
+    """Runs of ``WINDOW`` words, each with the last ``OVERLAP`` of the one before; one for a short text."""
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - OVERLAP), F.lit(WINDOW - OVERLAP))
     return F.transform(starts, lambda start: F.slice(words, start, WINDOW))
 
 
+def terms(words: Column) -> Column:
+    """The words and each two neighbours."""
+    return F.concat(words, F.zip_with(words, F.slice(words, 2, WINDOW), lambda a, b: F.concat_ws(" ", a, b)))
+
+
 def _table(docs: DataFrame, rows: list[tuple[str, str]]) -> DataFrame:
     return docs.sparkSession.createDataFrame(rows, "family string, text string")
 
@@ -81,7 +86,9 @@ def training_windows(docs: DataFrame, id_column: str = "doc_id", text_column: st
     licence and are passed over.
     """
     folder = new_run_dir(docs.sparkSession, "licences")
-    docs.select(id_column, text_column).orderBy(F.xxhash64(id_column), id_column).limit(MAX_ORDINARY).select(
+    # Only ids are ordered. There are at most MAX_ORDINARY of them, so they are broadcast.
+    chosen = docs.select(id_column).orderBy(F.xxhash64(id_column), id_column).limit(MAX_ORDINARY)
+    docs.select(id_column, text_column).join(F.broadcast(chosen), id_column, "left_semi").select(
         F.explode(F.split(text_column, "\n", -1)).alias("text")
     ).write.parquet(f"{folder}/chosen")
     signals = F.array(*map(F.lit, [*ANNOUNCING, "reserved", "permission", "permitted", "domain"]))
@@ -113,11 +120,9 @@ def fit_licences(examples: DataFrame) -> tuple[PipelineModel, float]:
     """The classifier, and the probability that a family must exceed."""
     number = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")).cast("double") - 1
     rows = examples.withColumn("label", number)
+    rows = rows.withColumn("terms", terms(F.col("words")))
     steps = [
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=1 << 13, binary=True),
-        HashingTF(inputCol="pairs", outputCol="pair_counts", numFeatures=1 << 13, binary=True),
-        VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="features"),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 16, binary=True),
         LogisticRegression(regParam=1e-4, maxIter=60),
     ]
     model = Pipeline(stages=steps).fit(rows.where("not held_out"))
@@ -161,7 +166,7 @@ def licence_statements(docs: DataFrame, id_column: str = "doc_id", text_column:
     model, limit = fit_licences(training_windows(docs, id_column, text_column))
     lines = docs.select(F.col(id_column).alias("doc_id"), F.posexplode(F.split(text_column, "\n", -1)).alias("paragraph", "text"))
     windows = lines.select("*", F.explode(_windows(_words(F.col("text")))).alias("words")).where(F.size("words") > 0)
-    judged = model.transform(windows).select(
+    judged = model.transform(windows.withColumn("terms", terms(F.col("words")))).select(
         "doc_id", "paragraph", "text", "words", F.get(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int")).alias("family"),
         F.array_max(vector_to_array("probability")).alias("chance"),
     )

@@ -8,6 +8,8 @@ ASCII white space, and where an ASCII letter or digit meets a full stop or comma
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -27,11 +29,17 @@ def spread(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(firsts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
 
 
+@lru_cache(maxsize=1)
+def _loaded(path: str) -> Tokenizer:
+    """The worker's tokenizer, kept from one task to the next."""
+    return Tokenizer.from_file(path)
+
+
 class WordTokenizer:
     """Encodes texts; keeps the ids of words seen so far, up to ``MAX_KEPT_IDS`` ids."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = _loaded(path)
         vocabulary = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True

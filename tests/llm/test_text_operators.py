@@ -9,6 +9,7 @@ import re
 import pyarrow as pa
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderlake.llm.chat_format import format_conversations, loss_text, parsed_turns
@@ -16,6 +17,7 @@ from orderlake.llm import decontamination
 from orderlake.llm.decontamination import ItemIndex, fewest_edits, find_benchmark_items, plain_texts
 from orderlake.llm.fingerprints import containment, distinct_shingles, fingerprint, merge_fingerprints, resemblance
 from orderlake.llm.licences import FAMILIES, UNKNOWN, fit_licences, licence_statements, training_windows
+from orderlake.llm.licences import terms as licence_terms
 from orderlake.llm.line_dedup import drop_lines, repeated_lines
 from orderlake.llm.near_duplicates import near_duplicates
 from orderlake.llm.packing import pack_documents, packing_patterns
@@ -289,7 +291,8 @@ def test_licence_classifier_on_held_out_windows(spark):
     docs = spark.createDataFrame([(k, " ".join(words(60, k))) for k in range(300)], DOC)
     examples = training_windows(docs)
     model, limit = fit_licences(examples)
-    judged = model.transform(examples.where("held_out")).select("family", "prediction", vector_to_array("probability").alias("chances")).collect()
+    held_out = examples.where("held_out").withColumn("terms", licence_terms(F.col("words")))
+    judged = model.transform(held_out).select("family", "prediction", vector_to_array("probability").alias("chances")).collect()
     named = [(r.family, FAMILIES[int(r.prediction)] if max(r.chances) > limit else UNKNOWN) for r in judged]
     right = sum(a == b != UNKNOWN for a, b in named)
     assert right / sum(b != UNKNOWN for _, b in named) > 0.97
