@@ -57,6 +57,8 @@ FAMILIES = [*sorted({*NAMES, *SENTENCES}), UNKNOWN]
 MAX_ORDINARY = 4_000
 WINDOW, OVERLAP = 64, 17
 MIN_SHARE = 0.75
+# The sample is small; every task sends the whole gradient in each step.
+TRAINING_TASKS = 4
 
 
 def _words(text: Column) -> Column:
@@ -105,10 +107,11 @@ def training_windows(docs: DataFrame, id_column: str = "doc_id", text_column: st
     texts = _table(docs, stated + [(f, t) for f, t in empty + lone for _ in range(4)])
     # Each text comes bare, and with ordinary words before and after it.
     copies = texts.select("family", _words(F.col("text")).alias("own"), F.explode(F.sequence(F.lit(0), F.lit(7))).alias("copy"))
-    copies = copies.withColumn("n", F.row_number().over(Window.orderBy("family", "copy", "own")))
+    # Whatever their number, ordinary windows are dealt to all families alike.
+    copies = copies.withColumn("n", F.pmod(F.xxhash64("family", "copy", "own"), F.lit(max(1, ordinary.count()))) + 1)
     around = ordinary.select("n", F.col("words").alias("around"))
     room = F.when(F.col("copy") < 2, 0).otherwise(F.greatest(F.lit(0), WINDOW - F.size("own")))
-    before = F.pmod(F.xxhash64("n"), room + 1).cast("int")
+    before = F.pmod(F.xxhash64("n", "copy"), room + 1).cast("int")
     mixed = copies.join(around, "n", "left").withColumn("around", F.coalesce("around", F.array().cast("array<string>"))).select(
         "family", F.concat(F.slice("around", 1, before), "own", F.slice("around", before + 1, room - before)).alias("words")
     )
@@ -125,7 +128,7 @@ def fit_licences(examples: DataFrame) -> tuple[PipelineModel, float]:
         HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 16, binary=True),
         LogisticRegression(regParam=1e-4, maxIter=60),
     ]
-    model = Pipeline(stages=steps).fit(rows.where("not held_out"))
+    model = Pipeline(stages=steps).fit(rows.where("not held_out").coalesce(TRAINING_TASKS))
     unknown = model.transform(rows.where(F.col("held_out") & (F.col("family") == UNKNOWN)))
     known = F.array_max(F.slice(vector_to_array("probability"), 1, len(FAMILIES) - 1))
     reached = unknown.agg(F.percentile_approx(known, 0.999)).first()[0] or 0.0
