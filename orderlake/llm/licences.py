@@ -125,7 +125,7 @@ def fit_licences(examples: DataFrame) -> tuple[PipelineModel, float]:
     rows = examples.withColumn("label", number)
     rows = rows.withColumn("terms", terms(F.col("words")))
     steps = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 16, binary=True),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 14, binary=True),
         LogisticRegression(regParam=1e-4, maxIter=60),
     ]
     model = Pipeline(stages=steps).fit(rows.where("not held_out").coalesce(TRAINING_TASKS))
