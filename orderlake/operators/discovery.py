@@ -12,6 +12,7 @@ from orderlake.sources.schemas import sql_type_name
 from orderlake.sources.storage import new_run_dir
 
 LONG_VALUE = 64
+BROADCAST_VALUES = 1_000_000
 
 
 def _exact_value(df: DataFrame, name: str) -> Column:
@@ -90,10 +91,11 @@ def minimal_determinants(agreements: set[int], target: int, columns: int) -> set
 
 
 def _agreements(rows: DataFrame, sets: list[int], columns: int) -> set[int]:
-    """For each group of rows that agree in one of ``sets``: all columns in which they agree.
+    """For each group of different rows that agree in one of ``sets``: all columns in which they agree.
 
-    Groups of one row say nothing. Rows have an array ``a`` and ``b`` of 64-bit value hashes; the
-    XOR of those in a set, twice 64 bits, is the key of its group.
+    Groups that agree in every column hold one row and its copies, and say nothing. Rows have an
+    array ``a`` and ``b`` of 64-bit value hashes; the XOR of those in a set, twice 64 bits, is the
+    key of its group.
     """
     members = F.array(*[F.array(*[F.lit(c) for c in range(columns) if s >> c & 1]).cast("array<int>") for s in sets])
 
@@ -103,39 +105,83 @@ def _agreements(rows: DataFrame, sets: list[int], columns: int) -> set[int]:
     keyed = F.transform(members, lambda m, k: F.struct(k.alias("set"), key("a", m).alias("key_a"), key("b", m).alias("key_b")))
     spread = [F.min(F.col("a")[c]).eqNullSafe(F.max(F.col("a")[c])).cast("long") * (1 << c) for c in range(columns)]
     groups = rows.select("a", F.inline(keyed)).groupBy("set", "key_a", "key_b")
-    masks = groups.agg(F.count(F.lit(1)).alias("n"), sum(spread, F.lit(0)).alias("mask")).where("n > 1")
+    masks = groups.agg(sum(spread, F.lit(0)).alias("mask")).where(F.col("mask") != (1 << columns) - 1)
     return {r.mask for r in masks.select("mask").distinct().collect()}
 
 
-def column_dependencies(spark: SparkSession, df: DataFrame) -> list[tuple[tuple[str, ...], str | None]]:
+def _rows_with_repeats(spark: SparkSession, df: DataFrame, hashes: list[list[Column]], total: int) -> dict[int, tuple[int, DataFrame]]:
+    """Per column, how many rows share its value with another row, and the hashes of those rows.
+
+    Rows that agree in a set of columns are all among those of each of its columns. Columns in
+    which most rows share their value are left out, as their rows would save little.
+    """
+    path = new_run_dir(spark, "column_dependencies")
+    value = "_".join(["value", *df.columns])  # no column of df has this name
+    found = {}
+    for c, key in enumerate(hashes[0]):
+        counts = df.select(key.alias(value)).groupBy(value).agg(F.count(F.lit(1)).alias("n"))
+        counts.where("n > 1").write.parquet(f"{path}/values/{c}")
+        repeated = spark.read.schema(counts.schema).parquet(f"{path}/values/{c}")
+        values, n = repeated.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+        if n * 2 > total:
+            continue
+        repeated = repeated.select(value)
+        if values <= BROADCAST_VALUES:
+            repeated = F.broadcast(repeated)
+        rows = _hashed(df.join(repeated, key == F.col(value), "left_semi"), hashes)
+        rows.write.parquet(f"{path}/rows/{c}")
+        found[c] = n, spark.read.schema(rows.schema).parquet(f"{path}/rows/{c}")
+    return found
+
+
+def _hashed(df: DataFrame, hashes: list[list[Column]]) -> DataFrame:
+    return df.select(*[F.array(*side).alias(name) for name, side in zip("ab", hashes, strict=True)])
+
+
+def column_dependencies(spark: SparkSession, df: DataFrame, job_rows: int = 8_000_000) -> list[tuple[tuple[str, ...], str | None]]:
     """Minimal column sets with a column that they determine, or None where they are a key.
 
     A set determines a column when no two rows agree in the set and differ in the column; it is a
     key when no two rows agree in it. Repeated rows are taken once, and NULL equals NULL. Sets
-    are in table order. The empty set determines columns with one value. ``df`` has at most 60 columns.
+    are in table order. The empty set determines columns with one value. ``df`` has at most 60
+    columns and is read several times.
 
     The search starts from groups of rows with one equal column, over the whole table. How they
     agree refutes most column sets without a look at the data; each of the smallest sets left is
-    then tested on all rows, a round's sets in one job. Failed ones refute more, until all pass.
+    then tested on all rows that could agree in it. Failed ones refute more, until all pass.
     Only combinations of columns reach the driver, never rows.
+
+    A job groups its rows once per set. It takes as many sets as keep that under ``job_rows``, at
+    least one, so that what is shuffled at a time doesn't grow with the number of sets. In larger
+    tables, rows whose value in a column is unique are left out of the sets with that column.
     """
     names = df.columns
-    path = f"{new_run_dir(spark, 'column_dependencies')}/rows"
     values = [F.coalesce(_exact_value(df, c), F.lit("\0null")) for c in names]
-    hashes = [F.array(*[F.xxhash64(F.lit(f"{side}{k}"), v) for k, v in enumerate(values)]).alias(side) for side in "ab"]
-    df.select(*hashes).distinct().write.parquet(path)
-    rows = spark.read.parquet(path)
+    hashes = [[F.xxhash64(F.lit(f"{side}{k}"), v) for k, v in enumerate(values)] for side in "ab"]
+    rows = _hashed(df, hashes)
+    total = df.count()
+    parts = _rows_with_repeats(spark, df, hashes, total) if total * len(names) > job_rows else {}
+
+    def smallest_part(s: int) -> int:
+        """The column of ``s`` whose part has the fewest rows, or -1 for the whole table."""
+        return min((c for c in parts if s >> c & 1), key=lambda c: parts[c][0], default=-1)
 
     targets = [1 << k for k in range(len(names) + 1)]
-    tested = {0, *targets[:-1]}
-    agreements = _agreements(rows, sorted(tested), len(names))
-    while True:
-        found = {target: minimal_determinants(agreements, target, len(names)) for target in targets}
-        untested = sorted({s for sets in found.values() for s in sets} - tested)
-        if not untested:
-            break
-        agreements |= _agreements(rows, untested, len(names))
-        tested.update(untested)
+    agreements: set[int] = set()
+    tested: set[int] = set()
+    untested = {0, *targets[:-1]}
+    while untested:
+        by_part: dict[int, list[int]] = {}
+        for s in sorted(untested):
+            by_part.setdefault(smallest_part(s), []).append(s)
+        size, part = min((parts[c][0] if c in parts else total, c) for c in by_part)
+        batch = by_part[part][: max(1, job_rows // max(1, size))]
+        agreements |= _agreements(parts[part][1] if part in parts else rows, batch, len(names))
+        tested.update(batch)
+        untested -= tested
+        if not untested or len(tested) > len(targets):
+            found = {target: minimal_determinants(agreements, target, len(names)) for target in targets}
+            untested = {s for sets in found.values() for s in sets} - tested
     return [
         (tuple(n for k, n in enumerate(names) if s >> k & 1), [*names, None][target.bit_length() - 1])
         for target, sets in found.items()

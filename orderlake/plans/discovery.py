@@ -28,11 +28,18 @@ def foreign_key_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
 def column_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Minimal keys of each raw table, and the minimal column sets that determine a column.
 
-    Tables are searched at the same time, as most of a search is small jobs in a row.
+    Tables are searched at the same time, as most of a search is small jobs in a row. They run in
+    a session of their own that deletes each job's shuffle files when the job ends, as together
+    they would take many times the room of the tables.
     """
-    tables = _raw_tables(spark, source_dir)
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+    tables = _raw_tables(session, source_dir)
     with ThreadPoolExecutor(len(tables)) as pool:
-        found = pool.map(lambda name: discovery.column_dependencies(spark, tables[name]), tables)
+        found = pool.map(lambda name: discovery.column_dependencies(session, tables[name]), tables)
         rows = [(name, ", ".join(columns), determined) for name, sets in zip(tables, found, strict=True) for columns, determined in sets]
     return spark.createDataFrame(rows, "table_name string, determinant string, determined_column string")
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import glob
 import itertools
 import math
 import os
+import tempfile
+import time
 
 import pytest
 from conftest import data_dir, duck_rows, duck_views, spark_rows
+from pyspark.sql import functions as F
 
 from orderlake.operators import discovery, distributions
 from orderlake.plans import discovery as plans
@@ -68,6 +72,30 @@ def test_dependencies_of_small_tables(spark, rows):
     assert set(discovery.column_dependencies(spark, df)) == plain_dependencies(rows, df.columns)
 
 
+def test_dependencies_of_a_table_searched_in_parts(spark):
+    rows = [(k // 2, k % 7 if k % 5 else None, f"{k * k % 11}", k % 3) for k in range(60)] + [(0, None, "0", 0)] * 3
+    df = spark.createDataFrame(rows, "a int, b int, c string, value int")
+    expected = plain_dependencies(rows, df.columns)
+    assert set(discovery.column_dependencies(spark, df, job_rows=1)) == expected
+    assert set(discovery.column_dependencies(spark, df)) == expected
+
+
+def test_dependencies_leave_no_shuffle_files(spark, tmp_path):
+    for name, schema in RAW_SCHEMAS.items():
+        spark.range(5).select(*[F.col("id").cast("string").try_cast(f.dataType).alias(f.name) for f in schema]).write.parquet(f"{tmp_path}/{name}.parquet")
+    folder = os.environ.get("SPARK_LOCAL_DIRS") or spark.sparkContext.getConf().get("spark.local.dir", tempfile.gettempdir())
+
+    def shuffled() -> set[str]:
+        return {p for pattern in ("", "*/") for p in glob.glob(f"{folder}/{pattern}blockmgr-*/*/shuffle_*.data")}
+
+    before = shuffled()
+    assert plans.column_dependencies(spark, str(tmp_path)).collect()
+    end = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < end:
+        time.sleep(0.2)
+    assert not left
+
+
 def test_references_compare_values_of_one_type(spark):
     tables = {
         "child": spark.createDataFrame([(1, "x"), (1, "y" * 99), (2, None), (None, "z")], "n int, s string"),
